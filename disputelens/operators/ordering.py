@@ -21,7 +21,11 @@ _LOW_BITS = (1 << 33) - 1
 
 
 def _sorted_with_slots(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    # An explicit partition count keeps the sorted ranges spread over the
+    # cluster: adaptive execution would otherwise merge them when they are small.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    ordered = ranged.withColumn("_mid", F.monotonically_increasing_id())
     ordered = cut_lineage(ordered)
     return ordered.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_slot", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))

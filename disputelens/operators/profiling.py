@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from disputelens.functions.numeric import nan_to_null
 from disputelens.operators.ordering import running_total
+from disputelens.session import cut_lineage
 
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 QUANTILE_PROBS = {"p05": 0.05, "q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95}
@@ -407,6 +408,16 @@ def pair_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return out.where(F.col("xv").isNotNull() & F.col("yv").isNotNull())
 
 
+def pair_cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Rows per (unordered column pair, x value, y value), materialised once.
+
+    Rank correlations read these cells several times; materialising them in
+    the shared checkpoint folder keeps that to one scan of the table.
+    """
+    cells = pair_values(df, cols).groupBy("x", "y", "xv", "yv").agg(F.count("*").alias("c"))
+    return cut_lineage(cells)
+
+
 def profile_pearson(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson correlation of every ordered pair of columns, in long form.
 
@@ -449,7 +460,7 @@ def profile_spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     distributed running totals over distinct values; the correlation is a
     weighted sum over cells, centred on the known mean rank (n + 1) / 2.
     """
-    cells = pair_values(df, cols).groupBy("x", "y", "xv", "yv").agg(F.count("*").alias("c"))
+    cells = pair_cells(df, cols)
     rx = _average_ranks(cells, "xv").select("x", "y", F.col("v").alias("xv"), F.col("rank").alias("rx"))
     ry = _average_ranks(cells, "yv").select("x", "y", F.col("v").alias("yv"), F.col("rank").alias("ry"))
     ranked = cells.join(rx, ["x", "y", "xv"]).join(ry, ["x", "y", "yv"])
@@ -521,14 +532,22 @@ def kendall_from_cells(cells: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("side") == 1, F.col("c")).otherwise(0)).alias("right"),
     )
     group = ["x", "y", "lvl", "node"]
-    swept = running_total(by_y, ["yv"], "left", group=group, out="left_below")
-    node_left = by_y.groupBy(*group).agg(F.sum("left").alias("left_total"))
-    swept = swept.join(node_left, group)
-    pairs = swept.groupBy("x", "y").agg(
-        F.sum(F.col("right").cast("double") * F.col("left_below")).alias("C"),
-        F.sum(
-            F.col("right").cast("double") * (F.col("left_total") - F.col("left_below") - F.col("left"))
-        ).alias("D"),
+    # One global running total of left-half counts, ordered so that every node
+    # is contiguous. Within a node, left rows below y = before(y) - S, where S
+    # is the total at the node's first row, so each node needs only sums:
+    # C = sum(right * before) - S * R and D = L * R - C - sum(right * left).
+    swept = running_total(by_y, [*group, "yv"], "left", out="before")
+    nodes = swept.groupBy(*group).agg(
+        F.sum(F.col("right").cast("double") * F.col("before")).alias("A"),
+        F.sum(F.col("right").cast("double") * F.col("left")).alias("Q"),
+        F.sum("right").cast("double").alias("R"),
+        F.sum("left").cast("double").alias("L"),
+        F.min("before").cast("double").alias("S"),
+    )
+    per_node = nodes.select("x", "y", (F.col("A") - F.col("S") * F.col("R")).alias("C"), "L", "R", "Q")
+    pairs = per_node.groupBy("x", "y").agg(
+        F.sum("C").alias("C"),
+        F.sum(F.col("L") * F.col("R") - F.col("C") - F.col("Q")).alias("D"),
     )
     n = cells.groupBy("x", "y").agg(F.sum("c").alias("n"))
     tx = cells.groupBy("x", "y", "xv").agg(F.sum("c").alias("k")).groupBy("x", "y").agg(
@@ -549,8 +568,7 @@ def kendall_from_cells(cells: DataFrame) -> DataFrame:
 
 def profile_kendall(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Exact Kendall tau-b of every ordered pair of columns, corrected for ties."""
-    cells = pair_values(df, cols).groupBy("x", "y", "xv", "yv").agg(F.count("*").alias("c"))
-    return _complete_pairs(df, cols, _mirror(kendall_from_cells(cells)))
+    return _complete_pairs(df, cols, _mirror(kendall_from_cells(pair_cells(df, cols))))
 
 
 def quantile_bins(df: DataFrame, cols: Sequence[str], bins: int = 16, accuracy: int = 10000) -> DataFrame:
