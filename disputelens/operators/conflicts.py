@@ -72,22 +72,20 @@ def overview_metrics(conflicts: DataFrame, sides: str = "a") -> DataFrame:
     """
     if sides not in ("a", "both"):
         raise ValueError("sides must be 'a' or 'both'")
-    head = conflicts.agg(
+    df = conflicts
+    if sides == "both":
+        # One row per side; distinct counts, minimum and maximum are unchanged by the repeat.
+        df = conflicts.select(
+            "Conflict_ID", "Start_Year", "End_Year",
+            F.explode(F.array(*[F.col(s) for s in SIDES])).alias("Statecode_A"),
+        )
+    states = F.count_distinct("Statecode_A")
+    out = df.agg(
+        F.count_distinct("Conflict_ID").alias("Recorded_Conflicts"),
         F.min("Start_Year").alias("Year_Min"),
         F.max("End_Year").alias("Year_Max"),
-        F.lit(1).alias("_k"),
+        states.alias("Involved_States"),
     )
-    n_conflicts = conflicts.select("Conflict_ID").distinct().agg(
-        F.count("*").alias("Recorded_Conflicts"), F.lit(1).alias("_k")
-    )
-    if sides == "a":
-        states = conflicts.select(F.col("Statecode_A").alias("s"))
-    else:
-        states = stack_sides(conflicts).select(F.col("Statecode").alias("s"))
-    n_states = states.where(F.col("s").isNotNull()).distinct().agg(
-        F.count("*").alias("Involved_States"), F.lit(1).alias("_k")
-    )
-    out = n_conflicts.join(head, "_k").join(n_states, "_k")
     return out.select(
         "Recorded_Conflicts",
         "Year_Min",

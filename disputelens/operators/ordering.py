@@ -32,41 +32,40 @@ def _sorted_with_slots(df: DataFrame, order: Sequence[Column | str]) -> DataFram
     )
 
 
-def _partition_offsets(ordered: DataFrame, weight: Column) -> DataFrame:
-    totals = ordered.groupBy("_part").agg(F.sum(weight).alias("_ptotal"))
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_part", F.coalesce(F.sum("_ptotal").over(w), F.lit(0)).alias("_offset"))
-    return F.broadcast(offsets)
-
-
 def running_total(
     df: DataFrame,
     order: Sequence[Column | str],
     weight: Column | str | None = None,
     group: Sequence[str] = (),
     out: str = "before",
+    few_groups: bool = True,
 ) -> DataFrame:
     """Add ``out``: the sum of ``weight`` (1 by default) over rows earlier in ``order``.
 
-    With ``group``, the sum restarts in each group; ``order`` should then make
-    rows of a group contiguous (it is prefixed with the group columns here).
-    Rows equal in ``order`` are taken in an arbitrary but fixed order.
+    With ``group``, the sum restarts in each group. Rows equal in ``order``
+    are taken in an arbitrary but fixed order. Each row's total is the sum
+    of earlier rows in its own range partition and group (a window bounded
+    by the partition), plus the group's totals in earlier partitions, taken
+    from a table of one row per (group, partition). That table has at most
+    (groups + partitions) rows and is broadcast; pass ``few_groups=False``
+    when the groups are not bounded (then Spark chooses the join).
     """
     group = list(group)
     weight_col = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
     base = df.withColumn("_w", weight_col)
     ordered = _sorted_with_slots(base, [*group, *order])
-    offsets = _partition_offsets(ordered, F.col("_w"))
-    within = Window.partitionBy("_part").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    keys = [*group, "_part"]
+    within = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     numbered = ordered.withColumn("_inpart", F.coalesce(F.sum("_w").over(within), F.lit(0)))
-    numbered = numbered.join(offsets, "_part").withColumn("_global", F.col("_offset") + F.col("_inpart"))
-    if group:
-        starts = numbered.groupBy(*group).agg(F.min("_global").alias("_start"))
-        numbered = numbered.join(starts, group).withColumn(out, F.col("_global") - F.col("_start"))
-        numbered = numbered.drop("_start")
-    else:
-        numbered = numbered.withColumn(out, F.col("_global"))
-    return numbered.drop("_mid", "_part", "_slot", "_w", "_inpart", "_offset", "_global")
+    totals = ordered.groupBy(*keys).agg(F.sum("_w").alias("_ptotal"))
+    earlier = (Window.partitionBy(*group) if group else Window).orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = totals.select(*keys, F.coalesce(F.sum("_ptotal").over(earlier), F.lit(0)).alias("_offset"))
+    if few_groups or not group:
+        offsets = F.broadcast(offsets)
+    numbered = numbered.join(offsets, keys).withColumn(out, F.col("_offset") + F.col("_inpart"))
+    return numbered.drop("_mid", "_part", "_slot", "_w", "_inpart", "_offset")
 
 
 def number_rows(
