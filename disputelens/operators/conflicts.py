@@ -39,6 +39,41 @@ def value_counts(df: DataFrame, col: str) -> DataFrame:
     return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("count"))
 
 
+def grouped_sum(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Sum of ``value`` per non-null ``key``, for counts that merged states must combine."""
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum(value).alias(value))
+
+
+def recorded_conflicts(conflicts: DataFrame) -> DataFrame:
+    """One row: the number of distinct conflict ids."""
+    return conflicts.agg(F.count_distinct("Conflict_ID").alias("Recorded_Conflicts"))
+
+
+def year_span(conflicts: DataFrame) -> DataFrame:
+    """One row: the earliest start year and the latest end year."""
+    return conflicts.agg(F.min("Start_Year").alias("Year_Min"), F.max("End_Year").alias("Year_Max"))
+
+
+def involved_states(conflicts: DataFrame, sides: str = "a") -> DataFrame:
+    """One row: distinct states on side A (``sides="a"``) or on either side (``"both"``)."""
+    if sides == "a":
+        return conflicts.agg(F.count_distinct("Statecode_A").alias("Involved_States"))
+    both = stack_sides(conflicts)
+    return both.agg(F.count_distinct("Statecode").alias("Involved_States"))
+
+
+def distinct_values(df: DataFrame, col: str, order: str | None = None) -> DataFrame:
+    """The distinct values of ``col``; with ``order``, each with its smallest ``order`` value.
+
+    The smallest order value stands in for order of first appearance, which
+    a distributed table does not carry.
+    """
+    present = df.where(F.col(col).isNotNull())
+    if order is None:
+        return present.select(col).distinct()
+    return present.groupBy(col).agg(F.min(order).alias(f"First_{order}"))
+
+
 def conflict_involvement(conflicts: DataFrame) -> DataFrame:
     """Distinct conflicts per state on either side, with ln(1 + count) for the map colour.
 

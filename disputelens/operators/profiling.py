@@ -616,22 +616,29 @@ def _long_stats(frame: DataFrame) -> DataFrame:
     )
 
 
-def profile_report(df: DataFrame, numeric: Sequence[str] | None = None, categorical: Sequence[str] | None = None) -> DataFrame:
+def profile_report(
+    df: DataFrame,
+    numeric: Sequence[str] | None = None,
+    categorical: Sequence[str] | None = None,
+    classes: Sequence[str] | None = None,
+) -> DataFrame:
     """Every statistic of every column as a long table (column, statistic, number, text).
 
     Unions the counts, extremes, central tendency, quantiles, dispersion and
     categorical profiles; a statistic reported by two of them (median,
-    p_missing) appears once.
+    p_missing) appears once. ``classes`` are the columns whose classes are
+    counted (the categorical columns by default).
     """
     numeric = list(numeric) if numeric is not None else numeric_columns(df)
     categorical = list(categorical) if categorical is not None else categorical_columns(df)
+    classes = list(classes) if classes is not None else categorical
     parts = [
         profile_counts(df, numeric, categorical),
         profile_extremes(df, numeric),
         profile_central_tendency(df, numeric),
         profile_quantiles(df, numeric),
         profile_dispersion(df, numeric),
-        profile_categorical(df, categorical),
+        profile_categorical(df, classes),
     ]
     long = None
     for p in parts:

@@ -488,7 +488,7 @@ def _disputes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _profile(name: str):
     from disputelens.operators import profiling
-    from disputelens.schemas import DISPUTE_CATEGORICAL_COLUMNS, DISPUTE_NUMERIC_COLUMNS
+    from disputelens.schemas import DISPUTE_CATEGORICAL_COLUMNS, DISPUTE_CLASS_COLUMNS, DISPUTE_NUMERIC_COLUMNS
 
     num, cat = DISPUTE_NUMERIC_COLUMNS, DISPUTE_CATEGORICAL_COLUMNS
     calls = {
@@ -503,7 +503,7 @@ def _profile(name: str):
         "profile_quantiles_approx": lambda df: profiling.profile_quantiles_approx(df, num),
         "profile_box_stats": lambda df: profiling.profile_box_stats(df, num),
         "profile_dispersion": lambda df: profiling.profile_dispersion(df, num),
-        "profile_categorical": lambda df: profiling.profile_categorical(df, ["namea", "nameb", "notes", "outcome"]),
+        "profile_categorical": lambda df: profiling.profile_categorical(df, DISPUTE_CLASS_COLUMNS),
         "profile_pearson": lambda df: profiling.profile_pearson(df, num),
         "profile_spearman": lambda df: profiling.profile_spearman(df, num),
         "profile_kendall": lambda df: profiling.profile_kendall(df, num),
@@ -621,24 +621,31 @@ def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Profile the raw disputes in one call and store the long report."""
     from disputelens.operators import profiling
-    from disputelens.schemas import DISPUTE_CATEGORICAL_COLUMNS, DISPUTE_NUMERIC_COLUMNS
+    from disputelens.schemas import DISPUTE_CATEGORICAL_COLUMNS, DISPUTE_CLASS_COLUMNS, DISPUTE_NUMERIC_COLUMNS
 
     out = out or table_path(spark, "profile_report")
     report = profiling.profile_report(
-        _disputes(spark, data_dir), DISPUTE_NUMERIC_COLUMNS, DISPUTE_CATEGORICAL_COLUMNS
+        _disputes(spark, data_dir), DISPUTE_NUMERIC_COLUMNS, DISPUTE_CATEGORICAL_COLUMNS, DISPUTE_CLASS_COLUMNS
     )
     parquet_sink(report, out)
     return spark.read.parquet(out)
 
 
 def profile_text_table(
-    spark: SparkSession, uri: str, sep: str = ",", out: str | None = None, numeric=None, categorical=None
+    spark: SparkSession,
+    uri: str,
+    sep: str = ",",
+    out: str | None = None,
+    numeric=None,
+    categorical=None,
+    multiline: bool = False,
+    classes=None,
 ) -> DataFrame:
     """Profile a delimited text table with a header, stopping on a malformed row; store the report."""
     from disputelens.operators import profiling
     from disputelens.sources import csv_scan_delimited
 
     out = out or table_path(spark, "profile_report_text")
-    report = profiling.profile_report(csv_scan_delimited(spark, uri, sep), numeric, categorical)
+    report = profiling.profile_report(csv_scan_delimited(spark, uri, sep, multiline), numeric, categorical, classes)
     parquet_sink(report, out)
     return spark.read.parquet(out)

@@ -167,6 +167,8 @@ ROLE_LABELS = {
 # Numeric and categorical columns of the raw dispute table that profiling reports on.
 DISPUTE_NUMERIC_COLUMNS = ["year", "fatlev", "hihost", "severity", "severitya", "severityb"]
 DISPUTE_CATEGORICAL_COLUMNS = ["namea", "nameb", "outcome"]
+# Columns whose classes are counted: the categorical ones plus the free-text notes.
+DISPUTE_CLASS_COLUMNS = ["namea", "nameb", "notes", "outcome"]
 
 TABLE_SCHEMAS = {
     "state_codes": STATE_CODES,

@@ -1,4 +1,4 @@
-"""Session settings, shared-folder lookup and size-checked broadcasts.
+"""Session settings, shared-folder lookup and lineage cuts.
 
 The library never invents a machine-local folder: intermediate tables and
 lineage cuts go under the shared folder the cluster names in
@@ -10,7 +10,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Settings that suit every job of the library: adaptive execution with skew
 # handling, UTC timestamps, no web UI, and no per-call capture of Python call
@@ -63,13 +62,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it holds at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unchanged and Spark plans a
-    shuffle join (adaptive execution may still broadcast it on measured size).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

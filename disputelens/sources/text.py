@@ -16,6 +16,7 @@ def csv_scan(
     schema: T.StructType | None = None,
     sep: str = ",",
     strict: bool = False,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read delimited text with a header row and ``NA`` as missing.
 
@@ -23,7 +24,8 @@ def csv_scan(
     read as text, then each declared column is selected and cast, so a file
     whose columns come in another order, or with extra columns, reads right.
     Without one, types are inferred. ``strict`` stops the read on a malformed
-    or ragged row instead of padding or truncating it.
+    or ragged row instead of padding or truncating it. ``multiline`` allows
+    quoted fields that span lines (each file is then read by one task).
     """
     reader = (
         spark.read.option("header", True)
@@ -31,6 +33,7 @@ def csv_scan(
         .option("nullValue", "NA")
         .option("escape", '"')
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
+        .option("multiLine", multiline)
     )
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
@@ -41,14 +44,14 @@ def csv_scan(
     return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def csv_scan_delimited(spark: SparkSession, uri: str, sep: str = ",") -> DataFrame:
+def csv_scan_delimited(spark: SparkSession, uri: str, sep: str = ",", multiline: bool = False) -> DataFrame:
     """Read a delimited table from any filesystem URI Spark can list, failing on a bad row.
 
     Every row is checked at full width first: a pruned query would skip
     the ragged-row check, so a full-width count runs before the table is
     handed out.
     """
-    df = csv_scan(spark, uri, sep=sep, strict=True)
+    df = csv_scan(spark, uri, sep=sep, strict=True, multiline=multiline)
     df.select([df[c] for c in df.columns]).write.format("noop").mode("overwrite").save()
     return df
 

@@ -108,3 +108,14 @@ def test_timeline_numbers_rows_in_year_order(clean):
     assert [r.Year for r in rows] == [1950, 1950, 1951, 1951]
     assert [r.Statecode_A for r in rows] == ["AAA", "BBB", "AAA", "BBB"]
     assert conflicts.conflict_timeline(clean, 999).count() == 0
+
+
+def test_small_aggregates(clean, spark):
+    assert conflicts.recorded_conflicts(clean).collect()[0][0] == 3
+    assert tuple(conflicts.year_span(clean).collect()[0]) == (1950, 1972)
+    assert conflicts.involved_states(clean).collect()[0][0] == 3
+    assert conflicts.involved_states(clean, "both").collect()[0][0] == 4
+    firsts = {r.Conflict_ID: r.First_Year for r in conflicts.distinct_values(clean, "Conflict_ID", "Year").collect()}
+    assert firsts == {10: 1950, 20: 1961, 40: 1970}
+    counts = spark.createDataFrame([("DEU", 2), ("DEU", 3), (None, 1)], "s string, n long")
+    assert conflicts.grouped_sum(counts, "s", "n").collect() == [("DEU", 5)]
