@@ -475,7 +475,8 @@ def alliance_blocs(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = defense_edges(read_table(spark, data_dir, "alliance_years")).select(
         "year", F.col("ccode1").alias("src"), F.col("ccode2").alias("dst")
     )
-    comps = connected_components(edges, group=["year"])
+    touched = edges.select("year", F.explode(F.array("src", "dst")).alias("id")).where(F.col("id").isNotNull())
+    comps = connected_components(edges, touched, group=["year"])
     return comps.select("year", F.col("id").alias("ccode"), F.col("component").alias("bloc"), F.col("component_size").alias("bloc_size"))
 
 

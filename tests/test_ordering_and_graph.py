@@ -75,3 +75,32 @@ def test_self_pairs_only_make_a_single_component(spark):
     df = spark.createDataFrame([("AAA", "AAA")], "src string, dst string")
     vdf = df.select(F.col("src").alias("id"))
     assert [tuple(r) for r in connected_components(df, vdf).collect()] == [("AAA", "AAA", 1)]
+
+
+def test_network_jobs_match_union_find_on_tables(spark, data_root):
+    import os
+
+    import duckdb
+
+    from disputelens.plans import jobs
+    from disputelens.plans.reference_sql import reference_sql
+
+    folder = os.path.join(data_root, "sf0.001")
+    con = duckdb.connect()
+    for t in ["state_codes", "iso_mapping", "iso_overrides", "dispute_dyads", "alliance_years"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    rows = con.execute(reference_sql("clean_conflicts")).fetchall()
+    edges = [(r[1], r[2]) for r in rows if r[1] != r[2]]
+    vertices = {r[1] for r in rows} | {r[2] for r in rows}
+    got = {r.Statecode: (r.component, r.component_size) for r in jobs.rivalry_components(spark, folder).collect()}
+    assert got == _union_find(edges, vertices)
+
+    pacts = con.execute("SELECT year, ccode1, ccode2 FROM alliance_years WHERE defense = 1").fetchall()
+    expected = {}
+    for year in {p[0] for p in pacts}:
+        es = [(a, b) for y, a, b in pacts if y == year]
+        vs = {a for a, _ in es} | {b for _, b in es}
+        for v, c in _union_find([(a, b) for a, b in es if a != b], vs).items():
+            expected[(year, v)] = c
+    got = {(r.year, r.ccode): (r.bloc, r.bloc_size) for r in jobs.alliance_blocs(spark, folder).collect()}
+    assert got == expected
