@@ -264,6 +264,9 @@ def exact_quantiles(
         F.explode(F.array(F.col("j"), F.least(F.col("j") + 1, F.col("n")))).alias("r"),
         F.col("j"),
     )
+    # ranks holds (groups x quantiles x 2) rows; broadcasting it keeps the
+    # value table from being shuffled on its few group keys.
+    ranks = F.broadcast(ranks)
     cond = [ranks[g] == pos[g] for g in group] + [
         pos["before"] < ranks["r"],
         ranks["r"] <= pos["before"] + pos["count"],
@@ -318,7 +321,7 @@ def box_stats(df_long: DataFrame, group: Sequence[str]) -> DataFrame:
     qs = exact_quantiles(present, group, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     fences = qs.select(*group, "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
-    joined = present.join(fences, group)
+    joined = present.join(F.broadcast(fences), group)
     stats = joined.groupBy(*group).agg(
         F.count("*").alias("n"),
         F.first("q1").alias("q1"),
@@ -465,7 +468,7 @@ def profile_spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ry = _average_ranks(cells, "yv").select("x", "y", F.col("v").alias("yv"), F.col("rank").alias("ry"))
     ranked = cells.join(rx, ["x", "y", "xv"]).join(ry, ["x", "y", "yv"])
     n = ranked.groupBy("x", "y").agg(F.sum("c").alias("n"))
-    centred = ranked.join(n, ["x", "y"]).select(
+    centred = ranked.join(F.broadcast(n), ["x", "y"]).select(
         "x", "y", "n", "c",
         (F.col("rx") - (F.col("n") + 1) / 2.0).alias("dx"),
         (F.col("ry") - (F.col("n") + 1) / 2.0).alias("dy"),
@@ -515,7 +518,7 @@ def kendall_from_cells(cells: DataFrame) -> DataFrame:
     depth = ranked.groupBy("x", "y").agg(F.max("rx").alias("_maxr")).select(
         "x", "y", F.greatest(F.lit(1), F.ceil(F.log2(F.col("_maxr") + 1))).cast("int").alias("depth")
     )
-    levels = ranked.join(depth, ["x", "y"]).select(
+    levels = ranked.join(F.broadcast(depth), ["x", "y"]).select(
         "x", "y", "yv", "c", "rx", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)).alias("lvl")
     )
     split = levels.select(
