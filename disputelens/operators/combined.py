@@ -344,3 +344,37 @@ def relation_edges(
         "year",
     )
     return trade.unionByName(war).unionByName(ally).distinct()
+
+
+def country_year_view(
+    conflicts: DataFrame, reconciled: DataFrame, spending: DataFrame, alliances: DataFrame, codes: DataFrame
+) -> DataFrame:
+    """Everything known about a country in a year, for the country view.
+
+    One row per (iso3, year) found in any source: conflict count, imports,
+    exports and partner count (as in :func:`state_trade_and_conflicts`),
+    spending and share of GDP from the clean spending table, and the
+    distinct pacts (and defense pacts) of any of the country's state codes.
+    Counts are 0 where a source has no row; figures stay null.
+    """
+    trade_war = state_trade_and_conflicts(reconciled, conflicts, codes)
+    spend = spending.select("iso3", "year", "spending", "share_gdp")
+    member = alliances.join(codes, alliances["ccode1"] == codes["CCode"]).groupBy("iso3", "year", "pact_id").agg(
+        F.max(F.coalesce(F.col("defense") == 1, F.lit(False)).cast("int")).alias("_defense")
+    )
+    pacts = member.groupBy("iso3", "year").agg(
+        F.count("*").alias("n_pacts"), F.sum("_defense").cast("bigint").alias("n_defense_pacts")
+    )
+    out = trade_war.join(spend, ["iso3", "year"], "full").join(pacts, ["iso3", "year"], "full")
+    return out.select(
+        "iso3",
+        "year",
+        F.coalesce("n_conflicts", F.lit(0)).cast("bigint").alias("n_conflicts"),
+        "imports",
+        "exports",
+        F.coalesce("n_partners", F.lit(0)).cast("bigint").alias("n_partners"),
+        "spending",
+        "share_gdp",
+        F.coalesce("n_pacts", F.lit(0)).cast("bigint").alias("n_pacts"),
+        F.coalesce("n_defense_pacts", F.lit(0)).cast("bigint").alias("n_defense_pacts"),
+    )

@@ -434,6 +434,19 @@ def relation_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def country_year_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conflicts, trade, spending and pacts of every country in every year."""
+    from disputelens.operators import combined
+
+    return combined.country_year_view(
+        load_conflicts(spark, data_dir),
+        load_reconciled_trade(spark, data_dir),
+        load_clean_spending(spark, data_dir),
+        read_table(spark, data_dir, "alliance_years"),
+        load_iso_codes(spark, data_dir),
+    )
+
+
 # ---------------------------------------------------------------- alliances and networks
 
 
