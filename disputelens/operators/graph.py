@@ -32,17 +32,24 @@ def connected_components(
 ) -> DataFrame:
     """Label every vertex with the smallest vertex of its component, per ``group``.
 
-    ``edges`` has ``group`` columns plus ``src`` and ``dst``; ``vertices``
+    ``edges`` has ``group`` columns plus ``src`` and ``dst``. Every endpoint
+    is a vertex; a self-loop adds its vertex but no link. ``vertices``
     (``group`` plus ``id``) adds vertices without edges. Returns ``group``,
-    ``id``, ``component`` and ``component_size``. Self-loops add no edge.
+    ``id``, ``component`` and ``component_size``.
+
+    Each round gives every vertex the smallest label among itself and its
+    neighbours; rounds grow with the component diameter, which is small for
+    networks of states.
     """
     group = list(group)
-    e = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst)))
-    both = e.select(*group, F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
-        e.select(*group, F.col(dst).alias("a"), F.col(src).alias("b"))
-    ).distinct()
+    ends = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(
+        *group, F.col(src).alias("a"), F.col(dst).alias("b")
+    )
+    ends = cut_lineage(ends.distinct())
+    links = ends.where(F.col("a") != F.col("b"))
+    both = links.unionByName(links.select(*group, F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = cut_lineage(both)
-    ids = both.select(*group, F.col("a").alias("id"))
+    ids = ends.select(*group, F.col("a").alias("id")).unionByName(ends.select(*group, F.col("b").alias("id")))
     if vertices is not None:
         ids = ids.unionByName(vertices.select(*group, "id"))
     labels = cut_lineage(ids.distinct().withColumn("label", F.col("id")))

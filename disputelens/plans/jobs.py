@@ -468,13 +468,11 @@ def rivalry_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Networks of states linked by chains of conflicts."""
     from pyspark.sql import functions as F
 
-    from disputelens.operators.conflicts import stack_sides
     from disputelens.operators.graph import connected_components
 
     rows = load_conflicts(spark, data_dir)
     edges = rows.select(F.col("Statecode_A").alias("src"), F.col("Statecode_B").alias("dst"))
-    vertices = stack_sides(rows).select(F.col("Statecode").alias("id")).distinct()
-    comps = connected_components(edges, vertices)
+    comps = connected_components(edges)
     return comps.select(F.col("id").alias("Statecode"), "component", "component_size")
 
 
@@ -488,8 +486,7 @@ def alliance_blocs(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = defense_edges(read_table(spark, data_dir, "alliance_years")).select(
         "year", F.col("ccode1").alias("src"), F.col("ccode2").alias("dst")
     )
-    touched = edges.select("year", F.explode(F.array("src", "dst")).alias("id")).where(F.col("id").isNotNull())
-    comps = connected_components(edges, touched, group=["year"])
+    comps = connected_components(edges, group=["year"])
     return comps.select("year", F.col("id").alias("ccode"), F.col("component").alias("bloc"), F.col("component_size").alias("bloc_size"))
 
 
