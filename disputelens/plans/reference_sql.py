@@ -62,3 +62,9 @@ def reference_sql(job: str) -> str:
 def reference_jobs() -> list[str]:
     """Names of the jobs that have reference SQL."""
     return sorted(p.name[: -len(".sql")] for p in SQL_DIR.glob("*.sql") if not p.name.endswith(".cte.sql"))
+
+
+def reference_block_sql(name: str) -> str:
+    """Reference SQL of one shared building block (such as ``spending``), as a full query."""
+    blocks = [f"{n} AS (\n{_block(n)[1]}\n)" for n in _ordered([name])]
+    return "WITH " + ",\n".join(blocks) + f"\nSELECT * FROM {name}"

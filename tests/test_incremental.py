@@ -93,3 +93,43 @@ def test_phase_trade_covers_every_conflict_pair(spark, data_root):
     pairs = jobs.dyad_trade_spending_in_conflict(spark, folder).select("Conflict_ID", "state_lo", "state_hi").distinct()
     assert out.select("Conflict_ID", "state_lo", "state_hi").distinct().count() == pairs.count()
     assert out.where(~F.col("phase").isin("before", "during", "after")).count() == 0
+
+
+def test_phase_trade_matches_direct_computation(spark, data_root):
+    import math
+
+    import duckdb
+
+    from disputelens.plans.reference_sql import reference_block_sql, reference_sql
+
+    folder = os.path.join(data_root, "sf0.001")
+    con = duckdb.connect()
+    for t in ["state_codes", "iso_mapping", "iso_overrides", "dispute_dyads", "trade_flows", "military_spending"]:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    con.execute(f"CREATE TABLE pair_trade AS {reference_block_sql('iso_pair_trade')}")
+    con.execute(f"CREATE TABLE spend AS {reference_block_sql('spending')}")
+    spans = con.execute(
+        f"""WITH c AS ({reference_sql('clean_conflicts')})
+            SELECT Conflict_ID, least(Statecode_A, Statecode_B), greatest(Statecode_A, Statecode_B),
+                   min(Start_Year), max(End_Year)
+            FROM c WHERE Statecode_A <> Statecode_B GROUP BY 1, 2, 3"""
+    ).fetchall()
+    got = {(r.Conflict_ID, r.state_lo, r.state_hi, r.phase): r for r in jobs.conflict_phase_trade(spark, folder).collect()}
+    assert len(got) == 3 * len(spans)
+
+    def close(a, b):
+        return (a is None and b is None) or (a is not None and b is not None and math.isclose(a, b, rel_tol=1e-9))
+
+    for cid, lo, hi, start, end in spans:
+        for phase, first, last in [("before", start - 5, start - 1), ("during", start, end), ("after", end + 1, end + 5)]:
+            r = got[(cid, lo, hi, phase)]
+            assert (r.first_year, r.last_year) == (first, last)
+            n, mean = con.execute(
+                "SELECT count(trade), avg(trade) FROM pair_trade WHERE iso_lo = ? AND iso_hi = ? AND year BETWEEN ? AND ?",
+                [lo, hi, first, last],
+            ).fetchone()
+            assert r.n_trade_years == n and close(r.mean_trade, mean)
+            s_lo = con.execute(
+                "SELECT avg(spending) FROM spend WHERE iso3 = ? AND year BETWEEN ? AND ?", [lo, first, last]
+            ).fetchone()[0]
+            assert close(r.mean_spending_lo, s_lo)

@@ -124,3 +124,13 @@ def test_report_repeats_no_statistic(table):
     assert len(keys) == len(set(keys))
     med = {r.column_name: r.number for r in rep if r.statistic == "median"}
     assert set(med) == {"a", "c"}
+
+
+def test_binned_kendall_is_exact_kendall_of_the_bins(table, spark):
+    df, rows = table
+    cols = ["a", "c"]
+    binned = profiling.quantile_bins(df, cols, 4).collect()
+    got = {(r.x, r.y): r.correlation for r in profiling.profile_kendall_binned(df, cols, 4).collect()}
+    n, tau = _kendall_brute([r.a for r in binned], [r.c for r in binned])
+    assert math.isclose(got[("a", "c")], tau, rel_tol=1e-9)
+    assert all(v is None or v in (0.0, 1.0, 2.0, 3.0) for r in binned for v in r)
