@@ -133,3 +133,17 @@ def test_phase_trade_matches_direct_computation(spark, data_root):
                 "SELECT avg(spending) FROM spend WHERE iso3 = ? AND year BETWEEN ? AND ?", [lo, first, last]
             ).fetchone()[0]
             assert close(r.mean_spending_lo, s_lo)
+
+
+def test_merge_rerun_after_a_stop_before_refresh(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    raw = read_table(spark, _folder(data_root), "dispute_dyads")
+    first, second = raw.randomSplit([1.0, 1.0], seed=8)
+    store = dispute_store(spark, os.path.join(scratch, "store"), buckets=8)
+    store.merge(first, 1)
+    # A stop after the batch reached the log but before the current table was refreshed.
+    logged = second.select(*store.columns).withColumn("bucket", store._bucket()).withColumn("batch", F.lit(2).cast("long"))
+    store._write_partitions(logged, store.log_path, ["bucket", "batch"])
+    store.merge(second, 2)
+    assert_same_rows(store.read().collect(), latest_dispute_revisions(raw).collect())
