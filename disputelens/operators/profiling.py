@@ -513,8 +513,11 @@ def kendall_from_cells(cells: DataFrame) -> DataFrame:
     (concordant) and larger y (discordant). Every level is one aggregate and
     one distributed running total; rows expand only by the tree depth.
     """
-    rx = _dense_ranks(cells, "xv").select("x", "y", F.col("v").alias("xv"), F.col("r").alias("rx"))
-    ranked = cells.join(rx, ["x", "y", "xv"])
+    # A column against itself needs no counting: every pair not tied is
+    # concordant. Only the other pairs go through the tree.
+    off_diagonal = cells.where(F.col("x") != F.col("y"))
+    rx = _dense_ranks(off_diagonal, "xv").select("x", "y", F.col("v").alias("xv"), F.col("r").alias("rx"))
+    ranked = off_diagonal.join(rx, ["x", "y", "xv"])
     depth = ranked.groupBy("x", "y").agg(F.max("rx").alias("_maxr")).select(
         "x", "y", F.greatest(F.lit(1), F.ceil(F.log2(F.col("_maxr") + 1))).cast("int").alias("depth")
     )
@@ -562,10 +565,10 @@ def kendall_from_cells(cells: DataFrame) -> DataFrame:
     out = n.join(tx, ["x", "y"]).join(ty, ["x", "y"]).join(pairs, ["x", "y"], "left")
     n0 = F.col("n").cast("double") * (F.col("n") - 1) / 2
     denom = (n0 - F.col("tx")) * (n0 - F.col("ty"))
-    tau = F.when(
-        (F.col("n") >= 2) & (n0 - F.col("tx") > 0) & (n0 - F.col("ty") > 0),
-        (F.coalesce("C", F.lit(0.0)) - F.coalesce("D", F.lit(0.0))) / F.sqrt(denom),
-    )
+    same = F.col("x") == F.col("y")
+    c = F.when(same, n0 - F.col("tx")).otherwise(F.coalesce("C", F.lit(0.0)))
+    d = F.when(same, F.lit(0.0)).otherwise(F.coalesce("D", F.lit(0.0)))
+    tau = F.when((F.col("n") >= 2) & (n0 - F.col("tx") > 0) & (n0 - F.col("ty") > 0), (c - d) / F.sqrt(denom))
     return out.select("x", "y", F.col("n").cast("bigint").alias("n_pairs"), tau.alias("correlation"))
 
 
