@@ -216,12 +216,9 @@ def stream_dispute_ingest(spark: SparkSession, data_dir: str, store: str | None
     store = store or _store_path(spark, "dispute_stream", data_dir)
     base = data_dir.rstrip("/")
     query = start_dispute_ingest(
-        spark, f"{base}/dispute_dyads*.parquet", store, f"{store}/_checkpoint", base_path=base
+        spark, f"{base}/dispute_dyads*.parquet", store, f"{store}/_checkpoint", base_path=base, available_now=True
     )
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    query.awaitTermination()
     return current_conflicts(dispute_store(spark, store), load_code_lookup(spark, data_dir), unique=True)
 
 
@@ -232,11 +229,8 @@ def stream_involvement_counts(spark: SparkSession, data_dir: str, work: str | No
     work = work or _store_path(spark, "involvement_stream", data_dir)
     source = f"{work}/conflicts"
     parquet_sink(load_conflicts(spark, data_dir), source)
-    query = start_involvement_stream(spark, source, f"{work}/counts", f"{work}/_checkpoint")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    query = start_involvement_stream(spark, source, f"{work}/counts", f"{work}/_checkpoint", available_now=True)
+    query.awaitTermination()
     return read_involvement(spark, f"{work}/counts")
 
 

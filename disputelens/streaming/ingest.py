@@ -59,11 +59,13 @@ def start_dispute_ingest(
     checkpoint_location: str,
     base_path: str | None = None,
     max_files_per_trigger: int | None = None,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Stream raw dispute files from ``source`` into the store; progress survives restarts.
 
     Each micro-batch is merged under its batch id, so a batch replayed after a
-    restart overwrites its own earlier files instead of adding to them.
+    restart overwrites its own earlier files instead of adding to them. With
+    ``available_now`` the query processes what has arrived and then stops.
     """
     reader = spark.readStream.schema(DISPUTE_DYADS)
     if base_path:
@@ -76,11 +78,10 @@ def start_dispute_ingest(
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_dispute_batch(store, batch, batch_id)
 
-    return (
-        stream.writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint_location)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_location)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def start_involvement_stream(
@@ -89,6 +90,7 @@ def start_involvement_stream(
     sink: str,
     checkpoint_location: str,
     max_files_per_trigger: int | None = None,
+    available_now: bool = False,
 ) -> StreamingQuery:
     """Keep distinct-conflict counts per state current while conflict rows stream in.
 
@@ -111,12 +113,14 @@ def start_involvement_stream(
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink)
 
-    return (
+    writer = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_location)
-        .start()
     )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 def read_involvement(spark: SparkSession, sink: str) -> DataFrame:
