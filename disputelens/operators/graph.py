@@ -45,14 +45,14 @@ def connected_components(
     ends = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(
         *group, F.col(src).alias("a"), F.col(dst).alias("b")
     )
-    ends = cut_lineage(ends.distinct())
+    ends = cut_lineage(ends.distinct(), "graph_edges")
     links = ends.where(F.col("a") != F.col("b"))
     both = links.unionByName(links.select(*group, F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = cut_lineage(both)
+    both = cut_lineage(both, "graph_links")
     ids = ends.select(*group, F.col("a").alias("id")).unionByName(ends.select(*group, F.col("b").alias("id")))
     if vertices is not None:
         ids = ids.unionByName(vertices.select(*group, "id"))
-    labels = cut_lineage(ids.distinct().withColumn("label", F.col("id")))
+    labels = cut_lineage(ids.distinct().withColumn("label", F.col("id")), "graph_labels")
 
     cached = None
     for round_no in range(1, max_rounds + 1):
@@ -62,7 +62,7 @@ def connected_components(
             *group, "id", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old")
         )
         if round_no % checkpoint_every == 0:
-            updated = cut_lineage(updated)
+            updated = cut_lineage(updated, "graph_labels")
         else:
             updated = updated.persist()
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()

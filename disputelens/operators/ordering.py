@@ -2,7 +2,7 @@
 
 A window ordered over a whole table, or over one very large group, runs in a
 single task. Instead the rows are range-partitioned and sorted by Spark's
-distributed sort, materialised once in the shared checkpoint folder (so the
+distributed sort, written once as a table in the shared checkpoint folder (so the
 numbering is read back exactly as computed, even after an executor loss),
 and each range partition adds the total of the partitions before it. Only
 one row per partition ever meets in one place.
@@ -26,7 +26,7 @@ def _sorted_with_slots(df: DataFrame, order: Sequence[Column | str]) -> DataFram
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     ordered = ranged.withColumn("_mid", F.monotonically_increasing_id())
-    ordered = cut_lineage(ordered)
+    ordered = cut_lineage(ordered, "sorted_ranges")
     return ordered.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_slot", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS))
     )

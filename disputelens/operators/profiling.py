@@ -418,7 +418,7 @@ def pair_cells(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     the shared checkpoint folder keeps that to one scan of the table.
     """
     cells = pair_values(df, cols).groupBy("x", "y", "xv", "yv").agg(F.count("*").alias("c"))
-    return cut_lineage(cells)
+    return cut_lineage(cells, "pair_cells")
 
 
 def profile_pearson(df: DataFrame, cols: Sequence[str]) -> DataFrame:
