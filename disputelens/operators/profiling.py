@@ -342,9 +342,11 @@ def profile_box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def profile_grouped_box(df: DataFrame, by: str, col: str) -> DataFrame:
     """Box-plot figures of ``col`` within each present value of ``by``."""
-    lv = df.where(F.col(by).isNotNull()).select(F.col(by), _num(col).alias("num"))
-    stats = box_stats(lv, [by])
-    return stats.select(by, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers")
+    key = F.col(f"`{by}`")
+    lv = df.where(key.isNotNull()).select(key.alias("_by"), _num(col).alias("num"))
+    stats = box_stats(lv, ["_by"])
+    out = stats.select("_by", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers")
+    return out.withColumnRenamed("_by", by)
 
 
 def _bin(x: Column, lo: Column, width: Column, bins: int) -> Column:

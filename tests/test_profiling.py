@@ -134,3 +134,30 @@ def test_binned_kendall_is_exact_kendall_of_the_bins(table, spark):
     n, tau = _kendall_brute([r.a for r in binned], [r.c for r in binned])
     assert math.isclose(got[("a", "c")], tau, rel_tol=1e-9)
     assert all(v is None or v in (0.0, 1.0, 2.0, 3.0) for r in binned for v in r)
+
+
+def test_odd_column_names_and_a_single_row(spark):
+    df = spark.createDataFrame([(1.5, "a", float("nan"))], "`x.y` double, `the name` string, `n v` double")
+    assert [r.column_name for r in profiling.profile_catalogue(df).collect()] == ["x.y", "the name", "n v"]
+    counts = {r.column_name: r for r in profiling.profile_counts(df, ["x.y", "n v"], ["the name"]).collect()}
+    assert counts["x.y"].n_distinct == 1 and counts["n v"].n_missing == 1 and counts["the name"].n_zero is None
+    q = {r.column_name: r for r in profiling.profile_quantiles(df, ["x.y", "n v"]).collect()}
+    assert q["x.y"].median == 1.5 and q["n v"].median is None
+    disp = {r.column_name: r.variance for r in profiling.profile_dispersion(df, ["x.y"]).collect()}
+    assert disp["x.y"] is None
+    pear = {(r.x, r.y): (r.n_pairs, r.correlation) for r in profiling.profile_pearson(df, ["x.y", "n v"]).collect()}
+    assert pear[("x.y", "x.y")] == (1, None) and pear[("x.y", "n v")] == (0, None)
+    hist = [r for r in profiling.profile_histogram(df, ["x.y"], 10).collect()]
+    assert sorted((r.bin, r["count"]) for r in hist)[0] == (1, 1)
+
+
+def test_value_on_the_upper_bound_falls_in_the_last_bin(spark):
+    df = spark.createDataFrame([(0.0,), (5.0,), (10.0,)], "v double")
+    bins = {r.bin: r["count"] for r in profiling.profile_histogram(df, ["v"], 10).collect()}
+    assert bins[1] == 1 and bins[6] == 1 and bins[10] == 1 and sum(bins.values()) == 3
+
+
+def test_grouped_box_with_an_odd_group_name(spark):
+    df = spark.createDataFrame([(1, 1.0), (1, 2.0), (1, 3.0), (2, 5.0), (None, 9.0)], "`out.come` int, sev double")
+    got = {r["out.come"]: (r.n, r.median) for r in profiling.profile_grouped_box(df, "out.come", "sev").collect()}
+    assert got == {1: (3, 2.0), 2: (1, 5.0)}
