@@ -516,8 +516,21 @@ def kendall_from_cells(cells: DataFrame) -> DataFrame:
     one distributed running total; rows expand only by the tree depth.
     """
     # A column against itself needs no counting: every pair not tied is
-    # concordant. Only the other pairs go through the tree.
+    # concordant. Only the other pairs go through the tree, each oriented so
+    # the side with fewer distinct values (a shallower tree) is the tree side;
+    # tau-b is symmetric, so the orientation does not change it.
     off_diagonal = cells.where(F.col("x") != F.col("y"))
+    widths = off_diagonal.groupBy("x", "y").agg(
+        F.count_distinct("xv").alias("_dx"), F.count_distinct("yv").alias("_dy")
+    )
+    flip = F.col("_dx") > F.col("_dy")
+    off_diagonal = off_diagonal.join(F.broadcast(widths), ["x", "y"]).select(
+        "x",
+        "y",
+        F.when(flip, F.col("yv")).otherwise(F.col("xv")).alias("xv"),
+        F.when(flip, F.col("xv")).otherwise(F.col("yv")).alias("yv"),
+        "c",
+    )
     rx = _dense_ranks(off_diagonal, "xv").select("x", "y", F.col("v").alias("xv"), F.col("r").alias("rx"))
     ranked = off_diagonal.join(rx, ["x", "y", "xv"])
     depth = ranked.groupBy("x", "y").agg(F.max("rx").alias("_maxr")).select(
