@@ -1,14 +1,12 @@
-"""Connected components of state networks, as iterative Spark joins.
+"""Connected components by repeated contraction, as Spark joins.
 
-Labels start as each vertex's own id and repeatedly take the smallest label
-among a vertex and its neighbours (min-label propagation) until no label
-changes. Each round is one join and one aggregate over the distinct edges.
-Before the rounds, the edges are reduced to distinct undirected pairs, so
-a state that is on a large share of the rows is one vertex with its
-distinct neighbours, not its rows. The loop checks convergence with one
-scalar count per round and cuts the lineage in the shared checkpoint
-folder every few rounds, so a long chain neither grows the plan without
-bound nor replays from the start after an executor loss.
+In each round every vertex points to the vertex of lowest random rank among
+itself and its neighbours, and each edge moves to the vertices its ends point
+to. About half of the vertices that still have edges vanish per round,
+whatever the shape of the graph, so a chain of a million vertices takes about
+twenty rounds. The loop ends when no edge is left. The pointers are then
+followed from the last round back to the first; edges and pointers shrink
+together, so all rounds cost little more than the first.
 """
 
 from __future__ import annotations
@@ -18,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from disputelens.session import cut_lineage
+from disputelens.session import Scratch
 
 
 def connected_components(
@@ -27,51 +25,48 @@ def connected_components(
     group: Sequence[str] = (),
     src: str = "src",
     dst: str = "dst",
-    checkpoint_every: int = 4,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Label every vertex with the smallest vertex of its component, per ``group``.
 
     ``edges`` has ``group`` columns plus ``src`` and ``dst``. Every endpoint
-    is a vertex; a self-loop adds its vertex but no link. ``vertices``
-    (``group`` plus ``id``) adds vertices without edges. Returns ``group``,
-    ``id``, ``component`` and ``component_size``.
-
-    Each round gives every vertex the smallest label among itself and its
-    neighbours; rounds grow with the component diameter, which is small for
-    networks of states.
+    is a vertex; a self-loop adds its vertex but no link, a row with a null
+    end adds nothing. ``vertices`` (``group`` plus ``id``) adds vertices
+    without edges. Returns ``group``, ``id``, ``component`` and
+    ``component_size``.
     """
     group = list(group)
-    ends = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull()).select(
-        *group, F.col(src).alias("a"), F.col(dst).alias("b")
-    )
-    ends = cut_lineage(ends.distinct(), "graph_edges")
-    links = ends.where(F.col("a") != F.col("b"))
-    both = links.unionByName(links.select(*group, F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = cut_lineage(both, "graph_links")
-    ids = ends.select(*group, F.col("a").alias("id")).unionByName(ends.select(*group, F.col("b").alias("id")))
-    if vertices is not None:
-        ids = ids.unionByName(vertices.select(*group, "id"))
-    labels = cut_lineage(ids.distinct().withColumn("label", F.col("id")), "graph_labels")
+    with Scratch("components") as scratch:
+        ends = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+        ends = scratch.table(ends.select(*group, F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
+        ids = ends.select(*group, F.col("a").alias("id")).union(ends.select(*group, F.col("b").alias("id")))
+        if vertices is not None:
+            ids = ids.union(vertices.select(*group, "id"))
+        links = ends.where("a <> b")
+        links = scratch.table(links.union(links.select(*group, "b", "a")).distinct())
+
+        pointers: list[DataFrame] = []
+        while not links.isEmpty():
+            rank = [F.struct(F.xxhash64(F.lit(len(pointers)), c), F.col(c).alias("to")) for c in ("a", "b")]
+            lowest = links.groupBy(*group, "a").agg(F.min(rank[1]).alias("best"))
+            pointers.append(scratch.table(lowest.select(*group, "a", F.least("best", rank[0])["to"].alias("to"))))
+            moved = links
+            for _ in range(2):  # each pass moves one end and turns the edge round
+                moved = moved.join(pointers[-1], [*group, "a"]).select(
+                    *group, F.col("b").alias("a"), F.col("to").alias("b")
+                )
+            shorter = scratch.table(moved.where("a <> b").distinct())
+            scratch.drop(links)
+            links = shorter
 
-    cached = None
-    for round_no in range(1, max_rounds + 1):
-        offers = both.join(labels.select(*group, F.col("id").alias("b"), F.col("label").alias("l")), [*group, "b"])
-        best = offers.groupBy(*group, F.col("a").alias("id")).agg(F.min("l").alias("offer"))
-        updated = labels.join(best, [*group, "id"], "left").select(
-            *group, "id", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old")
-        )
-        if round_no % checkpoint_every == 0:
-            updated = cut_lineage(updated, "graph_labels")
-        else:
-            updated = updated.persist()
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = updated
-        labels = updated.drop("_old")
-        if changed == 0:
-            break
-    sizes = labels.groupBy(*group, "label").agg(F.count("*").alias("component_size"))
-    out = labels.join(sizes, [*group, "label"])
-    return out.select(*group, "id", F.col("label").alias("component"), "component_size")
+        roots = ids.distinct().withColumn("root", F.col("id"))
+        if pointers:
+            last = pointers.pop()
+            while pointers:
+                onward = last.select(*group, F.col("a").alias("to"), F.col("to").alias("end"))
+                step = pointers.pop().join(onward, [*group, "to"], "left")
+                last = scratch.table(step.select(*group, "a", F.coalesce("end", "to").alias("to")))
+            roots = roots.join(last.withColumnRenamed("a", "id"), [*group, "id"], "left")
+            roots = roots.withColumn("root", F.coalesce("to", "id"))
+        sizes = roots.groupBy(*group, "root").agg(F.min("id").alias("component"), F.count("*").alias("component_size"))
+        out = roots.select(*group, "id", "root").join(sizes, [*group, "root"])
+        return scratch.result(out.select(*group, "id", "component", "component_size"))

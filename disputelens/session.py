@@ -54,6 +54,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/disputelens/{label}-{uuid.uuid4().hex}"
 
 
+def _store(df: DataFrame, path: str) -> DataFrame:
+    spark = df.sparkSession
+    df.write.parquet(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -61,7 +74,40 @@ def cut_lineage(df: DataFrame, label: str = "stage") -> DataFrame:
     or where a non-deterministic step must be read back exactly as computed.
     The written table survives the loss of any executor, is written and read
     column-wise by many tasks, and gives the planner true size statistics.
+    It goes when the application ends; ``Scratch`` removes tables earlier.
     """
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return _store(df, scratch_path(df.sparkSession, label))
+
+
+class Scratch:
+    """The intermediate tables of one job, removed as soon as its result is stored.
+
+    >>> with Scratch("graph") as scratch:
+    ...     edges = scratch.table(edges)
+    ...     return scratch.result(labels)
+    """
+
+    def __init__(self, label: str):
+        self.label = label
+        self.paths: dict[int, str] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def table(self, df: DataFrame) -> DataFrame:
+        path = scratch_path(df.sparkSession, self.label)
+        stored = _store(df, path)
+        self.spark, self.paths[id(stored)] = df.sparkSession, path
+        return stored
+
+    def drop(self, df: DataFrame) -> None:
+        """Remove a table of this job that no later step reads."""
+        _delete(self.spark, self.paths.pop(id(df)))
+
+    def result(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` outside the job's own tables, which can then go."""
+        return cut_lineage(df, f"{self.label}_result")
+
+    def __exit__(self, *_: object) -> None:
+        while self.paths:
+            _delete(self.spark, self.paths.popitem()[1])

@@ -7,6 +7,7 @@ import random
 from pyspark.sql import functions as F
 
 from disputelens.operators.graph import connected_components
+from disputelens.session import shared_dir
 from disputelens.operators.ordering import number_rows, running_total
 
 
@@ -104,3 +105,18 @@ def test_network_jobs_match_union_find_on_tables(spark, data_root):
             expected[(year, v)] = c
     got = {(r.year, r.ccode): (r.bloc, r.bloc_size) for r in jobs.alliance_blocs(spark, folder).collect()}
     assert got == expected
+
+
+def test_components_of_a_long_chain(spark):
+    chain = spark.range(1500).selectExpr("id as src", "id + 1 as dst")
+    got = connected_components(chain).selectExpr("max(component)", "min(component_size)", "count(id)").first()
+    assert tuple(got) == (0, 1501, 1501)
+
+
+def test_components_leave_only_their_result(spark):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/disputelens")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    edges = spark.createDataFrame([(1, 2), (2, 3), (5, 6)], "src int, dst int")
+    connected_components(edges)
+    left = [f.getPath().getName() for f in files.listStatus(folder)]
+    assert not [x for x in left if x.startswith("components-")]
