@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from disputelens.llm import decontaminate, host_rules, near_copies, passages, pieces
+from disputelens.llm.language import LanguageModel
+from disputelens.llm.quality import QualityModel
+from disputelens.llm.samples import held_out
+from disputelens.llm.toxicity import ToxicityModel
 
 SPACES = "[\\x20\\x09-\\x0D]+"
 
@@ -58,3 +62,41 @@ def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir).select("doc_id", "text", pieces.encode(spark, piece_model()).alias("ids"))
     same = F.col("text").eqNullSafe(pieces.decode(spark, piece_model()))
     return docs.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("round_trip"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read(spark, data_dir).withColumn("held_out", held_out("doc_id", 4, 2))
+    model = LanguageModel.fit(docs.where("not held_out"))
+    found = docs.select("doc_id", "held_out", model.predict(docs).alias("found"))
+    return found.select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.rejected"
+    )
+
+
+def _labelled(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
+    """Texts with their label, less the fold held out."""
+    labels = read(spark, data_dir, "labels").where(F.col(label).isNotNull() & ~held_out("doc_id", 4, 2))
+    return read(spark, data_dir).select("doc_id", "text").join(labels.select("doc_id", label), "doc_id")
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, with its offending sentences."""
+    docs = read(spark, data_dir)
+    model = ToxicityModel.fit(_labelled(spark, data_dir, "toxic"))
+    found = docs.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), model.score(docs).alias("found"))
+    return found.select(
+        "doc_id",
+        "held_out",
+        "found.score",
+        (F.col("found.score") >= 0.3).cast("int").alias("predicted"),
+        "found.sentences",
+    )
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document."""
+    docs = read(spark, data_dir)
+    model = QualityModel.fit(_labelled(spark, data_dir, "quality"))
+    found = docs.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), model.score(docs).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))

@@ -117,8 +117,10 @@ class Words:
         """The position in the chunk of each word's text."""
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def hashes(self, seed: int = 0) -> np.ndarray:
-        return SpanHashes(byte_values(seed)[self.data], seed).of(self.start, self.end)
+    def hashes(self, seed: int = 0, prefix: int | None = None) -> np.ndarray:
+        """A hash of every word, or of its first ``prefix`` bytes."""
+        end = self.end if prefix is None else np.minimum(self.end, self.start + prefix)
+        return SpanHashes(byte_values(seed)[self.data], seed).of(self.start, end)
 
     def within(self, width: int) -> np.ndarray:
         """First words of all runs of ``width`` words that lie in one text."""
