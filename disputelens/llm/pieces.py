@@ -16,7 +16,9 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,25 @@ from pyspark.sql import functions as F
 WORD = re.compile(" +[^ ]*|[^ ]+")
 
 
+def encode_by_word(
+    texts: list[list[str]], encode: Callable[[list[str]], list[list[int]]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Encode texts given as words, each distinct word once and in sorted order.
+
+    Returns the ids of all texts in one array, and the offset of each text.
+    """
+    distinct = sorted(set().union(*texts))
+    encoded = encode(distinct)
+    place = {w: i for i, w in enumerate(distinct)}
+    words = np.fromiter((place[w] for t in texts for w in t), np.int64)
+    size = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(size.sum()))
+    begins, n = (np.cumsum(size) - size)[words], size[words]
+    ends = np.append(0, np.cumsum(n))
+    ids = flat[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], n)]
+    return ids, ends[np.append(0, np.cumsum([len(t) for t in texts])).astype(np.int64)]
+
+
 @dataclass
 class PieceModel:
     """Pieces with their id and score, the first of the 256 byte pieces, and the bytes of every id."""
@@ -104,17 +125,7 @@ class Encoder:
 
     def texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the offset of each text."""
-        marked = [WORD.findall(f" {t}") if t else [] for t in texts]
-        distinct = sorted(set().union(*marked))
-        encoded = self.words(distinct)
-        place = {w: i for i, w in enumerate(distinct)}
-        words = np.fromiter((place[w] for m in marked for w in m), np.int64)
-        size = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for e in encoded for i in e), np.int32, int(size.sum()))
-        begins, n = (np.cumsum(size) - size)[words], size[words]
-        ends = np.append(0, np.cumsum(n))
-        ids = flat[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], n)]
-        return ids, ends[np.append(0, np.cumsum([len(m) for m in marked])).astype(np.int64)]
+        return encode_by_word([WORD.findall(f" {t}") if t else [] for t in texts], self.words)
 
 
 def encode(spark: SparkSession, model_file: str, text: str = "text", batch_words: int = 2_000_000) -> Column:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from disputelens.llm import decontaminate, host_rules, near_copies, passages, pieces
+from disputelens.llm import decontaminate, host_rules, language_model, near_copies, packing, passages, pieces
 from disputelens.llm.language import LanguageModel
 from disputelens.llm.quality import QualityModel
 from disputelens.llm.samples import held_out
@@ -100,3 +100,15 @@ def quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = QualityModel.fit(_labelled(spark, data_dir, "quality"))
     found = docs.select("doc_id", held_out("doc_id", 4, 2).alias("held_out"), model.score(docs).alias("score"))
     return found.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document by a recurrent network and by word frequency alone."""
+    docs = read(spark, data_dir).select("doc_id", "text", held_out("doc_id", 10, 0).alias("held_out"))
+    model, counts = language_model.fit(docs.where("not held_out"))
+    return language_model.score_texts(docs, model, counts)
+
+
+def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of all documents packed into matrices."""
+    return packing.pack_tokens(read(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
