@@ -37,9 +37,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _log_chance(x: np.ndarray, target: np.ndarray, slope: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probability of each row's target under softmax, and the slope of its negative in ``x``."""
+    rows = np.arange(len(x))
+    found = x[rows, target]
+    x = np.exp(np.clip(x, -60, 60, out=x), out=x)
+    sums = x.sum(axis=1)
+    found -= np.log(sums)
+    if not slope:
+        return found, None
+    x /= sums[:, None]
+    x[rows, target] -= 1
+    return found, x
 
 
 class Network:
@@ -69,11 +78,9 @@ class Network:
     def output(self, h: np.ndarray, target: np.ndarray, grads: dict[str, np.ndarray] | None = None) -> tuple:
         """Log-probabilities of the targets, and with ``grads`` the slope of their negative sum in ``h``."""
         p, group, member = self.p, target // MEMBERS, target % MEMBERS
-        logs = _log_softmax(h @ p["classes"] + p["class_bias"])
-        score, slope = logs[np.arange(len(h)), group], None
+        score, d = _log_chance(h @ p["classes"] + p["class_bias"], group, grads is not None)
+        slope = None
         if grads is not None:
-            d = np.exp(logs)
-            d[np.arange(len(h)), group] -= 1
             grads["classes"] += h.T @ d
             grads["class_bias"] += d.sum(axis=0)
             slope = d @ p["classes"].T
@@ -82,11 +89,9 @@ class Network:
             if not len(some):
                 continue
             c, x, m = group[some[0]], h[some], member[some]
-            logs = _log_softmax(x @ p["members"][c] + p["member_bias"][c])
-            score[some] += logs[np.arange(len(some)), m]
+            found, d = _log_chance(x @ p["members"][c] + p["member_bias"][c], m, grads is not None)
+            score[some] += found
             if grads is not None:
-                d = np.exp(logs)
-                d[np.arange(len(some)), m] -= 1
                 grads["members"][c] += x.T @ d
                 grads["member_bias"][c] += d.sum(axis=0)
                 slope[some] += d @ p["members"][c].T
@@ -162,18 +167,22 @@ class WordModel:
     network: Network | None = None
 
     def look_up(self, chunk: Chunk) -> tuple[np.ndarray, ...]:
-        """Of all words of a chunk with an end after each text: hash, count (-1 unless frequent), input and output."""
+        """Of all words of a chunk with an end after each text: hash, count (-1 unless frequent), input and output.
+
+        The last array has the tokens of each text.
+        """
         words = chunk.words(lower=True)
         hashes = words.hashes()
         at = np.minimum(np.searchsorted(self.hashes, hashes), max(0, len(self.hashes) - 1))
         known = self.hashes[at] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
         counts = np.where(known, self.counts[at], -1) if len(self.hashes) else np.full(len(hashes), -1)
         output = np.where(known, self.places[at], RARE) if len(self.hashes) else np.full(len(hashes), RARE)
-        groups = (words.hashes(1, prefix=3) >> np.uint64(64 - GROUP_BITS)).astype(np.int64)
+        second = words.data[np.minimum(words.start + 1, words.end - 1)]
+        groups = (words.data[words.start].astype(np.int64) * 37 + second) % (1 << GROUP_BITS)
         read = np.where(output == RARE, CLASSES * MEMBERS + groups, output)
         ends = words.first[1:]
         hashes, counts = np.insert(hashes, ends, 0), np.insert(counts, ends, self.texts)
-        return hashes, counts, np.insert(read, ends, END), np.insert(output, ends, END), words.first + np.arange(len(chunk) + 1)
+        return hashes, counts, np.insert(read, ends, END), np.insert(output, ends, END), words.counts + 1
 
 
 def _shifted(read: np.ndarray) -> np.ndarray:
@@ -183,14 +192,14 @@ def _shifted(read: np.ndarray) -> np.ndarray:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        held = [c.words(lower=True).hashes() for c in chunks(batch.column(0))]
-        if held:
-            words, n = np.unique(np.concatenate(held), return_counts=True)
+        # megabytes at a time: enough to fold most repeats, little to hold
+        for chunk in chunks(batch.column(0), 4 << 20):
+            words, n = np.unique(chunk.words(lower=True).hashes(), return_counts=True)
             yield pa.record_batch({"word": words.view(np.int64), "n": n})
 
 
 def fit(
-    train: DataFrame, text: str = "text", most_frequent: int = 1 << 20, sample: int = 1000, sample_tokens: int = 300_000
+    train: DataFrame, text: str = "text", most_frequent: int = 1 << 19, sample: int = 1500, sample_tokens: int = 600_000
 ) -> tuple[WordModel, DataFrame]:
     """Count all words of ``train`` and train the network on about ``sample`` random texts.
 
@@ -209,7 +218,8 @@ def fit(
         if total > most_frequent:
             break
         least = row.n
-    frequent = counts.where(F.col("n") >= (least or 1 << 62)).toPandas().sort_values(["n", "word"], ascending=False)
+    frequent = counts.where(F.col("n") >= (least or 1 << 62)).toArrow().to_pandas()
+    frequent = frequent.sort_values(["n", "word"], ascending=False)
     sums = counts.agg(F.sum("n"), F.count("*")).first()
     in_network = frequent.head(CLASSES * MEMBERS - 2)
     places = np.full(len(frequent), RARE)
@@ -263,23 +273,33 @@ def score_texts(docs: DataFrame, model: WordModel, counts: DataFrame, text: str
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
+    def scored(model: WordModel, held: list[tuple[np.ndarray, ...]]) -> pa.Array:
+        if not held:
+            held = [(np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 4)]
+        hashes, n, read, write, sizes = map(np.concatenate, zip(*held, strict=True))
+        first = np.append(0, np.cumsum(sizes))
+        text_of = np.repeat(np.arange(len(sizes)), sizes)
+        logs, rare = np.where(n >= 0, np.log10(np.maximum(n, 0) + 0.1), 0), write == RARE
+        rest = n < 0
+        known, logs, rare_logs, n_rare = (np.bincount(text_of, w, len(sizes)) for w in (n > 0, logs, logs * rare, rare))
+        score = model.network.score(_shifted(read), write, first) / np.log(10)
+        offsets = np.append(0, np.cumsum(np.bincount(text_of[rest], minlength=len(sizes))))
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[rest].view(np.int64)))
+        columns = [sizes, known.astype(np.int64), logs, rare_logs, n_rare.astype(np.int64), score]
+        names = ["n_tokens", "n_known", "logs", "rare_logs", "n_rare", "score", "rest"]
+        return pa.StructArray.from_arrays([*map(pa.array, columns), lists], names=names)
+
     @F.arrow_udf("n_tokens long, n_known long, logs double, rare_logs double, n_rare long, score double, rest array<long>")
     def run(texts: pa.Array) -> pa.Array:
-        model, parts = shared.value, []
-        # longer runs of texts than usual keep the network's matrices large
-        for chunk in chunks(texts, 6 << 20):
-            hashes, n, read, write, first = model.look_up(chunk)
-            text_of = np.repeat(np.arange(len(chunk)), np.diff(first))
-            logs, rare = np.where(n >= 0, np.log10(np.maximum(n, 0) + 0.1), 0), write == RARE
-            rest = n < 0
-            per_text = [np.bincount(text_of, w, len(chunk)) for w in (n > 0, logs, logs * rare, rare)]
-            score = model.network.score(_shifted(read), write, first) / np.log(10)
-            offsets = np.append(0, np.cumsum(np.bincount(text_of[rest], minlength=len(chunk))))
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(hashes[rest].view(np.int64)))
-            known, logs, rare_logs, n_rare = per_text
-            columns = [np.diff(first), known.astype(np.int64), logs, rare_logs, n_rare.astype(np.int64), score]
-            names = ["n_tokens", "n_known", "logs", "rare_logs", "n_rare", "score", "rest"]
-            parts.append(pa.StructArray.from_arrays([*map(pa.array, columns), lists], names=names))
+        model, parts, held = shared.value, [], []
+        for chunk in chunks(texts):
+            held.append(model.look_up(chunk))
+            # many texts at once keep the network's matrices large
+            if sum(len(x[0]) for x in held) > 400_000:
+                parts.append(scored(model, held))
+                held = []
+        if held or not parts:
+            parts.append(scored(model, held))
         return pa.concat_arrays(parts)
 
     added = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
