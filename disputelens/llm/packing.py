@@ -117,7 +117,7 @@ def pack_tokens(
             names, texts = batch.column(0).to_pylist(), batch.column(1)
             for at in range(0, len(names), 2000):
                 marked = [PART.findall(t) for t in texts[at : at + 2000].to_pylist()]
-                ids, offsets = encode_by_word(marked, lambda words: [encoder.encode_ordinary(w) for w in words])
+                ids, offsets = encode_by_word(marked, lambda words: map(encoder.encode_ordinary, words))
                 for name, a, b in zip(names[at : at + 2000], offsets[:-1], offsets[1:], strict=True):
                     tokens.append(np.append(ids[a:b], end).astype("<u4"))
                     keys.append(name)

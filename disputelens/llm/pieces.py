@@ -16,7 +16,8 @@ from __future__ import annotations
 import math
 import os
 import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -31,18 +32,20 @@ WORD = re.compile(" +[^ ]*|[^ ]+")
 
 
 def encode_by_word(
-    texts: list[list[str]], encode: Callable[[list[str]], list[list[int]]]
+    texts: list[list[str]], encode: Callable[[list[str]], Iterable[list[int]]]
 ) -> tuple[np.ndarray, np.ndarray]:
     """Encode texts given as words, each distinct word once and in sorted order.
 
     Returns the ids of all texts in one array, and the offset of each text.
     """
-    distinct = sorted(set().union(*texts))
-    encoded = encode(distinct)
-    place = {w: i for i, w in enumerate(distinct)}
-    words = np.fromiter((place[w] for t in texts for w in t), np.int64)
-    size = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(size.sum()))
+    distinct = sorted(set(chain.from_iterable(texts)))
+    place = dict(zip(distinct, range(len(distinct)), strict=True))
+    flat, size = array("i"), array("q")
+    for ids in encode(distinct):
+        flat.extend(ids)
+        size.append(len(ids))
+    flat, size = np.array(flat, np.int32), np.array(size, np.int64)
+    words = np.fromiter(map(place.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
     begins, n = (np.cumsum(size) - size)[words], size[words]
     ends = np.append(0, np.cumsum(n))
     ids = flat[np.arange(ends[-1]) + np.repeat(begins - ends[:-1], n)]
@@ -86,29 +89,37 @@ class Encoder:
     def __init__(self, model: PieceModel):
         self.model = model
         self.unknown = min(s for s, _ in model.pieces.values()) - 10
-        # piece lengths by last character, the longest first
-        lengths: dict[str, set[int]] = {}
-        for piece in model.pieces:
-            lengths.setdefault(piece[-1], set()).add(len(piece))
-        self.lengths = {c: sorted(n, reverse=True) for c, n in lengths.items()}
-
-    def words(self, words: list[str]) -> list[list[int]]:
+        # a trie of the pieces read backwards; the entry "" holds score and id of the piece that ends there
+        self.endings: dict = {}
+        for piece, entry in model.pieces.items():
+            node = self.endings
+            for character in reversed(piece):
+                node = node.setdefault(character, {})
+            node[""] = entry
+
+    def words(self, words: list[str]) -> Iterator[list[int]]:
         """Ids of distinct words given in sorted order."""
-        pieces, lengths, first_byte = self.model.pieces, self.lengths, self.model.first_byte
+        endings, first_byte, unknown = self.endings, self.model.first_byte, self.unknown
         score, back, ids = [0.0], [0], [-1]
-        before, out = "", []
+        before = ""
         for word in words:
             shared, most = 0, min(len(before), len(word))
             while shared < most and before[shared] == word[shared]:
                 shared += 1
             del score[shared + 1 :], back[shared + 1 :], ids[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                best, start, piece = score[end - 1] + self.unknown, end - 1, -1
-                for n in lengths.get(word[end - 1], ()):
-                    if n <= end:
-                        found = pieces.get(word[end - n : end])
-                        if found is not None and (score[end - n] + found[0] > best or piece < 0):
-                            best, start, piece = score[end - n] + found[0], end - n, found[1]
+                best, start, piece = score[end - 1] + unknown, end - 1, -1
+                node, at = endings.get(word[end - 1]), end - 1
+                while node is not None:
+                    if "" in node:
+                        value, number = node[""]
+                        value += score[at]
+                        if value >= best:
+                            best, start, piece = value, at, number
+                    if not at:
+                        break
+                    at -= 1
+                    node = node.get(word[at])
                 score.append(best)
                 back.append(start)
                 ids.append(piece)
@@ -119,16 +130,16 @@ class Encoder:
                 else:
                     path.extend(first_byte + b for b in reversed(word[end - 1].encode()))
                 end = back[end]
-            out.append(path[::-1])
+            path.reverse()
+            yield path
             before = word
-        return out
 
     def texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the offset of each text."""
         return encode_by_word([WORD.findall(f" {t}") if t else [] for t in texts], self.words)
 
 
-def encode(spark: SparkSession, model_file: str, text: str = "text", batch_words: int = 2_000_000) -> Column:
+def encode(spark: SparkSession, model_file: str, text: str = "text", batch_words: int = 800_000) -> Column:
     """Piece ids of a text column; null stays null, an empty text has none.
 
     ``batch_words`` bounds the distinct words held at once, about six
@@ -152,7 +163,8 @@ def encode(spark: SparkSession, model_file: str, text: str = "text", batch_words
             row = last
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    return run(F.col(text))
+    # keeps Spark from encoding again for each use of the column
+    return run.asNondeterministic()(F.col(text))
 
 
 def decode(spark: SparkSession, model_file: str, ids: str = "ids") -> Column:
