@@ -28,10 +28,9 @@ def pearson(x: Column | str, y: Column | str) -> Column:
     y = F.col(y) if isinstance(y, str) else y
     both = x.isNotNull() & y.isNotNull()
     xs, ys = F.when(both, x), F.when(both, y)
-    sx, sy = F.stddev_samp(xs), F.stddev_samp(ys)
-    return F.when(
-        (F.count(xs) >= 2) & (sx > 0) & (sy > 0), F.try_divide(F.covar_samp(xs, ys), sx * sy)
-    )
+    # rounding gives a constant column a tiny deviation, so its range decides
+    varies = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
+    return F.when(varies, F.try_divide(F.covar_samp(xs, ys), F.stddev_samp(xs) * F.stddev_samp(ys)))
 
 
 def conflict_pairs(conflicts: DataFrame) -> DataFrame:
@@ -223,13 +222,14 @@ def trade_dependence_vs_duration(conflicts: DataFrame, reconciled: DataFrame, co
 
 
 def duration_trade_fit(conflicts: DataFrame, reconciled: DataFrame, codes: DataFrame) -> DataFrame:
-    """Least-squares line of conflict duration in log prior trade, with its r squared."""
+    """Least-squares line of conflict duration in log prior trade, with its r squared; null if all trade is equal."""
     points = prior_trade_points(conflicts, reconciled, codes)
+    varies = F.min("x") < F.max("x")
     return points.agg(
         F.count("*").alias("n_points"),
-        F.regr_intercept("duration", "x").alias("intercept"),
-        F.regr_slope("duration", "x").alias("slope"),
-        F.regr_r2("duration", "x").alias("r2"),
+        F.when(varies, F.regr_intercept("duration", "x")).alias("intercept"),
+        F.when(varies, F.regr_slope("duration", "x")).alias("slope"),
+        F.when(varies, F.regr_r2("duration", "x")).alias("r2"),
     )
 
 

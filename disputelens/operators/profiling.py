@@ -147,11 +147,11 @@ def profile_counts(df: DataFrame, numeric: Sequence[str], categorical: Sequence[
         "column_name",
         F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
         frac("n_distinct").alias("p_distinct"),
-        F.col("n_missing").cast("bigint").alias("n_missing"),
+        F.coalesce("n_missing", F.lit(0)).cast("bigint").alias("n_missing"),
         frac("n_missing").alias("p_missing"),
-        F.when(is_num, F.col("n_zero")).cast("bigint").alias("n_zero"),
+        F.when(is_num, F.coalesce("n_zero", F.lit(0))).cast("bigint").alias("n_zero"),
         F.when(is_num, frac("n_zero")).alias("p_zero"),
-        F.when(is_num, F.col("n_negative")).cast("bigint").alias("n_negative"),
+        F.when(is_num, F.coalesce("n_negative", F.lit(0))).cast("bigint").alias("n_negative"),
         F.when(is_num, frac("n_negative")).alias("p_negative"),
     )
 
@@ -183,9 +183,9 @@ def profile_categorical(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         F.sum(F.when(F.col("txt").isNull(), F.col("count")).otherwise(0)).alias("_missing"),
         F.sum("count").alias("_rows"),
     )
-    return stats.select(
+    return _columns_frame(df, cols).join(stats, "column_name", "left").select(
         "column_name",
-        F.col("n_classes").cast("bigint").alias("n_classes"),
+        F.coalesce("n_classes", F.lit(0)).cast("bigint").alias("n_classes"),
         F.try_divide(F.col("_missing").cast("double"), F.col("_rows").cast("double")).alias("p_missing"),
     )
 
@@ -218,9 +218,12 @@ def profile_extremes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def profile_dispersion(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Sample variance and standard deviation of present values; null below two values."""
+    """Sample variance and standard deviation of present values; null below two values, 0 if all are equal."""
     stats = long_values(df, cols).groupBy("column_name").agg(
-        F.var_samp("num").alias("variance"), F.stddev_samp("num").alias("stddev")
+        *[
+            F.when((F.min("num") == F.max("num")) & (F.count("num") > 1), 0.0).otherwise(f("num")).alias(name)
+            for f, name in ((F.var_samp, "variance"), (F.stddev_samp, "stddev"))
+        ]
     )
     return _columns_frame(df, cols).join(stats, "column_name", "left").select("column_name", "variance", "stddev")
 
@@ -439,12 +442,13 @@ def profile_pearson(df: DataFrame, cols: Sequence[str]) -> DataFrame:
             F.covar_samp(xs, ys).alias(f"c{i}"),
             F.stddev_samp(xs).alias(f"sx{i}"),
             F.stddev_samp(ys).alias(f"sy{i}"),
+            # rounding gives a constant column a tiny deviation, so its range decides
+            ((F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))).alias(f"v{i}"),
         ]
     wide = df.agg(*aggs)
     rows = []
     for i, (a, b) in enumerate(_pairs(cols)):
-        ok = (F.col(f"n{i}") >= 2) & (F.col(f"sx{i}") > 0) & (F.col(f"sy{i}") > 0)
-        corr = F.when(ok, F.try_divide(F.col(f"c{i}"), F.col(f"sx{i}") * F.col(f"sy{i}")))
+        corr = F.when(F.col(f"v{i}"), F.try_divide(F.col(f"c{i}"), F.col(f"sx{i}") * F.col(f"sy{i}")))
         rows.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(f"n{i}").alias("n_pairs"), corr.alias("correlation")))
     out = wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
     return _mirror(out)

@@ -10,17 +10,20 @@ and return what was written.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from disputelens.operators import cleaning, conflicts, crosswalk
 from disputelens.schemas import CONFLICTS, COUNTRIES
-from disputelens.session import shared_dir
+from disputelens.session import stable_dir
 from disputelens.sources import csv_scan, csv_sink, parquet_sink, read_table
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Where a job stores its table: a stable folder under the shared checkpoint folder."""
-    return f"{shared_dir(spark)}/disputelens/tables/{name}"
+def table_path(spark: SparkSession, name: str, source: str) -> str:
+    """Where a job stores what it makes of ``source``: the same folder in every session."""
+    tag = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{stable_dir(spark)}/disputelens/tables/{name}-{tag}"
 
 
 # ---------------------------------------------------------------- derived inputs
@@ -53,14 +56,14 @@ def load_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_countries(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Add ``iso3`` to every state-list row and store the table as CSV (``NA`` for missing)."""
-    out = out or table_path(spark, "countries_csv")
+    out = out or table_path(spark, "countries_csv", data_dir)
     csv_sink(load_countries(spark, data_dir), out)
     return csv_scan(spark, out, schema=COUNTRIES)
 
 
 def clean_conflicts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Clean the raw disputes and store the 14-column conflicts table as Parquet."""
-    out = out or table_path(spark, "conflicts")
+    out = out or table_path(spark, "conflicts", data_dir)
     parquet_sink(load_conflicts(spark, data_dir), out)
     return spark.read.schema(CONFLICTS).parquet(out)
 
@@ -119,7 +122,7 @@ def export_slice(
     spark: SparkSession, data_dir: str, states=None, lo: int = 1900, hi: int = 1950, out: str | None = None
 ) -> DataFrame:
     """Store the searched slice as CSV with a header and ``NA`` for missing values."""
-    out = out or table_path(spark, "export_slice")
+    out = out or table_path(spark, "export_slice", data_dir)
     csv_sink(conflicts.conflict_search(load_conflicts(spark, data_dir), states, lo, hi), out)
     return csv_scan(spark, out, schema=CONFLICTS)
 
@@ -172,10 +175,11 @@ def dropped_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_disputes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Store raw rows with unlabelled codes in their own table and return them."""
-    out = out or table_path(spark, "quarantined_disputes")
-    raw = read_table(spark, data_dir, "dispute_dyads")
-    parquet_sink(cleaning.quarantine_invalid_disputes(raw), out)
+    """Store raw rows with unlabelled codes and return them; the others are cleaned and stored beside them."""
+    out = out or table_path(spark, "quarantined_disputes", data_dir)
+    passed, invalid = cleaning.split_quarantine(read_table(spark, data_dir, "dispute_dyads"))
+    parquet_sink(invalid, out)
+    parquet_sink(cleaning.clean_conflicts(passed, load_code_lookup(spark, data_dir), unique=True), f"{out}_passed")
     return spark.read.parquet(out)
 
 
@@ -192,20 +196,12 @@ def latest_dispute_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental
 
 
-def _store_path(spark: SparkSession, name: str, data_dir: str) -> str:
-    """A stable store folder per source folder, so a rerun on the same data resumes in place."""
-    import hashlib
-
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return table_path(spark, f"{name}-{tag}")
-
-
 def merge_dispute_release(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Merge the raw disputes release by release into the store and return the current conflicts."""
     from disputelens.streaming.ingest import merge_releases
 
     raw = read_table(spark, data_dir, "dispute_dyads")
-    store = store or _store_path(spark, "dispute_releases", data_dir)
+    store = store or table_path(spark, "dispute_releases", data_dir)
     return merge_releases(spark, raw, store, load_code_lookup(spark, data_dir), unique=True)
 
 
@@ -213,7 +209,7 @@ def stream_dispute_ingest(spark: SparkSession, data_dir: str, store: str | None
     """Stream the raw dispute files into the store until caught up, and return the current conflicts."""
     from disputelens.streaming.ingest import current_conflicts, dispute_store, start_dispute_ingest
 
-    store = store or _store_path(spark, "dispute_stream", data_dir)
+    store = store or table_path(spark, "dispute_stream", data_dir)
     base = data_dir.rstrip("/")
     query = start_dispute_ingest(
         spark, f"{base}/dispute_dyads*.parquet", store, f"{store}/_checkpoint", base_path=base, available_now=True
@@ -226,7 +222,7 @@ def stream_involvement_counts(spark: SparkSession, data_dir: str, work: str | No
     """Store the clean conflicts, stream them into per-state counts, and return the counts."""
     from disputelens.streaming.ingest import read_involvement, start_involvement_stream
 
-    work = work or _store_path(spark, "involvement_stream", data_dir)
+    work = work or table_path(spark, "involvement_stream", data_dir)
     source = f"{work}/conflicts"
     parquet_sink(load_conflicts(spark, data_dir), source)
     query = start_involvement_stream(spark, source, f"{work}/counts", f"{work}/_checkpoint", available_now=True)
@@ -264,12 +260,12 @@ def trade_latest_reports(spark: SparkSession, data_dir: str, store: str | None =
     from disputelens.streaming.store import RevisionStore
     from pyspark.sql import functions as F
 
-    store = store or _store_path(spark, "trade_reconciled", data_dir)
+    store = store or table_path(spark, "trade_reconciled", data_dir)
     columns = [*TRADE_KEY, "imports_lo", "imports_hi", "reported_at"]
     table = RevisionStore(
-        spark, store, TRADE_KEY, [F.col("reported_at"), F.col("imports_lo"), F.col("imports_hi")], columns, 32
+        spark, store, TRADE_KEY, [F.col("reported_at"), F.col("imports_lo"), F.col("imports_hi")], columns
     )
-    table.merge(oriented_reports(read_table(spark, data_dir, "trade_flows")), 0)
+    table.merge(oriented_reports(read_table(spark, data_dir, "trade_flows")))
     return table.read()
 
 
@@ -282,21 +278,21 @@ def trade_state_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_military_spending(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the cleaned spending table and return it."""
-    out = out or table_path(spark, "military_spending_clean")
+    out = out or table_path(spark, "military_spending_clean", data_dir)
     parquet_sink(load_clean_spending(spark, data_dir), out)
     return spark.read.parquet(out)
 
 
 def convert_trade(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Copy the trade table to Parquet unchanged."""
-    out = out or table_path(spark, "trade")
+    out = out or table_path(spark, "trade", data_dir)
     parquet_sink(read_table(spark, data_dir, "trade_flows"), out)
     return spark.read.parquet(out)
 
 
 def convert_alliances(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Copy the alliance table to Parquet unchanged."""
-    out = out or table_path(spark, "alliances")
+    out = out or table_path(spark, "alliances", data_dir)
     parquet_sink(read_table(spark, data_dir, "alliance_years"), out)
     return spark.read.parquet(out)
 
@@ -628,7 +624,7 @@ def profile_report(spark: SparkSession, data_dir: str, out: str | None = None) -
     from disputelens.operators import profiling
     from disputelens.schemas import DISPUTE_CATEGORICAL_COLUMNS, DISPUTE_CLASS_COLUMNS, DISPUTE_NUMERIC_COLUMNS
 
-    out = out or table_path(spark, "profile_report")
+    out = out or table_path(spark, "profile_report", data_dir)
     report = profiling.profile_report(
         _disputes(spark, data_dir), DISPUTE_NUMERIC_COLUMNS, DISPUTE_CATEGORICAL_COLUMNS, DISPUTE_CLASS_COLUMNS
     )
@@ -650,7 +646,7 @@ def profile_text_table(
     from disputelens.operators import profiling
     from disputelens.sources import csv_scan_delimited
 
-    out = out or table_path(spark, "profile_report_text")
+    out = out or table_path(spark, "profile_report_text", uri)
     report = profiling.profile_report(csv_scan_delimited(spark, uri, sep, multiline), numeric, categorical, classes)
     parquet_sink(report, out)
     return spark.read.parquet(out)

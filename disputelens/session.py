@@ -49,6 +49,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def stable_dir(spark: SparkSession) -> str:
+    """The configured checkpoint folder itself; Spark's own folder in it is new in every session."""
+    return shared_dir(spark).rpartition("/")[0]
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared checkpoint folder, unique to this call."""
     return f"{shared_dir(spark)}/disputelens/{label}-{uuid.uuid4().hex}"

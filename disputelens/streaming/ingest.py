@@ -20,16 +20,16 @@ from disputelens.schemas import CONFLICTS, DISPUTE_DYADS, DISPUTE_ROW_KEY
 from disputelens.streaming.store import RevisionStore
 
 
-def dispute_store(spark: SparkSession, path: str, buckets: int = 64) -> RevisionStore:
+def dispute_store(spark: SparkSession, path: str) -> RevisionStore:
     """The store of latest raw dispute revisions at ``path``."""
     return RevisionStore(
-        spark, path, DISPUTE_ROW_KEY, revision_order(), DISPUTE_DYADS.fieldNames(), buckets
+        spark, path, DISPUTE_ROW_KEY, revision_order(), DISPUTE_DYADS.fieldNames()
     )
 
 
-def merge_dispute_batch(store: RevisionStore, batch: DataFrame, batch_id: int) -> None:
+def merge_dispute_batch(store: RevisionStore, batch: DataFrame) -> None:
     """Merge one batch of raw dispute rows; a newer revision replaces an older one."""
-    store.merge(batch, batch_id)
+    store.merge(batch)
 
 
 def current_conflicts(store: RevisionStore, countries: DataFrame, unique: bool = False) -> DataFrame:
@@ -48,7 +48,7 @@ def merge_releases(
     store = dispute_store(spark, store_path)
     releases = [r["release"] for r in raw.select("release").distinct().orderBy("release").collect()]
     for release in releases:
-        merge_dispute_batch(store, raw.where(F.col("release") == release), int(release))
+        merge_dispute_batch(store, raw.where(F.col("release") == release))
     return current_conflicts(store, countries, unique)
 
 
@@ -63,8 +63,8 @@ def start_dispute_ingest(
 ) -> StreamingQuery:
     """Stream raw dispute files from ``source`` into the store; progress survives restarts.
 
-    Each micro-batch is merged under its batch id, so a batch replayed after a
-    restart overwrites its own earlier files instead of adding to them. With
+    A micro-batch replayed after a restart has the same rows, so it overwrites
+    its own earlier files instead of adding to them. With
     ``available_now`` the query processes what has arrived and then stops.
     """
     reader = spark.readStream.schema(DISPUTE_DYADS)
@@ -76,7 +76,7 @@ def start_dispute_ingest(
     store = dispute_store(spark, store_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_dispute_batch(store, batch, batch_id)
+        merge_dispute_batch(store, batch)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_location)
     if available_now:

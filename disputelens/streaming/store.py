@@ -2,17 +2,16 @@
 
 Layout under ``path``:
 
-* ``log/bucket=B/batch=ID/`` holds the rows of every merged batch. A batch
-  is written with dynamic partition overwrite, so writing the same batch id
-  again replaces exactly that batch's files: a rerun after a stop neither
-  duplicates nor loses rows.
+* ``log/bucket=B/batch=ID/`` holds the rows of every delivery. Its id comes
+  from its rows, so two deliveries never share one and no delivery removes
+  rows of another, while a rerun after a stop writes the same files again.
 * ``current/bucket=B/`` holds the latest row of every key in the bucket,
-  recomputed after each batch only for the buckets the batch touched,
+  recomputed after each delivery only for the buckets it touched,
   again by dynamic partition overwrite. It is a pure function of the log,
   so a stop at any point is repaired by merging the same batch again.
 
-Keys are spread over buckets by a hash, so one merge rewrites only the
-buckets it touches, and a hot key cannot hold more than its own bucket.
+A bucket is one value of a key column, the year, so a merge rewrites only
+the years it brings rows for.
 Precedence between rows of one key is a total order given as columns, so
 the result does not depend on batch order or on merging a batch twice.
 """
@@ -35,14 +34,14 @@ class RevisionStore:
         key: Sequence[str],
         precedence: Sequence[Column],
         columns: Sequence[str],
-        buckets: int = 64,
+        bucket: str = "year",
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self.precedence = list(precedence)
         self.columns = list(columns)
-        self.buckets = buckets
+        self.bucket = bucket
 
     @property
     def log_path(self) -> str:
@@ -53,7 +52,7 @@ class RevisionStore:
         return f"{self.path}/current"
 
     def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+        return F.col(self.bucket).cast("int")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         order = [p.alias(f"_o{i}") for i, p in enumerate(self.precedence)]
@@ -65,24 +64,32 @@ class RevisionStore:
 
     def _write_partitions(self, df: DataFrame, path: str, by: Sequence[str]) -> None:
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", by[0])  # few files a bucket, and large buckets in several tasks
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*by)
             .parquet(path)
         )
 
-    def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one batch of rows; merging the same ``batch_id`` again changes nothing."""
+    def delivery_id(self, batch: DataFrame) -> int:
+        """A number made from all rows of a delivery, whatever their order."""
+        row = F.xxhash64(*self.columns)
+        found = batch.agg(F.count("*").alias("n"), F.bit_xor(row).alias("x"), F.sum(F.shiftright(row, 20)).alias("s"))
+        return found.select(F.xxhash64("n", "x", "s")).first()[0]
+
+    def merge(self, batch: DataFrame) -> None:
+        """Merge one delivery of rows; merging it again changes nothing."""
+        batch_id = self.delivery_id(batch)
         complete = F.lit(True)
         for k in self.key:
             complete = complete & F.col(k).isNotNull()
         keyed = batch.select(*self.columns).where(complete)
-        tagged = keyed.withColumn("bucket", self._bucket()).withColumn("batch", F.lit(int(batch_id)).cast("long"))
+        tagged = keyed.withColumn("bucket", self._bucket()).withColumn("batch", F.lit(batch_id).cast("long"))
         self._write_partitions(tagged, self.log_path, ["bucket", "batch"])
         touched = [
             r["bucket"]
             for r in self.spark.read.parquet(self.log_path)
-            .where(F.col("batch") == int(batch_id))
+            .where(F.col("batch") == batch_id)
             .select("bucket")
             .distinct()
             .collect()

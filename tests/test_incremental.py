@@ -28,11 +28,11 @@ def _folder(data_root):
 def test_merge_is_order_free_and_idempotent(spark, data_root, scratch):
     raw = read_table(spark, _folder(data_root), "dispute_dyads")
     parts = raw.randomSplit([1.0, 1.0, 1.0], seed=3)
-    store = dispute_store(spark, os.path.join(scratch, "store"), buckets=8)
+    store = dispute_store(spark, os.path.join(scratch, "store"))
     for i in [2, 0, 1]:
-        store.merge(parts[i], i)
-    store.merge(parts[0], 0)
-    store.merge(parts[1], 7)
+        store.merge(parts[i])
+    store.merge(parts[0])
+    store.merge(parts[1].limit(3))
     assert_same_rows(store.read().collect(), latest_dispute_revisions(raw).collect())
 
 
@@ -140,10 +140,28 @@ def test_merge_rerun_after_a_stop_before_refresh(spark, data_root, scratch):
 
     raw = read_table(spark, _folder(data_root), "dispute_dyads")
     first, second = raw.randomSplit([1.0, 1.0], seed=8)
-    store = dispute_store(spark, os.path.join(scratch, "store"), buckets=8)
-    store.merge(first, 1)
+    store = dispute_store(spark, os.path.join(scratch, "store"))
+    store.merge(first)
     # A stop after the batch reached the log but before the current table was refreshed.
-    logged = second.select(*store.columns).withColumn("bucket", store._bucket()).withColumn("batch", F.lit(2).cast("long"))
+    logged = second.select(*store.columns).withColumn("bucket", store._bucket()).withColumn("batch", F.lit(store.delivery_id(second)))
     store._write_partitions(logged, store.log_path, ["bucket", "batch"])
-    store.merge(second, 2)
+    store.merge(second)
     assert_same_rows(store.read().collect(), latest_dispute_revisions(raw).collect())
+
+
+def test_trade_arrives_in_two_deliveries(spark, data_root, scratch):
+    """Halves of a table, delivered one after the other and in either order, give what the whole gives."""
+    flows = spark.read.parquet(f"{data_root}/sf0.001/trade_flows.parquet")
+    halves = [flows.where(F.crc32(F.col("year").cast("string")) % 2 == i) for i in (0, 1)]
+    for i, half in enumerate(halves):
+        half.write.parquet(f"{scratch}/half{i}/trade_flows.parquet")
+    for i in (1, 0):
+        merged = jobs.trade_latest_reports(spark, f"{scratch}/half{i}", store=f"{scratch}/store")
+    whole = jobs.trade_latest_reports(spark, f"{data_root}/sf0.001", store=f"{scratch}/other")
+    assert_same_rows(merged.collect(), whole.collect())
+
+
+def test_tables_of_two_folders_stay_apart(spark):
+    assert jobs.table_path(spark, "conflicts", "/a") == jobs.table_path(spark, "conflicts", "/a/")
+    assert jobs.table_path(spark, "conflicts", "/a") != jobs.table_path(spark, "conflicts", "/b")
+    assert spark.sparkContext.getCheckpointDir() not in jobs.table_path(spark, "conflicts", "/a")

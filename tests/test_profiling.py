@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from disputelens.operators.combined import pearson
+
 import math
 import random
 
@@ -161,3 +163,20 @@ def test_grouped_box_with_an_odd_group_name(spark):
     df = spark.createDataFrame([(1, 1.0), (1, 2.0), (1, 3.0), (2, 5.0), (None, 9.0)], "`out.come` int, sev double")
     got = {r["out.come"]: (r.n, r.median) for r in profiling.profile_grouped_box(df, "out.come", "sev").collect()}
     assert got == {1: (3, 2.0), 2: (1, 5.0)}
+
+
+@pytest.mark.parametrize("constant", [1.0, 7.3])
+def test_constant_columns_have_no_correlation_and_no_spread(spark, constant):
+    df = spark.range(196, numPartitions=4).selectExpr(f"cast({constant} as double) as c", "sqrt(id) as v")
+    got = {(r.x, r.y): r.correlation for r in profiling.profile_pearson(df, ["c", "v"]).collect()}
+    assert got[("c", "v")] is None and got[("c", "c")] is None and got[("v", "v")] == pytest.approx(1)
+    assert df.select(pearson("c", "v")).first()[0] is None
+    spread = {r.column_name: r for r in profiling.profile_dispersion(df, ["c", "v"]).collect()}
+    assert (spread["c"].variance, spread["c"].stddev) == (0, 0) and spread["v"].variance > 0
+
+
+def test_empty_table_has_a_row_for_every_column(spark):
+    df = spark.createDataFrame([], "a int, b string")
+    counts = {r.column_name: r for r in profiling.profile_counts(df, ["a"], ["b"]).collect()}
+    assert (counts["a"].n_missing, counts["a"].n_zero, counts["b"].n_missing) == (0, 0, 0)
+    assert [tuple(r) for r in profiling.profile_categorical(df, ["b"]).collect()] == [("b", 0, None)]
