@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from disputelens.llm import decontaminate, host_rules, language_model, near_copies, packing, passages, pieces
 from disputelens.llm.language import LanguageModel
 from disputelens.llm.quality import QualityModel
-from disputelens.llm.samples import held_out
+from disputelens.llm.samples import held_out, sample_rows
 from disputelens.llm.toxicity import ToxicityModel
 
 SPACES = "[\\x20\\x09-\\x0D]+"
@@ -74,10 +74,14 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _labelled(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
-    """Texts with their label, less the fold held out."""
+def _labelled(spark: SparkSession, data_dir: str, label: str, size: int = 12_000) -> DataFrame:
+    """Texts of about ``size`` random labelled documents, less the fold held out.
+
+    The labels are sampled before the join, so their size is bounded and no text is shuffled.
+    """
     labels = read(spark, data_dir, "labels").where(F.col(label).isNotNull() & ~held_out("doc_id", 4, 2))
-    return read(spark, data_dir).select("doc_id", "text").join(labels.select("doc_id", label), "doc_id")
+    labels = sample_rows(labels.select("doc_id", label), size)
+    return read(spark, data_dir).select("doc_id", "text").join(F.broadcast(labels), "doc_id")
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
