@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from disputelens.operators.conflicts import stack_roles
 from disputelens.schemas import DISPUTE_ROW_KEY
 
 OBLIGATIONS = ["defense", "neutrality", "nonaggression", "entente"]
@@ -56,3 +57,43 @@ def alliance_dispute_overlap(disputes: DataFrame, alliances: DataFrame) -> DataF
 def defense_edges(alliances: DataFrame) -> DataFrame:
     """Edges of the per-year defense graph: one row per (year, ccode1, ccode2) with a defense pact."""
     return alliances.where(F.col("defense") == 1).select("year", "ccode1", "ccode2").distinct()
+
+
+def ally_support_in_conflicts(conflicts: DataFrame, alliances: DataFrame, codes: DataFrame) -> DataFrame:
+    """What the defense allies of each attacked state did: defended it, opposed it or stayed absent.
+
+    A target is a state with the role of primary target in any row of the
+    conflict; its allies are those of the year in which the conflict began.
+    An ally that fought on both sides counts as a defender. ``codes`` maps
+    ``CCode`` to a non-null ``iso3``.
+    """
+    roles = stack_roles(conflicts).groupBy("Conflict_ID", "Statecode").agg(
+        F.max(F.col("Role") == 3).alias("is_target"),
+        F.max(F.col("Role").isin(3, 4)).alias("defends"),
+        F.max(F.col("Role").isin(1, 2)).alias("attacks"),
+    )
+    starts = conflicts.groupBy("Conflict_ID").agg(F.min("Start_Year").alias("year"))
+    targets = roles.where("is_target").join(starts, "Conflict_ID").select(
+        "Conflict_ID", F.col("Statecode").alias("target"), "year"
+    )
+
+    one = codes.select(F.col("CCode").alias("ccode1"), F.col("iso3").alias("iso1"))
+    two = codes.select(F.col("CCode").alias("ccode2"), F.col("iso3").alias("iso2"))
+    pacts = alliances.where("defense = 1").select("ccode1", "ccode2", "year", "pact_id")
+    pacts = pacts.join(one, "ccode1").join(two, "ccode2").where("iso1 <> iso2")
+    directions = F.array(
+        F.struct(F.col("iso1").alias("target"), F.col("iso2").alias("ally")),
+        F.struct(F.col("iso2").alias("target"), F.col("iso1").alias("ally")),
+    )
+    allies = (
+        pacts.select("year", "pact_id", F.explode(directions).alias("pair"))
+        .select("pair.*", "year", "pact_id")
+        .distinct()
+        .groupBy("target", "ally", "year")
+        .agg(F.count("pact_id").alias("n_pacts"))
+    )
+
+    acted = roles.select("Conflict_ID", F.col("Statecode").alias("ally"), "defends", "attacks")
+    found = targets.join(allies, ["target", "year"]).join(acted, ["Conflict_ID", "ally"], "left")
+    response = F.when(F.col("defends"), "defended").when(F.col("attacks"), "opposed").otherwise("absent")
+    return found.select("Conflict_ID", "target", "ally", "n_pacts", response.alias("response"))

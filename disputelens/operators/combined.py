@@ -9,11 +9,11 @@ full keys after each side has been aggregated to one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from disputelens.functions.numeric import log_scale
-from disputelens.operators.conflicts import SIDES, state_year_conflicts
+from disputelens.operators.conflicts import SIDES, distinct_participants, state_year_conflicts
 from disputelens.operators.spending import present_spending
 from disputelens.operators.trade import country_trade_presence, iso_pair_trade, trade_state_year_totals
 
@@ -114,13 +114,14 @@ def state_trade_and_conflicts(
     )
 
 
+def total_trade() -> Column:
+    """Imports plus exports; a missing side counts as 0 when the other is present."""
+    return F.coalesce(F.col("imports") + F.col("exports"), "imports", "exports")
+
+
 def spending_trade_war_correlation(state_view: DataFrame, spending: DataFrame) -> DataFrame:
     """Pearson correlation of spending and total trade, for country-years with and without conflict."""
-    total = F.when(
-        F.col("imports").isNotNull() | F.col("exports").isNotNull(),
-        F.coalesce("imports", F.lit(0.0)) + F.coalesce("exports", F.lit(0.0)),
-    )
-    trade = state_view.select("iso3", "year", total.alias("trade"), "n_conflicts").where(
+    trade = state_view.select("iso3", "year", total_trade().alias("trade"), "n_conflicts").where(
         F.col("trade").isNotNull()
     )
     spend = present_spending(spending).select("iso3", "year", "spending")
@@ -286,8 +287,6 @@ def partners_and_enemies_by_decade(
     ``rank <= k`` filter, which Spark applies per partition before the
     shuffle (window group limit), so only k rows per group travel.
     """
-    from pyspark.sql import Window
-
     decade = (F.floor(F.col("year") / 10) * 10).cast("int")
     partners = (
         iso_pair_trade(reconciled, codes)
@@ -378,3 +377,74 @@ def country_year_view(
         F.coalesce("n_pacts", F.lit(0)).cast("bigint").alias("n_pacts"),
         F.coalesce("n_defense_pacts", F.lit(0)).cast("bigint").alias("n_defense_pacts"),
     )
+
+
+def country_spending_trade_correlation(state_view: DataFrame, spending: DataFrame) -> DataFrame:
+    """How each country's spending moved with its trade and its number of partners over the years."""
+    trade = state_view.select("iso3", "year", total_trade().alias("trade"), "n_partners").where("trade is not null")
+    points = present_spending(spending).select("iso3", "year", "spending").join(trade, ["iso3", "year"])
+    return points.groupBy("iso3").agg(
+        F.count("*").alias("n_years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        pearson("spending", "trade").alias("trade_correlation"),
+        pearson("spending", F.col("n_partners").cast("double")).alias("partner_correlation"),
+    )
+
+
+def conflict_party_phases(
+    conflicts: DataFrame, state_view: DataFrame, spending: DataFrame, window: int = 5
+) -> DataFrame:
+    """Each party's own trade and spending in the years before, during and after its conflict.
+
+    One row per conflict, state and phase, with the years that have a figure
+    and the mean over them. The years of each phase are generated, so figures
+    join on country and year instead of on a range.
+    """
+    span = conflicts.groupBy("Conflict_ID").agg(F.min("Start_Year").alias("start"), F.max("End_Year").alias("end"))
+
+    def phase(name: str, first: str, last: str) -> Column:
+        return F.struct(F.lit(name).alias("phase"), F.expr(first).alias("first"), F.expr(last).alias("last"))
+
+    phases = F.array(
+        phase("before", f"start - {window}", "start - 1"),
+        phase("during", "start", "end"),
+        phase("after", "end + 1", f"end + {window}"),
+    )
+    spans = span.select("Conflict_ID", F.explode(phases).alias("p")).select("Conflict_ID", "p.*")
+    years = distinct_participants(conflicts).join(spans, "Conflict_ID").select(
+        "Conflict_ID",
+        F.col("Statecode").alias("iso3"),
+        "phase",
+        F.explode_outer(F.when(F.col("first") <= F.col("last"), F.sequence("first", "last"))).alias("year"),
+    )
+    figures = state_view.select("iso3", "year", total_trade().alias("trade")).join(
+        present_spending(spending).select("iso3", "year", "spending"), ["iso3", "year"], "full"
+    )
+    return (
+        years.join(figures, ["iso3", "year"], "left")
+        .groupBy("Conflict_ID", F.col("iso3").alias("Statecode"), "phase")
+        .agg(
+            F.count("trade").alias("n_trade_years"),
+            F.avg("trade").alias("mean_trade"),
+            F.count("spending").alias("n_spending_years"),
+            F.avg("spending").alias("mean_spending"),
+        )
+    )
+
+
+def trade_partner_shares(reconciled: DataFrame, codes: DataFrame) -> DataFrame:
+    """Each partner's share in a country's trade of a year; null when the country's trade is 0.
+
+    A negative import counts as missing. The sum per country and year runs
+    over at most one row per partner country.
+    """
+    valid = reconciled.withColumns({c: F.when(F.col(c) >= 0, F.col(c)) for c in ("imports_lo", "imports_hi")})
+    pairs = iso_pair_trade(valid, codes).where("has_figure")
+    ends = F.array(
+        F.struct(F.col("iso_lo").alias("iso3"), F.col("iso_hi").alias("partner")),
+        F.struct(F.col("iso_hi").alias("iso3"), F.col("iso_lo").alias("partner")),
+    )
+    both = pairs.select(F.explode(ends).alias("pair"), "year", "trade").select("pair.*", "year", "trade")
+    total = F.sum("trade").over(Window.partitionBy("iso3", "year"))
+    return both.withColumn("share", F.try_divide("trade", total))

@@ -259,6 +259,42 @@ def conflict_detail(conflicts: DataFrame, conflict_id: int | None = None) -> Dat
     )
 
 
+def stack_roles(conflicts: DataFrame) -> DataFrame:
+    """Both sides of every row: conflict, state, its role and severity, its opponent, and the row's years."""
+
+    def side(own: str, other: str) -> F.Column:
+        return F.struct(
+            F.col(f"Statecode_{own}").alias("Statecode"),
+            F.col(f"Role_{own}").alias("Role"),
+            F.col(f"Severity_{own}").alias("own_severity"),
+            F.col(f"Statecode_{other}").alias("opponent"),
+        )
+
+    both = F.explode(F.array(side("A", "B"), side("B", "A"))).alias("side")
+    return conflicts.select("Conflict_ID", "Year", "Start_Year", both).select(
+        "Conflict_ID", "Year", "Start_Year", "side.*"
+    )
+
+
+def conflict_belligerents(conflicts: DataFrame) -> DataFrame:
+    """Who fought in each conflict: one row per conflict, state and role.
+
+    Rows are reduced to one per opponent first, so the opponents of a state
+    are counted without a distinct aggregate over all rows.
+    """
+    key = ["Conflict_ID", "Statecode", "Role"]
+    per_opponent = stack_roles(conflicts).groupBy(*key, "opponent").agg(
+        F.min("Year").alias("first"), F.max("Year").alias("last"), F.max("own_severity").alias("severity")
+    )
+    return per_opponent.groupBy(*key).agg(
+        role_label(F.first("Role")).alias("Role_Label"),
+        F.min("first").alias("First_Year"),
+        F.max("last").alias("Last_Year"),
+        F.count_if(F.col("opponent") != F.col("Statecode")).alias("n_opponents"),
+        F.max("severity").alias("Max_Severity"),
+    )
+
+
 def busiest_conflict(conflicts: DataFrame) -> DataFrame:
     """One row: the conflict with the most rows, the smaller id on a tie."""
     counts = conflicts.groupBy("Conflict_ID").agg(F.count("*").alias("_n"))

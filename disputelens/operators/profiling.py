@@ -228,6 +228,34 @@ def profile_dispersion(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _columns_frame(df, cols).join(stats, "column_name", "left").select("column_name", "variance", "stddev")
 
 
+def profile_skewness_kurtosis(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Sample skewness and excess kurtosis of present values, both without bias for a normal distribution.
+
+    Null for a constant column, and below three (skewness) or four (kurtosis) values.
+    """
+    wide = df.agg(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.count(_num(c)).alias("n"),
+                (F.min(_num(c)) < F.max(_num(c))).alias("varies"),
+                F.skewness(_num(c)).alias("g1"),
+                F.kurtosis(_num(c)).alias("g2"),
+            ).alias(f"s{i}")
+            for i, c in enumerate(cols)
+        ]
+    )
+    stats = wide.select(F.explode(F.array(*wide.columns)).alias("s")).select("s.*")
+    skewness = F.expr("if(varies and n > 2, sqrt(n * (n - 1D)) / (n - 2) * g1, null)")
+    kurtosis = F.expr("if(varies and n > 3, (n - 1D) / (n - 2) / (n - 3) * ((n + 1) * g2 + 6), null)")
+    return stats.select("column_name", "n", skewness.alias("skewness"), kurtosis.alias("kurtosis"))
+
+
+def profile_duplicate_rows(df: DataFrame) -> DataFrame:
+    """Rows that occur more than once, each once, with ``n_copies``; null equals null and NaN equals NaN."""
+    return df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count("*").alias("n_copies")).where("n_copies > 1")
+
+
 # ---------------------------------------------------------------- exact quantiles
 
 
@@ -454,6 +482,54 @@ def profile_pearson(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _mirror(out)
 
 
+def profile_cramers_v(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Cramer's V of every ordered pair of categorical columns, over the rows where both are present.
+
+    Rows are first reduced to counts per combination of all columns, then per
+    pair of values; the totals per value are windows over these counts. Null
+    when no row has both values or one column is constant over them.
+    """
+    text = {c: _txt(df, c) for c in cols}
+    combined = df.groupBy(*[text[c].alias(f"v{i}") for i, c in enumerate(cols)]).agg(F.count("*").alias("rows"))
+    place = {c: F.col(f"v{i}") for i, c in enumerate(cols)}
+    entries = [
+        F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), place[a].alias("xv"), place[b].alias("yv"))
+        for a, b in _pairs(cols)
+    ]
+    cells = (
+        combined.select(F.explode(F.array(*entries)).alias("e"), "rows")
+        .where("e.xv is not null and e.yv is not null")
+        .groupBy("e.x", "e.y", "e.xv", "e.yv")
+        .agg(F.sum("rows").alias("n"))
+    )
+    in_x, in_y = Window.partitionBy("x", "y", "xv"), Window.partitionBy("x", "y", "yv")
+    totals = cells.select(
+        "x",
+        "y",
+        "n",
+        F.sum("n").over(in_x).alias("nx"),
+        F.sum("n").over(in_y).alias("ny"),
+        # one cell stands for each distinct value
+        (F.min("yv").over(in_x) == F.col("yv")).alias("new_x"),
+        (F.min("xv").over(in_y) == F.col("xv")).alias("new_y"),
+    )
+    stats = totals.groupBy("x", "y").agg(
+        F.sum("n").alias("n_pairs"),
+        F.sum(F.col("n") / F.col("nx") * (F.col("n") / F.col("ny"))).alias("phi"),
+        F.least(F.count_if("new_x"), F.count_if("new_y")).alias("k"),
+    )
+    pairs = df.sparkSession.createDataFrame(_pairs(cols), "x string, y string")
+    # rounding may take the ratio a little outside its range
+    ratio = F.greatest(F.lit(0.0), F.least(F.lit(1.0), (F.col("phi") - 1) / F.nullif(F.col("k") - 1, F.lit(0))))
+    out = pairs.join(stats, ["x", "y"], "left").select(
+        "x",
+        "y",
+        F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"),
+        F.when(F.col("k") > 1, F.sqrt(ratio)).alias("cramers_v"),
+    )
+    return _mirror(out)
+
+
 def _average_ranks(cells: DataFrame, side: str) -> DataFrame:
     """Average 1-based rank of every distinct value on one side of each pair."""
     vc = cells.groupBy("x", "y", F.col(side).alias("v")).agg(F.sum("c").alias("count"))

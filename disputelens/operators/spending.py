@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,3 +41,41 @@ def clean_military_spending(spending: DataFrame) -> DataFrame:
 def present_spending(clean: DataFrame) -> DataFrame:
     """Clean spending rows whose spending figure is present."""
     return clean.where(F.col("spending").isNotNull() & ~F.isnan("spending"))
+
+
+def military_buildups(clean: DataFrame) -> DataFrame:
+    """Every country's longest runs of consecutive years with rising spending, ranked by growth.
+
+    A year without a figure ends a run. ``start_year`` is the year before the
+    first rise. The windows hold one row per year of a country.
+    """
+    by_year = Window.partitionBy("iso3").orderBy("year")
+    before = F.lag(F.struct("year", "spending")).over(by_year)
+    rises = (before["year"] == F.col("year") - 1) & (before["spending"] < F.col("spending"))
+    years = present_spending(clean).select(
+        "iso3",
+        "year",
+        "spending",
+        F.coalesce(rises, F.lit(False)).alias("rises"),
+        F.max("year").over(Window.partitionBy("iso3")).alias("latest"),
+    )
+    runs = years.withColumn("run", F.count_if(~F.col("rises")).over(by_year)).groupBy("iso3", "run").agg(
+        F.min("year").alias("start_year"),
+        F.max("year").alias("end_year"),
+        F.min("spending").alias("spending_start"),
+        F.max("spending").alias("spending_end"),
+        F.first("latest").alias("latest"),
+    )
+    growth = F.when(F.col("spending_start") > 0, F.col("spending_end") / F.col("spending_start"))
+    found = runs.where("end_year > start_year").withColumn("growth", growth)
+    best_first = Window.partitionBy("iso3").orderBy(F.desc_nulls_last("growth"), "start_year")
+    return found.select(
+        "iso3",
+        "start_year",
+        "end_year",
+        "spending_start",
+        "spending_end",
+        "growth",
+        F.row_number().over(best_first).alias("growth_rank"),
+        (F.col("end_year") == F.col("latest")).alias("ongoing"),
+    )

@@ -11,6 +11,7 @@ and return what was written.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,6 +69,35 @@ def clean_conflicts(spark: SparkSession, data_dir: str, out: str | None = None)
     return spark.read.schema(CONFLICTS).parquet(out)
 
 
+def refresh_dashboard_data(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store every table the dashboard loads and report rows, columns and years of each as stored.
+
+    Countries go to CSV (``NA`` for a missing code); conflicts, trade and
+    alliances to Parquet. Each table replaces its earlier output, so a run
+    after a stop leaves one complete copy.
+    """
+    from pyspark.sql import functions as F
+
+    out = out or table_path(spark, "dashboard", data_dir)
+    stored = {
+        "countries": (build_countries(spark, data_dir, f"{out}/countries"), None),
+        "conflicts": (clean_conflicts(spark, data_dir, f"{out}/conflicts"), "Year"),
+        "trade": (convert_trade(spark, data_dir, f"{out}/trade"), "year"),
+        "alliances": (convert_alliances(spark, data_dir, f"{out}/alliances"), "year"),
+    }
+    reports = [
+        table.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("n_rows"),
+            F.lit(len(table.columns)).alias("n_columns"),
+            F.min(year or F.lit(None).cast("int")).alias("first_year"),
+            F.max(year or F.lit(None).cast("int")).alias("last_year"),
+        )
+        for name, (table, year) in stored.items()
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
 # ---------------------------------------------------------------- dashboard
 
 
@@ -159,6 +189,11 @@ def dyad_conflict_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.dyad_conflict_counts(load_conflicts(spark, data_dir))
 
 
+def conflict_belligerents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who fought in each conflict, in which role, when and against how many."""
+    return conflicts.conflict_belligerents(load_conflicts(spark, data_dir))
+
+
 # ---------------------------------------------------------------- data quality
 
 
@@ -403,6 +438,38 @@ def conflict_phase_trade(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conflict_party_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conflict party's own trade and spending before, during and after the conflict."""
+    from disputelens.operators import combined
+
+    return combined.conflict_party_phases(
+        load_conflicts(spark, data_dir), state_trade_and_conflicts(spark, data_dir), load_clean_spending(spark, data_dir)
+    )
+
+
+def country_spending_trade_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each country's military spending moved with its trade over the years."""
+    from disputelens.operators import combined
+
+    return combined.country_spending_trade_correlation(
+        state_trade_and_conflicts(spark, data_dir), load_clean_spending(spark, data_dir)
+    )
+
+
+def trade_partner_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trading partner's share in a country's trade per year."""
+    from disputelens.operators import combined
+
+    return combined.trade_partner_shares(load_reconciled_trade(spark, data_dir), load_iso_codes(spark, data_dir))
+
+
+def military_buildups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country's runs of rising military spending, ranked by growth."""
+    from disputelens.operators import spending
+
+    return spending.military_buildups(load_clean_spending(spark, data_dir))
+
+
 def partners_and_enemies_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five largest trading partners and five most frequent opponents per country and decade."""
     from disputelens.operators import combined
@@ -466,6 +533,29 @@ def rivalry_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return comps.select(F.col("id").alias("Statecode"), "component", "component_size")
 
 
+def rivalry_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Networks of states linked by chains of one decade's conflicts."""
+    from pyspark.sql import functions as F
+
+    from disputelens.operators.graph import connected_components
+
+    decade = (F.floor(F.col("Year") / 10) * 10).cast("int")
+    edges = load_conflicts(spark, data_dir).select(
+        decade.alias("decade"), F.col("Statecode_A").alias("src"), F.col("Statecode_B").alias("dst")
+    )
+    comps = connected_components(edges, group=["decade"])
+    return comps.select("decade", F.col("id").alias("Statecode"), "component", "component_size")
+
+
+def ally_support_in_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the defense allies of attacked states defended them, opposed them or stayed out."""
+    from disputelens.operators import alliances
+
+    return alliances.ally_support_in_conflicts(
+        load_conflicts(spark, data_dir), read_table(spark, data_dir, "alliance_years"), load_iso_codes(spark, data_dir)
+    )
+
+
 def alliance_blocs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Defensive blocs per year: states linked by chains of defense pacts."""
     from pyspark.sql import functions as F
@@ -489,7 +579,12 @@ def _disputes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _profile(name: str):
     from disputelens.operators import profiling
-    from disputelens.schemas import DISPUTE_CATEGORICAL_COLUMNS, DISPUTE_CLASS_COLUMNS, DISPUTE_NUMERIC_COLUMNS
+    from disputelens.schemas import (
+        DISPUTE_CATEGORICAL_COLUMNS,
+        DISPUTE_CLASS_COLUMNS,
+        DISPUTE_CODE_COLUMNS,
+        DISPUTE_NUMERIC_COLUMNS,
+    )
 
     num, cat = DISPUTE_NUMERIC_COLUMNS, DISPUTE_CATEGORICAL_COLUMNS
     calls = {
@@ -511,6 +606,9 @@ def _profile(name: str):
         "profile_kendall_binned": lambda df: profiling.profile_kendall_binned(df, num),
         "profile_pair_density": lambda df: profiling.profile_pair_density(df, "severitya", "severityb", 20),
         "profile_grouped_box": lambda df: profiling.profile_grouped_box(df, "outcome", "severity"),
+        "profile_cramers_v": lambda df: profiling.profile_cramers_v(df, DISPUTE_CODE_COLUMNS),
+        "profile_duplicate_rows": lambda df: profiling.profile_duplicate_rows(df),
+        "profile_skewness_kurtosis": lambda df: profiling.profile_skewness_kurtosis(df, num),
         "profile_distinct_approx": lambda df: profiling.profile_distinct_approx(df, num, cat),
         "profile_top_values": lambda df: profiling.profile_top_values(
             df, ["namea", "nameb", "notes", "outcome", "fatlev", "severity"], 10
@@ -619,6 +717,21 @@ def profile_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return _profile("profile_top_values")(_disputes(spark, data_dir))
 
 
+def profile_cramers_v(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Association of the raw disputes' names and codes with each other."""
+    return _profile("profile_cramers_v")(_disputes(spark, data_dir))
+
+
+def profile_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw dispute rows that occur more than once."""
+    return _profile("profile_duplicate_rows")(_disputes(spark, data_dir))
+
+
+def profile_skewness_kurtosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Skewness and excess kurtosis of the raw disputes' numeric columns."""
+    return _profile("profile_skewness_kurtosis")(_disputes(spark, data_dir))
+
+
 def profile_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Profile the raw disputes in one call and store the long report."""
     from disputelens.operators import profiling

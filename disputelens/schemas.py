@@ -169,6 +169,8 @@ DISPUTE_NUMERIC_COLUMNS = ["year", "fatlev", "hihost", "severity", "severitya",
 DISPUTE_CATEGORICAL_COLUMNS = ["namea", "nameb", "outcome"]
 # Columns whose classes are counted: the categorical ones plus the free-text notes.
 DISPUTE_CLASS_COLUMNS = ["namea", "nameb", "notes", "outcome"]
+# Names and codes whose association the profile measures.
+DISPUTE_CODE_COLUMNS = ["namea", "nameb", "outcome", "rolea", "roleb", "war"]
 
 TABLE_SCHEMAS = {
     "state_codes": STATE_CODES,
