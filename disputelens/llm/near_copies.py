@@ -8,7 +8,8 @@ Links are found without comparing all pairs. Three differing bits over the
 two 32-bit halves leave one half with at most one, so the two fingerprints
 agree on that half after deleting one bit. Each distinct fingerprint is
 indexed under both halves, whole and with every single bit deleted; entries
-that meet under a key are verified on all 64 bits.
+that meet under a key are verified on all 64 bits. A crowded key is divided by
+the bytes of the other half, of which three differing bits leave one equal.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from disputelens.llm.text import Words, chunks
 from disputelens.operators.graph import connected_components
-from disputelens.session import Scratch
+from disputelens.session import Scratch, cut_lineage
 
 #: The five primes of XXH64.
 P1, P2, P3, P4, P5 = (
@@ -102,8 +103,11 @@ def simhash(text: str, shingle: int = 3) -> Column:
     return run(F.col(text))
 
 
-def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
-    """Pairs of the distinct fingerprints ``fp`` that differ in at most ``max_bits`` (three at most) bits."""
+def link_fingerprints(prints: DataFrame, max_bits: int = 3, crowd: int = 500) -> DataFrame:
+    """Pairs of the distinct fingerprints ``fp`` that differ in at most ``max_bits`` (three at most) bits.
+
+    Keys with more than ``crowd`` entries are divided; a pair found under several keys is repeated.
+    """
     if not 0 <= max_bits <= 3:
         raise ValueError("two halves with one deleted bit find at most three differing bits")
     # entries 0 to 32 are of the low half, 33 to 65 of the high half; the last of each is the whole half
@@ -116,13 +120,20 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
             "shiftleft(cast(entry as long), 32) | (half & ~mask) as key",
             "half & mask <> 0 as set",
             "mask = 0 as whole",
+            "shiftrightunsigned(fp, 32 - 32 * (entry div 33)) & 4294967295L as other",
         )
     )
-    left = entries.where("not set").select("key", F.col("fp").alias("src"))
-    right = entries.where("set or whole").select("key", F.col("fp").alias("dst"), "whole")
+    crowded = entries.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > crowd)
+    # stored first, so that Spark knows its size when it plans the join
+    crowded = cut_lineage(crowded.select("key", F.lit(True).alias("crowded")), "crowded_keys")
+    # a part is the number of a byte and its value
+    parts = F.expr("if(crowded, transform(sequence(0, 3), i -> 256L * i + (shiftright(other, 8 * i) & 255L)), array(-1L))")
+    entries = entries.join(crowded, "key", "left").withColumn("part", F.explode(parts))
+    left = entries.where("not set").select("key", "part", F.col("fp").alias("src"))
+    right = entries.where("set or whole").select("key", "part", F.col("fp").alias("dst"), "whole")
     close = F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits
     once = ~F.col("whole") | (F.col("src") < F.col("dst"))
-    return left.join(right, (left.key == right.key) & close & once).select("src", "dst")
+    return left.join(right, (left.key == right.key) & (left.part == right.part) & close & once).select("src", "dst")
 
 
 def near_copy_groups(

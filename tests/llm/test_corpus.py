@@ -79,13 +79,15 @@ def test_fingerprints_and_groups(docs, texts):
     assert {5, None} <= {r.doc_id for r in kept} and not {12, 13, 18} & {r.doc_id for r in kept}
 
 
-def test_links_are_all_pairs_within_three_bits(spark):
+@pytest.mark.parametrize("crowd", [1, 500])
+def test_links_are_all_pairs_within_three_bits(spark, crowd):
     pick = random.Random(4)
     prints = {pick.getrandbits(64) for _ in range(60)}
     for base in list(prints):
         prints |= {base ^ sum({1 << pick.randrange(64) for _ in range(n)}) for n in (1, 2, 3, 4)}
     signed = sorted(p - (1 << 64) if p >> 63 else p for p in prints)
-    rows = near_copies.link_fingerprints(spark.createDataFrame([(p,) for p in signed], "fp long")).collect()
+    table = spark.createDataFrame([(p,) for p in signed], "fp long")
+    rows = near_copies.link_fingerprints(table, crowd=crowd).collect()
     want = {(a, b) for a, b in itertools.combinations(signed, 2) if ((a ^ b) % (1 << 64)).bit_count() <= 3}
     assert {tuple(sorted(r)) for r in rows} == want
 
