@@ -16,7 +16,7 @@ count; correlations use the rows where both columns are present.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -259,14 +259,14 @@ def profile_duplicate_rows(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- exact quantiles
 
 
-def _positions(vc: DataFrame, group: Sequence[str]) -> DataFrame:
+def _positions(vc: DataFrame, group: Sequence[str], few_groups: bool) -> DataFrame:
     """Present value counts with ``before``: rows of the group with a smaller value."""
     present = vc.where(F.col("num").isNotNull()).select(*group, "num", "count")
-    return running_total(present, ["num"], "count", group=group, out="before")
+    return running_total(present, ["num"], "count", group=group, out="before", few_groups=few_groups)
 
 
 def exact_quantiles(
-    df_long: DataFrame, group: Sequence[str], probs: dict[str, float] = QUANTILE_PROBS
+    df_long: DataFrame, group: Sequence[str], probs: dict[str, float] = QUANTILE_PROBS, few_groups: bool = True
 ) -> DataFrame:
     """Linearly interpolated quantiles of ``num`` per group, from a long table of values.
 
@@ -274,10 +274,11 @@ def exact_quantiles(
     x(j) + f (x(j+1) - x(j)), h = (n - 1) p + 1, j = floor(h), f = h - j.
     Computed from distinct values with running totals: the values at
     positions j and j + 1 are the ones whose position ranges contain them.
+    Pass ``few_groups=False`` when the groups come from the data.
     """
     group = list(group)
     vc = df_long.groupBy(*group, "num").agg(F.count("*").alias("count"))
-    pos = _positions(vc, group)
+    pos = _positions(vc, group, few_groups)
     n = pos.groupBy(*group).agg(F.sum("count").alias("n"))
     targets = n.select(
         *group,
@@ -295,9 +296,10 @@ def exact_quantiles(
         F.explode(F.array(F.col("j"), F.least(F.col("j") + 1, F.col("n")))).alias("r"),
         F.col("j"),
     )
-    # ranks holds (groups x quantiles x 2) rows; broadcasting it keeps the
-    # value table from being shuffled on its few group keys.
-    ranks = F.broadcast(ranks)
+    if few_groups:
+        # ranks holds (groups x quantiles x 2) rows; broadcasting it keeps the
+        # value table from being shuffled on its few group keys.
+        ranks = F.broadcast(ranks)
     cond = [ranks[g] == pos[g] for g in group] + [
         pos["before"] < ranks["r"],
         ranks["r"] <= pos["before"] + pos["count"],
@@ -345,14 +347,14 @@ def profile_central_tendency(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 # ---------------------------------------------------------------- box plots and histograms
 
 
-def box_stats(df_long: DataFrame, group: Sequence[str]) -> DataFrame:
+def box_stats(df_long: DataFrame, group: Sequence[str], few_groups: bool = True) -> DataFrame:
     """Quartiles, whiskers and outlier count of ``num`` per group (present values only)."""
     group = list(group)
     present = df_long.where(F.col("num").isNotNull())
-    qs = exact_quantiles(present, group, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    qs = exact_quantiles(present, group, {"q1": 0.25, "median": 0.5, "q3": 0.75}, few_groups)
     iqr = F.col("q3") - F.col("q1")
     fences = qs.select(*group, "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("_lo"), (F.col("q3") + 1.5 * iqr).alias("_hi"))
-    joined = present.join(F.broadcast(fences), group)
+    joined = present.join(F.broadcast(fences) if few_groups else fences, group)
     stats = joined.groupBy(*group).agg(
         F.count("*").alias("n"),
         F.first("q1").alias("q1"),
@@ -375,7 +377,7 @@ def profile_grouped_box(df: DataFrame, by: str, col: str) -> DataFrame:
     """Box-plot figures of ``col`` within each present value of ``by``."""
     key = F.col(f"`{by}`")
     lv = df.where(key.isNotNull()).select(key.alias("_by"), _num(col).alias("num"))
-    stats = box_stats(lv, ["_by"])
+    stats = box_stats(lv, ["_by"], few_groups=False)
     out = stats.select("_by", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers")
     return out.withColumnRenamed("_by", by)
 
@@ -435,12 +437,13 @@ def _mirror(df: DataFrame) -> DataFrame:
 
 
 def pair_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row per (input row, unordered column pair) where both values are present."""
+    """One row per (input row, unordered pair of different columns) where both values are present."""
     entries = [
         F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), _num(a).alias("xv"), _num(b).alias("yv"))
-        for a, b in _pairs(cols)
+        for a, b in combinations(cols, 2)
     ]
-    out = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
+    table = F.array(*entries) if entries else F.expr("cast(array() as array<struct<x:string,y:string,xv:double,yv:double>>)")
+    out = df.select(F.explode(table).alias("e")).select("e.*")
     return out.where(F.col("xv").isNotNull() & F.col("yv").isNotNull())
 
 
@@ -537,6 +540,14 @@ def _average_ranks(cells: DataFrame, side: str) -> DataFrame:
     return pos.select("x", "y", "v", (F.col("before") + (F.col("count") + 1) / 2.0).alias("rank"))
 
 
+def _with_ranks(cells: DataFrame, ranks: DataFrame, side: str, spread: int = 8) -> DataFrame:
+    """Cells with the rank of their value on one side; the cells of a frequent value are spread over several tasks."""
+    other = "yv" if side == "xv" else "xv"
+    copies = ranks.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    salted = cells.withColumn("_salt", F.pmod(F.hash(other), F.lit(spread)))
+    return salted.join(copies, ["x", "y", side, "_salt"]).drop("_salt")
+
+
 def profile_spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Spearman correlation (Pearson of average ranks) of every ordered pair of columns.
 
@@ -548,7 +559,7 @@ def profile_spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     cells = pair_cells(df, cols)
     rx = _average_ranks(cells, "xv").select("x", "y", F.col("v").alias("xv"), F.col("rank").alias("rx"))
     ry = _average_ranks(cells, "yv").select("x", "y", F.col("v").alias("yv"), F.col("rank").alias("ry"))
-    ranked = cells.join(rx, ["x", "y", "xv"]).join(ry, ["x", "y", "yv"])
+    ranked = _with_ranks(_with_ranks(cells, rx, "xv"), ry, "yv")
     n = ranked.groupBy("x", "y").agg(F.sum("c").alias("n"))
     centred = ranked.join(F.broadcast(n), ["x", "y"]).select(
         "x", "y", "n", "c",
@@ -570,8 +581,24 @@ def profile_spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def _complete_pairs(df: DataFrame, cols: Sequence[str], result: DataFrame) -> DataFrame:
-    """Every ordered pair, with n_pairs 0 and a null correlation where no row has both values."""
+    """Every ordered pair, with n_pairs 0 and a null correlation where no row has both values.
+
+    ``result`` has the pairs of different columns. A column correlates fully
+    with itself, unless it is constant.
+    """
     spark = df.sparkSession
+    itself = df.agg(
+        *[
+            F.struct(
+                F.lit(c).alias("x"),
+                F.lit(c).alias("y"),
+                F.count(_num(c)).alias("n_pairs"),
+                F.when(F.min(_num(c)) < F.max(_num(c)), 1.0).alias("correlation"),
+            ).alias(f"s{i}")
+            for i, c in enumerate(cols)
+        ]
+    )
+    result = result.unionByName(itself.select(F.explode(F.array(*itself.columns)).alias("s")).select("s.*"))
     grid = spark.createDataFrame([(a, b) for a in cols for b in cols], "x string, y string")
     out = grid.join(result, ["x", "y"], "left")
     return out.select("x", "y", F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"), "correlation")
@@ -595,24 +622,21 @@ def kendall_from_cells(cells: DataFrame) -> DataFrame:
     (concordant) and larger y (discordant). Every level is one aggregate and
     one distributed running total; rows expand only by the tree depth.
     """
-    # A column against itself needs no counting: every pair not tied is
-    # concordant. Only the other pairs go through the tree, each oriented so
-    # the side with fewer distinct values (a shallower tree) is the tree side;
-    # tau-b is symmetric, so the orientation does not change it.
-    off_diagonal = cells.where(F.col("x") != F.col("y"))
-    widths = off_diagonal.groupBy("x", "y").agg(
+    # The side with fewer distinct values becomes the tree side (a shallower
+    # tree); tau-b is symmetric, so the orientation does not change it.
+    widths = cells.groupBy("x", "y").agg(
         F.count_distinct("xv").alias("_dx"), F.count_distinct("yv").alias("_dy")
     )
     flip = F.col("_dx") > F.col("_dy")
-    off_diagonal = off_diagonal.join(F.broadcast(widths), ["x", "y"]).select(
+    oriented = cells.join(F.broadcast(widths), ["x", "y"]).select(
         "x",
         "y",
         F.when(flip, F.col("yv")).otherwise(F.col("xv")).alias("xv"),
         F.when(flip, F.col("xv")).otherwise(F.col("yv")).alias("yv"),
         "c",
     )
-    rx = _dense_ranks(off_diagonal, "xv").select("x", "y", F.col("v").alias("xv"), F.col("r").alias("rx"))
-    ranked = off_diagonal.join(rx, ["x", "y", "xv"])
+    rx = _dense_ranks(oriented, "xv").select("x", "y", F.col("v").alias("xv"), F.col("r").alias("rx"))
+    ranked = _with_ranks(oriented, rx, "xv")
     depth = ranked.groupBy("x", "y").agg(F.max("rx").alias("_maxr")).select(
         "x", "y", F.greatest(F.lit(1), F.ceil(F.log2(F.col("_maxr") + 1))).cast("int").alias("depth")
     )
@@ -660,10 +684,9 @@ def kendall_from_cells(cells: DataFrame) -> DataFrame:
     out = n.join(tx, ["x", "y"]).join(ty, ["x", "y"]).join(pairs, ["x", "y"], "left")
     n0 = F.col("n").cast("double") * (F.col("n") - 1) / 2
     denom = (n0 - F.col("tx")) * (n0 - F.col("ty"))
-    same = F.col("x") == F.col("y")
-    c = F.when(same, n0 - F.col("tx")).otherwise(F.coalesce("C", F.lit(0.0)))
-    d = F.when(same, F.lit(0.0)).otherwise(F.coalesce("D", F.lit(0.0)))
-    tau = F.when((F.col("n") >= 2) & (n0 - F.col("tx") > 0) & (n0 - F.col("ty") > 0), (c - d) / F.sqrt(denom))
+    tau = F.when(
+        (F.col("n") >= 2) & (n0 - F.col("tx") > 0) & (n0 - F.col("ty") > 0), (F.col("C") - F.col("D")) / F.sqrt(denom)
+    )
     return out.select("x", "y", F.col("n").cast("bigint").alias("n_pairs"), tau.alias("correlation"))
 
 
@@ -728,11 +751,13 @@ def profile_report(
     Unions the counts, extremes, central tendency, quantiles, dispersion and
     categorical profiles; a statistic reported by two of them (median,
     p_missing) appears once. ``classes`` are the columns whose classes are
-    counted (the categorical columns by default).
+    counted (the categorical columns by default). The columns are stored once,
+    so the source, which may be text, is parsed once for all statistics.
     """
     numeric = list(numeric) if numeric is not None else numeric_columns(df)
     categorical = list(categorical) if categorical is not None else categorical_columns(df)
     classes = list(classes) if classes is not None else categorical
+    df = cut_lineage(df.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*numeric, *categorical, *classes])]), "profiled")
     parts = [
         profile_counts(df, numeric, categorical),
         profile_extremes(df, numeric),

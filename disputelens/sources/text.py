@@ -56,11 +56,15 @@ def csv_scan_delimited(spark: SparkSession, uri: str, sep: str = ",", multiline:
     return df
 
 
-def csv_sink(df: DataFrame, path: str) -> None:
-    """Write ``df`` as delimited text with a header and ``NA`` for missing, replacing earlier output."""
+def csv_sink(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write ``df`` as delimited text with a header and ``NA`` for missing, replacing earlier output.
+
+    ``rows_per_file`` bounds the files, since a multi-line reader gives each file to one task.
+    """
     (
         df.write.mode("overwrite")
         .option("header", True)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("nullValue", "NA")
         .option("emptyValue", '""')
         .option("escape", '"')
