@@ -540,14 +540,6 @@ def _average_ranks(cells: DataFrame, side: str) -> DataFrame:
     return pos.select("x", "y", "v", (F.col("before") + (F.col("count") + 1) / 2.0).alias("rank"))
 
 
-def _with_ranks(cells: DataFrame, ranks: DataFrame, side: str, spread: int = 8) -> DataFrame:
-    """Cells with the rank of their value on one side; the cells of a frequent value are spread over several tasks."""
-    other = "yv" if side == "xv" else "xv"
-    copies = ranks.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    salted = cells.withColumn("_salt", F.pmod(F.hash(other), F.lit(spread)))
-    return salted.join(copies, ["x", "y", side, "_salt"]).drop("_salt")
-
-
 def profile_spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Spearman correlation (Pearson of average ranks) of every ordered pair of columns.
 
@@ -559,7 +551,8 @@ def profile_spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     cells = pair_cells(df, cols)
     rx = _average_ranks(cells, "xv").select("x", "y", F.col("v").alias("xv"), F.col("rank").alias("rx"))
     ry = _average_ranks(cells, "yv").select("x", "y", F.col("v").alias("yv"), F.col("rank").alias("ry"))
-    ranked = _with_ranks(_with_ranks(cells, rx, "xv"), ry, "yv")
+    # a value on many cells makes a skewed partition, which adaptive execution splits
+    ranked = cells.join(rx, ["x", "y", "xv"]).join(ry, ["x", "y", "yv"])
     n = ranked.groupBy("x", "y").agg(F.sum("c").alias("n"))
     centred = ranked.join(F.broadcast(n), ["x", "y"]).select(
         "x", "y", "n", "c",
@@ -636,7 +629,7 @@ def kendall_from_cells(cells: DataFrame) -> DataFrame:
         "c",
     )
     rx = _dense_ranks(oriented, "xv").select("x", "y", F.col("v").alias("xv"), F.col("r").alias("rx"))
-    ranked = _with_ranks(oriented, rx, "xv")
+    ranked = oriented.join(rx, ["x", "y", "xv"])
     depth = ranked.groupBy("x", "y").agg(F.max("rx").alias("_maxr")).select(
         "x", "y", F.greatest(F.lit(1), F.ceil(F.log2(F.col("_maxr") + 1))).cast("int").alias("depth")
     )
