@@ -7,6 +7,7 @@ import math
 import pytest
 
 from disputelens.operators import alliances, combined, conflicts, profiling, spending
+from disputelens.plans import jobs
 
 CONFLICT_ROW = (
     "Conflict_ID long, Statecode_A string, Statecode_B string, Year int, Start_Year int, End_Year int, "
@@ -150,3 +151,15 @@ def test_skewness_and_kurtosis(spark):
     z = [(v - 4) / math.sqrt(50 / 3) for v in (1, 2, 3, 10)]
     assert got["v"] == (4, pytest.approx(4 / 6 * sum(x**3 for x in z)), pytest.approx(20 / 6 * sum(x**4 for x in z) - 13.5))
     assert got["same"] == (5, None, None) and got["three"][0] == 3 and got["three"][1] > 0 and got["three"][2] is None
+
+
+def test_rival_networks_are_separate_in_each_decade(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    linked: dict[int, dict[str, set[str]]] = {}
+    for row in jobs.load_conflicts(spark, folder).select("Year", "Statecode_A", "Statecode_B").collect():
+        groups = linked.setdefault(row.Year // 10 * 10, {})
+        merged = groups.get(row.Statecode_A, {row.Statecode_A}) | groups.get(row.Statecode_B, {row.Statecode_B})
+        groups.update(dict.fromkeys(merged, merged))
+    want = {(d, s, min(g), len(g)) for d, groups in linked.items() for s, g in groups.items()}
+    got = [tuple(r) for r in jobs.rivalry_by_decade(spark, folder).collect()]
+    assert len(got) == len(want) and set(got) == want
