@@ -67,7 +67,7 @@ def benchmark_windows(benchmark: DataFrame, key: str = "item_id", text: str = "t
                         of = pa.array(words.text[starts])
                         yield pa.record_batch({"item": items.take(of), **_record(hashes, starts, fps, size)})
 
-    items = benchmark.where(F.col(key).isNotNull()).select(F.col(key).cast("string"), text)
+    items = benchmark.select(F.col(key).cast("string"), text)
     return items.mapInArrow(run, f"item string, {WINDOW_SCHEMA}").distinct()
 
 
@@ -95,8 +95,9 @@ def find_contamination(
     ids of the items with such windows as sorted strings; ``contaminated``, if
     hit words are at least ``min_share`` of all. Case of A-Z is ignored and
     words are runs of letters and digits. Null and empty texts have no words
-    and no hits; items with a null id or without words match nothing; items
-    that occur twice count once. Input columns of these names are replaced.
+    and no hits; items without words match nothing; passages of an item with a
+    null id count as hits, though ``items`` can't name it; items that occur
+    twice count once. Input columns of these names are replaced.
     """
     spark = docs.sparkSession
     added = ("n_words", "n_hit", "items", "contaminated")

@@ -90,7 +90,8 @@ class LanguageModel:
 
         Document frequencies count all of them. Centroids come from about
         ``per_language`` random texts of each language, clustered in one task
-        per language. ``bins`` is a power of two.
+        per language. ``bins`` is a power of two. Without any such row nothing
+        is learned, and every text is ``und``.
         """
         train = train.where(F.col(text).isNotNull() & F.col(language).isNotNull()).select(
             F.col(text).alias("text"), F.col(language).cast("string").alias("language")
@@ -114,12 +115,10 @@ class LanguageModel:
         learned = sample_rows(train, per_language, "language").groupBy("language")
         rows = learned.applyInArrow(centroids, "language string, centroid binary, least double").collect()
         rows = sorted(rows)
-        if not rows:
-            raise ValueError("no row has both text and language")
         return cls(
             [r.language for r in rows],
             weights,
-            np.stack([np.frombuffer(r.centroid, "<f4") for r in rows]),
+            np.array([np.frombuffer(r.centroid, "<f4") for r in rows]).reshape(-1, bins),
             np.array([r.least for r in rows]),
         )
 
@@ -128,6 +127,11 @@ class LanguageModel:
 
         Null texts and texts without a letter are ``und``, with score 0, and rejected.
         """
+        nothing = F.struct(
+            F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected")
+        )
+        if not self.languages:
+            return nothing
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("language string, score double, rejected boolean")
@@ -145,7 +149,4 @@ class LanguageModel:
                 names=["language", "score", "rejected"],
             )
 
-        nothing = F.struct(
-            F.lit(UNDETERMINED).alias("language"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected")
-        )
         return F.when(F.col(text).rlike(r"\p{L}"), run(F.col(text))).otherwise(nothing)

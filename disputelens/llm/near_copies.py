@@ -139,9 +139,11 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3, crowd: int = 500) ->
 def near_copy_groups(
     docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 3
 ) -> DataFrame:
-    """The group of every document: ``key``, ``fingerprint`` (long) and ``component_id``.
+    """The group of every document: ``key``, ``fingerprint`` (long), ``component_id`` and ``group``.
 
-    ``component_id`` is the smallest key in the group. One row per input row.
+    ``component_id`` is the smallest key in the group. ``group`` is one of the
+    group's fingerprints and tells groups apart even where keys repeat. One
+    row per input row.
     Null texts and texts without words share fingerprint zero, which links
     like any other; a shorter text than a shingle is one shingle; null keys
     never name a group unless all its keys are null.
@@ -155,18 +157,25 @@ def near_copy_groups(
             "component", F.coalesce("component", "fp")
         )
         smallest = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
-        names = labelled.join(smallest, "component").select("fp", "component_id")
+        names = labelled.join(smallest, "component").select("fp", "component_id", F.col("component").alias("group"))
         return scratch.result(
-            prints.join(names, "fp").select(F.col("id").alias(key), F.col("fp").alias("fingerprint"), "component_id")
+            prints.join(names, "fp").select(
+                F.col("id").alias(key), F.col("fp").alias("fingerprint"), "component_id", "group"
+            )
         )
 
 
-def keep_one_per_group(docs: DataFrame, key: str = "doc_id", **options: object) -> DataFrame:
-    """Keep the document with the smallest key of each group of near copies, and documents without a key.
+def keep_one_per_group(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """Keep one row of each group of near copies: that with the smallest key, or one without a key if all lack it.
 
-    Rows that repeat a kept key are one document, of which one row stays.
+    Different texts under one key are judged apart. Rows that repeat both key
+    and fingerprint are one document, of which one row stays.
     """
-    groups = near_copy_groups(docs, key, **options)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(key).distinct()
-    named = docs.join(kept, key, "left_semi").dropDuplicates([key])
-    return named.unionByName(docs.where(F.col(key).isNull()))
+    groups = near_copy_groups(docs, key, text, shingle, max_bits)
+    first = F.min(F.struct(F.col(key).isNull(), F.col(key).alias("key"), F.col("fingerprint").alias("fp")))
+    kept = groups.groupBy("group").agg(first.alias("first")).select("first.key", "first.fp")
+    marked = docs.withColumn("_fingerprint", simhash(text, shingle))
+    same = marked[key].eqNullSafe(kept["key"]) & marked["_fingerprint"].eqNullSafe(kept["fp"])
+    return marked.join(kept, same, "left_semi").dropDuplicates([key, "_fingerprint"]).drop("_fingerprint")

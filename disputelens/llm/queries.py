@@ -35,7 +35,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-copy group of every document."""
     groups = near_copies.near_copy_groups(read(spark, data_dir))
-    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+    return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

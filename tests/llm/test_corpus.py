@@ -203,8 +203,23 @@ def test_language_model_counts_and_beats_word_frequency(spark, docs, texts):
     assert got[0].base_score == pytest.approx(want) and got[0].train_tokens == total
 
 
+def test_one_row_of_each_group_stays_where_keys_repeat(spark):
+    a, b, c = prose(1, 200), prose(2, 200), prose(3, 200)
+    rows = [(5, a), (5, a), (5, b), (3, b), (None, c), (None, c), (None, b), (8, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_copies.keep_one_per_group(docs).collect()
+    assert sorted(kept, key=str) == sorted([(5, a), (3, b), (None, c), (8, None)], key=str)
+
+
+def test_items_without_id_still_count_as_hits(spark):
+    docs = spark.createDataFrame([(1, prose(5, 20))], "doc_id int, text string")
+    items = spark.createDataFrame([(None, prose(5, 20))], "item_id string, text string")
+    found = decontaminate.find_contamination(docs, items).first()
+    assert found.contaminated and found.n_hit == found.n_words and found["items"] == []
+
+
 def test_empty_tables(spark):
-    docs = spark.createDataFrame([], "doc_id long, text string, source string")
+    docs = spark.createDataFrame([], "doc_id long, text string, source string, lang string, toxic int, quality int")
     items = spark.createDataFrame([], "item_id string, text string")
     assert passages.remove_repeated_passages(docs).count() == 0
     assert near_copies.keep_one_per_group(docs).count() == 0
@@ -212,3 +227,15 @@ def test_empty_tables(spark):
     assert decontaminate.find_contamination(docs, items).count() == 0
     model, counts = language_model.fit(docs)
     assert language_model.score_texts(docs, model, counts).count() == 0
+    assert packing.pack_tokens(docs, tokenizer("byte_bpe_50k.tiktoken")).count() == 0
+    assert docs.select(pieces.encode(spark, tokenizer("piece_bpe_32k.model"))).collect() == []
+
+
+def test_models_without_training_rows_still_score(spark):
+    train = spark.createDataFrame([], "text string, lang string, toxic int, quality int")
+    docs = spark.createDataFrame([("some words",), (None,)], "text string")
+    tongue = LanguageModel.fit(train).predict(docs).alias("tongue")
+    toxic = ToxicityModel.fit(train).score(docs).alias("toxic")
+    quality = QualityModel.fit(train).score(docs).alias("quality")
+    for row in docs.select(tongue, toxic, quality).collect():
+        assert row.tongue.language == "und" and 0 <= row.toxic.score <= 1 and 0 <= row.quality <= 1
