@@ -150,8 +150,7 @@ def conflict_options(conflicts: DataFrame) -> DataFrame:
 def busiest_state_a(conflicts: DataFrame) -> DataFrame:
     """One row: the side-A state with the most rows, the smaller code on a tie."""
     counts = value_counts(conflicts, "Statecode_A")
-    top = counts.agg(F.max("count").alias("_top"))
-    return counts.join(top, counts["count"] == top["_top"]).agg(F.min("Statecode_A").alias("Statecode_A"))
+    return counts.agg(F.min(F.struct(-F.col("count"), "Statecode_A")).alias("first")).select("first.Statecode_A")
 
 
 def filter_states(df: DataFrame, states: Sequence[str], sides: Sequence[str] = ("Statecode_A",)) -> DataFrame:
@@ -216,18 +215,6 @@ def label_conflicts(conflicts: DataFrame) -> DataFrame:
     )
 
 
-def max_fatality(conflicts: DataFrame) -> DataFrame:
-    """Highest fatality level over all rows of each conflict."""
-    return conflicts.groupBy("Conflict_ID").agg(F.max("Fatality_Level").alias("Max_Fatality"))
-
-
-def latest_row(conflicts: DataFrame, order: Sequence[str] = LATEST_ROW_ORDER) -> DataFrame:
-    """The last row of each conflict in ``order``, found by a max over a struct (partial-aggregated)."""
-    packed = F.max(F.struct(*[F.col(c) for c in order])).alias("_last")
-    best = conflicts.groupBy("Conflict_ID").agg(packed)
-    return best.select("Conflict_ID", *[F.col(f"_last.{c}").alias(c) for c in order])
-
-
 def conflict_detail(conflicts: DataFrame, conflict_id: int | None = None) -> DataFrame:
     """One summary row per conflict: peak fatality over all rows, the rest from its latest row.
 
@@ -297,15 +284,8 @@ def conflict_belligerents(conflicts: DataFrame) -> DataFrame:
 
 def busiest_conflict(conflicts: DataFrame) -> DataFrame:
     """One row: the conflict with the most rows, the smaller id on a tie."""
-    counts = conflicts.groupBy("Conflict_ID").agg(F.count("*").alias("_n"))
-    top = counts.agg(F.max("_n").alias("_top"))
-    return counts.join(top, counts["_n"] == top["_top"]).agg(F.min("Conflict_ID").alias("Conflict_ID"))
-
-
-def sort_by_year(df: DataFrame, tie_break: Sequence[str] | None = None) -> DataFrame:
-    """Rows in ascending ``Year``, then ``tie_break`` (all other columns by default)."""
-    tie_break = list(tie_break) if tie_break is not None else [c for c in CONFLICT_COLUMNS if c not in ("Conflict_ID", "Year")]
-    return df.orderBy("Year", *tie_break)
+    counts = conflicts.groupBy("Conflict_ID").agg(F.count("*").alias("n"))
+    return counts.agg(F.min(F.struct(-F.col("n"), "Conflict_ID")).alias("first")).select("first.Conflict_ID")
 
 
 def conflict_timeline(conflicts: DataFrame, conflict_id: int | None = None) -> DataFrame:

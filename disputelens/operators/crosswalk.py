@@ -122,11 +122,6 @@ def recode_states(
     return out.select(*df.columns)
 
 
-def iso3_codes(countries: DataFrame) -> DataFrame:
-    """State code to ``iso3`` pairs with a country code, for joining facts by country."""
-    return country_lookup(countries).where(F.col("iso3").isNotNull())
-
-
 def merged_codes_report(countries: DataFrame) -> DataFrame:
     """Country codes that several state codes map to: the merges that make counts combine."""
     pairs = countries.where(F.col("iso3").isNotNull()).select("iso3", "CCode").distinct()

@@ -44,6 +44,14 @@ def test_cleaning_keeps_complete_mapped_rows(clean):
     assert (self_pair.Statecode_A, self_pair.Statecode_B) == ("CCC", "CCC")
 
 
+def test_every_dropped_row_has_one_reason(spark):
+    countries = spark.createDataFrame(LOOKUP, "StateAbb string, CCode int, StateNme string, iso3 string")
+    report = cleaning.dropped_rows_report(spark.createDataFrame(RAW, RAW_COLUMNS), countries)
+    assert {r.reason: r.n_rows for r in report.collect()} == {
+        "statea_unmapped": 1, "stateb_unmapped": 1, "missing_value": 1, "kept": 6
+    }
+
+
 def test_involvement(clean):
     got = {r.Statecode: (r.Total_Conflicts, r.Log_Conflicts) for r in conflicts.conflict_involvement(clean).collect()}
     assert {k: v[0] for k, v in got.items()} == {"AAA": 2, "BBB": 1, "CCC": 2, "DDD": 1}
