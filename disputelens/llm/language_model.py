@@ -7,22 +7,25 @@ in these lists; all others are one entry, "rare", which is spelled out by the
 smoothed frequency of the word among the rare ones. Probabilities of all
 possible next words therefore add up to one.
 
-Word counts cover the whole training corpus and are made by Spark. The network
-is trained with truncated backpropagation on a bounded sample of it. Scoring
+Word counts and the network cover the whole training corpus. Spark tasks train
+copies of the network on their texts with truncated backpropagation; after each
+of a few rounds, which share out the texts, the copies are averaged. Scoring
 reads whole texts in windows and carries the state from one to the next.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from disputelens.llm.samples import sample_rows
 from disputelens.llm.text import Chunk, chunks
 from disputelens.session import Scratch, cut_lineage
 
@@ -31,6 +34,10 @@ END, RARE = 0, 1
 #: Rare words are read by their first letters, in so many groups.
 GROUP_BITS = 8
 HIDDEN = 24
+#: Every text is in one round; the network's copies are averaged after each.
+ROUNDS = 4
+#: A copy learns from about so many tokens in a round, or from all there are.
+COPY_TOKENS = 2_000_000
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -68,6 +75,15 @@ class Network:
         }
         self.p = {k: v.astype(np.float32) for k, v in self.p.items()}
 
+    def parts(self) -> list[np.ndarray]:
+        """All parameters in a row, cut into parts that tasks can average one by one."""
+        numbers = np.concatenate([x.ravel() for x in self.p.values()])
+        return np.split(numbers, range(1 << 15, len(numbers), 1 << 15))
+
+    def load(self, numbers: np.ndarray) -> None:
+        ends = np.cumsum([x.size for x in self.p.values()])
+        self.p = {k: x.reshape(v.shape).copy() for (k, v), x in zip(self.p.items(), np.split(numbers, ends[:-1]), strict=True)}
+
     def step(self, h: np.ndarray, read: np.ndarray) -> tuple[np.ndarray, ...]:
         a, b = self.p["inputs"][read], h @ self.p["state"]
         gates = _sigmoid(a[:, : 2 * HIDDEN] + b[:, : 2 * HIDDEN])
@@ -97,10 +113,15 @@ class Network:
                 slope[some] += d @ p["members"][c].T
         return score, slope
 
-    def train(self, read: np.ndarray, write: np.ndarray, window: int = 24, streams: int = 64, rate: float = 0.01) -> None:
-        """One pass over a token sequence, cut into parallel streams, with backpropagation within windows."""
-        steps = len(read) // streams
-        read, write = (x[: steps * streams].reshape(streams, steps).T for x in (read, write))
+    def train(self, read: np.ndarray, write: np.ndarray, window: int = 24, rate: float = 0.01, last: float = 0.001) -> None:
+        """One pass over a token sequence, cut into parallel streams, with backpropagation within windows.
+
+        The step size falls from ``rate`` to ``last``.
+        """
+        streams = int(np.clip(np.sqrt(len(read)) / 3, 1, 512))
+        steps = -(-len(read) // streams)
+        # the last stream is filled up from the beginning
+        read, write = (np.resize(x, steps * streams).reshape(streams, steps).T for x in (read, write))
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         h = np.zeros((streams, HIDDEN), np.float32)
         for n, first in enumerate(range(0, steps, window), 1):
@@ -110,26 +131,36 @@ class Network:
                 h, *gates = self.step(before, x)
                 saved.append((before, *gates))
                 states.append(h)
-            _, slopes = self.output(np.concatenate(states), write[first : first + window].ravel(), grads)
-            slopes, back = slopes.reshape(len(states), streams, HIDDEN), np.zeros_like(h)
-            inputs = []
+            _, slopes = self.output(np.concatenate(states), write[first : first + window].ravel().astype(int), grads)
+            before, reset, keep, new, inner = map(np.stack, zip(*saved, strict=True))
+            of_new, of_keep = (1 - keep) * (1 - new * new), (before - new) * keep * (1 - keep)
+            of_reset = inner * reset * (1 - reset)
+            slopes, back = slopes.reshape(new.shape), np.zeros_like(h)
+            d_inputs = np.empty((*new.shape[:2], 3 * HIDDEN), np.float32)
+            d_states = np.empty_like(d_inputs)
             for t in range(len(states) - 1, -1, -1):
-                before, reset, keep, new, inner = saved[t]
                 d = slopes[t] + back
-                d_new = d * (1 - keep) * (1 - new * new)
-                d_keep = d * (before - new) * keep * (1 - keep)
-                d_reset = d_new * inner * reset * (1 - reset)
-                d_state = np.concatenate([d_reset, d_keep, d_new * reset], axis=1)
-                inputs.append(np.concatenate([d_reset, d_keep, d_new], axis=1))
-                grads["state"] += before.T @ d_state
-                back = (d * keep + d_state @ self.p["state"].T) * (read[first + t] != END)[:, None]
-            np.add.at(grads["inputs"], read[first : first + window][::-1].ravel(), np.concatenate(inputs))
+                d_new = d * of_new[t]
+                d_inputs[t] = np.concatenate([d_new * of_reset[t], d * of_keep[t], d_new], axis=1)
+                d_states[t] = d_inputs[t]
+                d_states[t, :, 2 * HIDDEN :] *= reset[t]
+                back = (d * keep[t] + d_states[t] @ self.p["state"].T) * (read[first + t] != END)[:, None]
+            grads["state"] += before.reshape(-1, HIDDEN).T @ d_states.reshape(-1, 3 * HIDDEN)
+            tokens = read[first : first + window].ravel()
+            order = np.argsort(tokens, kind="stable")
+            found, begins = np.unique(tokens[order], return_index=True)
+            grads["inputs"][found] = np.add.reduceat(d_inputs.reshape(-1, 3 * HIDDEN)[order], begins)
             for k, g in grads.items():
                 g /= streams
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                size = np.sqrt(square[k] / (1 - 0.99**n)) + 1e-6
-                self.p[k] -= rate * (1 - 0.9 * first / steps) * mean[k] / (1 - 0.9**n) / size
+                mean[k] *= 0.9
+                mean[k] += 0.1 * g
+                square[k] *= 0.99
+                square[k] += 0.01 * np.square(g, out=g)
+                size = np.sqrt(square[k] / (1 - 0.99**n), out=g)
+                size += 1e-6
+                change = np.divide(mean[k], size, out=size)
+                change *= (rate + (last - rate) * first / steps) / (1 - 0.9**n)
+                self.p[k] -= change
 
     def score(self, read: np.ndarray, write: np.ndarray, first: np.ndarray, window: int = 64) -> np.ndarray:
         """Natural log-probability of every text; text i is tokens first[i] to first[i + 1]."""
@@ -187,7 +218,7 @@ class WordModel:
 
 def _shifted(read: np.ndarray) -> np.ndarray:
     """What the network reads before each token; every text begins after an end."""
-    return np.append(END, read[:-1]) if len(read) else read
+    return np.append(np.array(END, read.dtype), read[:-1]) if len(read) else read
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,14 +229,70 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words.view(np.int64), "n": n})
 
 
-def fit(
-    train: DataFrame, text: str = "text", most_frequent: int = 1 << 19, sample: int = 1500, sample_tokens: int = 600_000
-) -> tuple[WordModel, DataFrame]:
-    """Count all words of ``train`` and train the network on about ``sample`` random texts.
+def _train_network(model: WordModel, train: DataFrame, text: str) -> None:
+    """Train the network of ``model`` on every text of ``train``, in Spark tasks."""
+    context = train.sparkSession.sparkContext
+    words = context.broadcast(model)
+
+    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = TaskContext.get().partitionId()
+        for batch in batches:
+            for chunk in chunks(batch.column(0)):
+                read = words.value.look_up(chunk)[2]
+                yield pa.record_batch({"round": pa.array([turn % ROUNDS]), "read": pa.array([read.astype("<u2").tobytes()])})
+                turn += 1
+
+    def learn(batches: Iterator[pa.RecordBatch], network: Broadcast) -> Iterator[pa.RecordBatch]:
+        copy, rates = deepcopy(network.value)
+        total, held = 0, []
+
+        def train_held() -> int:
+            read = np.concatenate(held)
+            copy.train(_shifted(read), np.where(read < CLASSES * MEMBERS, read, RARE), rate=rates[0], last=rates[1])
+            held.clear()
+            return len(read)
+
+        for batch in batches:
+            for row in batch.column(0):
+                held.append(np.frombuffer(row.as_py(), "<u2"))
+                # what is held stays small however much the task has to read
+                if sum(map(len, held)) > COPY_TOKENS:
+                    total += train_held()
+        total += train_held() if held else 0
+        if total:
+            parts = [x.astype("<f4").tobytes() for x in copy.parts()]
+            yield pa.record_batch({"part": np.arange(len(parts)), "tokens": np.full(len(parts), total), "numbers": parts})
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, tokens = {}, {}
+        for batch in batches:
+            for part, n, numbers in zip(*batch.columns, strict=True):
+                part, n = part.as_py(), n.as_py()
+                sums[part] = sums.get(part, 0) + n * np.frombuffer(numbers.as_py(), "<f4").astype(float)
+                tokens[part] = tokens.get(part, 0) + n
+        if sums:
+            means = [(x / tokens[part]).astype("<f4").tobytes() for part, x in sums.items()]
+            yield pa.record_batch({"part": np.array(list(sums)), "numbers": means})
+
+    with Scratch("network") as scratch:
+        texts = scratch.table(train.select(text).mapInArrow(tokenise, "round long, read binary"))
+        copies = max(1, round(model.tokens / ROUNDS / COPY_TOKENS))
+        for n in range(ROUNDS):
+            shared = context.broadcast((model.network, [0.01 * (1 - 0.9 * x / ROUNDS) for x in (n, n + 1)]))
+            some = texts.where(F.col("round") == n).select("read").coalesce(copies)
+            learned = some.mapInArrow(partial(learn, network=shared), "part long, tokens long, numbers binary")
+            parts = learned.repartition(len(model.network.parts()), "part").mapInArrow(average, "part long, numbers binary")
+            found = sorted(parts.collect())
+            if found:
+                model.network.load(np.concatenate([np.frombuffer(x.numbers, "<f4") for x in found]))
+            shared.destroy()
+
+
+def fit(train: DataFrame, text: str = "text", most_frequent: int = 1 << 19) -> tuple[WordModel, DataFrame]:
+    """Count all words of ``train`` and train the network on all its texts.
 
     Returns the model, with the counts of at most ``most_frequent`` words, and
-    the table of all counts (``word`` as hash, ``n``). The sample is cut off
-    after ``sample_tokens`` tokens. Null texts are empty.
+    the table of all counts (``word`` as hash, ``n``). Null texts are empty.
     """
     counted = train.select(text).mapInArrow(_count_words, "word long, n long")
     counts = cut_lineage(counted.groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
@@ -241,24 +328,7 @@ def fit(
     frequencies = np.zeros(CLASSES * MEMBERS)
     frequencies[: len(in_network) + 2] = [texts, rare, *in_network["n"]]
     model.network = Network(frequencies)
-
-    shared = train.sparkSession.sparkContext.broadcast(model)
-
-    def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in chunks(batch.column(0)):
-                _, _, read, write, _ = shared.value.look_up(chunk)
-                yield pa.record_batch(
-                    {"read": pa.array([read.astype("<u2").tobytes()]), "write": pa.array([write.astype("<u2").tobytes()])}
-                )
-
-    rows = sample_rows(train.select(text), sample).mapInArrow(tokenise, "read binary, write binary").toArrow()
-    read, write = (
-        np.concatenate([np.zeros(0, "<u2"), *(np.frombuffer(x.as_py(), "<u2") for x in rows.column(c))])
-        for c in ("read", "write")
-    )
-    if len(read) > 64:
-        model.network.train(_shifted(read)[:sample_tokens].astype(np.int64), write[:sample_tokens].astype(np.int64))
+    _train_network(model, train, text)
     return model, counts
 
 

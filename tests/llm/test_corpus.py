@@ -203,6 +203,15 @@ def test_language_model_counts_and_beats_word_frequency(spark, docs, texts):
     assert got[0].base_score == pytest.approx(want) and got[0].train_tokens == total
 
 
+def test_language_model_learns_from_texts_after_a_very_long_one(spark):
+    ordered = [" ".join(WORDS[(i + k) % len(WORDS)] for k in range(200)) for i in range(600)]
+    train = spark.createDataFrame([(t,) for t in [prose(1, 650_000), *ordered]], "text string")
+    model, counts = language_model.fit(train)
+    asked = spark.createDataFrame([(ordered[3],)], "text string")
+    got = language_model.score_texts(asked, model, counts).first()
+    assert got.score > 0.8 * got.base_score
+
+
 def test_one_row_of_each_group_stays_where_keys_repeat(spark):
     a, b, c = prose(1, 200), prose(2, 200), prose(3, 200)
     rows = [(5, a), (5, a), (5, b), (3, b), (None, c), (None, c), (None, b), (8, None), (9, "")]
