@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from disputelens.llm.text import Chunk, chunks
 from disputelens.session import Scratch, cut_lineage
 
-CLASSES, MEMBERS = 32, 32
+CLASSES, MEMBERS = 128, 128
 END, RARE = 0, 1
 #: Rare words are read by their first letters, in so many groups.
 GROUP_BITS = 8
@@ -162,7 +162,7 @@ class Network:
                 change *= (rate + (last - rate) * first / steps) / (1 - 0.9**n)
                 self.p[k] -= change
 
-    def score(self, read: np.ndarray, write: np.ndarray, first: np.ndarray, window: int = 64) -> np.ndarray:
+    def score(self, read: np.ndarray, write: np.ndarray, first: np.ndarray, window: int = 16) -> np.ndarray:
         """Natural log-probability of every text; text i is tokens first[i] to first[i + 1]."""
         sizes = np.diff(first)
         order = np.argsort(-sizes, kind="stable")

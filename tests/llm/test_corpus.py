@@ -212,6 +212,12 @@ def test_language_model_learns_from_texts_after_a_very_long_one(spark):
     assert got.score > 0.8 * got.base_score
 
 
+def test_language_model_tells_thousands_of_words_apart(spark):
+    train = spark.createDataFrame([(" ".join(f"w{i}" for i in range(3000)),)] * 3, "text string")
+    model, _ = language_model.fit(train)
+    assert len(set(model.places) - {language_model.END, language_model.RARE}) == 3000
+
+
 def test_one_row_of_each_group_stays_where_keys_repeat(spark):
     a, b, c = prose(1, 200), prose(2, 200), prose(3, 200)
     rows = [(5, a), (5, a), (5, b), (3, b), (None, c), (None, c), (None, b), (8, None), (9, "")]
