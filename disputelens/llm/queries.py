@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from disputelens.llm import decontaminate, host_rules, language_model, near_copies, packing, passages, pieces
+from disputelens.llm import (
+    centroids,
+    decontaminate,
+    host_rules,
+    language_model,
+    mixing,
+    near_copies,
+    packing,
+    passages,
+    pieces,
+)
 from disputelens.llm.language import LanguageModel
 from disputelens.llm.quality import QualityModel
 from disputelens.llm.samples import held_out, sample_rows
@@ -116,3 +126,15 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of all documents packed into matrices."""
     return packing.pack_tokens(read(spark, data_dir), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, with its distance and a digest of the centroid."""
+    return centroids.cluster_vectors(read(spark, data_dir, "embeddings"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of the sources by weight takes."""
+    planned = mixing.plan_mix(read(spark, data_dir))
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return planned.select("doc_id", "size", "source_size", "target", taken, "copies")
