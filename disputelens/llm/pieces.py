@@ -23,12 +23,15 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 #: Spaces belong to the start of the word after them.
 WORD = re.compile(" +[^ ]*|[^ ]+")
+#: Ids that are spelled out at once.
+DECODED = 250_000
 
 
 def encode_by_word(
@@ -168,21 +171,41 @@ def encode(spark: SparkSession, model_file: str, text: str = "text", batch_words
 
 
 def decode(spark: SparkSession, model_file: str, ids: str = "ids") -> Column:
-    """The text of a column of piece ids; null stays null."""
-    shared = spark.sparkContext.broadcast(PieceModel.load(model_file).spelled)
+    """The text of a column of piece ids; null stays null, and ids that spell no valid text give replacement characters."""
+    spelled = PieceModel.load(model_file).spelled
+    size = np.array([len(x) for x in spelled], np.int64)
+    shared = spark.sparkContext.broadcast((np.frombuffer(b"".join(spelled), np.uint8), np.cumsum(size) - size, size))
 
     @F.arrow_udf("string")
     def run(rows: pa.Array) -> pa.Array:
-        spelled = shared.value.__getitem__
-        return pa.array(
-            [None if r is None else b"".join(map(spelled, r)).decode(errors="replace")[1:] for r in _lists(rows)],
-            pa.string(),
-        )
+        parts, row = [pa.array([], pa.string())], 0
+        ends = np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy())
+        while row < len(rows):
+            # whole texts of so many ids together, or one that is longer
+            before = ends[row - 1] if row else 0
+            last = max(row + 1, int(np.searchsorted(ends, before + DECODED, "right")))
+            parts.append(_spell(rows[row:last], *shared.value))
+            row = last
+        return pa.concat_arrays(parts)
 
     return run(F.col(ids))
 
 
-def _lists(rows: pa.Array) -> list[list[int] | None]:
-    values, offsets = rows.values.to_numpy(zero_copy_only=False), rows.offsets.to_numpy()
-    valid = rows.is_valid().to_numpy(zero_copy_only=False)
-    return [values[a:b].tolist() if ok else None for a, b, ok in zip(offsets[:-1], offsets[1:], valid, strict=True)]
+def _spell(rows: pa.Array, data: np.ndarray, begins: np.ndarray, size: np.ndarray) -> pa.Array:
+    ids = rows.flatten().to_numpy(zero_copy_only=False)
+    ends = np.append(0, np.cumsum(size[ids]))
+    source = np.arange(ends[-1]) + np.repeat(begins[ids] - ends[:-1], size[ids])
+    data = data[source]
+    offsets = ends[np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(rows), 0).to_numpy()))]
+    # the space that marks the first word of a text is not part of it
+    first = offsets[:-1][offsets[1:] > offsets[:-1]]
+    kept = np.ones(len(data), bool)
+    kept[first[data[first] == 32]] = False
+    offsets = np.append(0, np.cumsum(kept))[offsets].astype(np.int64)
+    missing = pa.py_buffer(np.packbits(rows.is_valid().to_numpy(zero_copy_only=False), bitorder="little").tobytes())
+    buffers = [missing, pa.py_buffer(offsets), pa.py_buffer(data[kept].tobytes())]
+    texts = pa.Array.from_buffers(pa.large_binary(), len(rows), buffers)
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([None if t is None else t.decode(errors="replace") for t in texts.to_pylist()], pa.string())
