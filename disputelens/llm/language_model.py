@@ -2,10 +2,11 @@
 
 The network reads a text word by word and predicts the next one. The output
 is factored: first a class of words, then a word of the class, so a prediction
-touches two short lists instead of the vocabulary. The most frequent words are
-in these lists; all others are one entry, "rare", which is spelled out by the
-smoothed frequency of the word among the rare ones. Probabilities of all
-possible next words therefore add up to one.
+touches two short lists instead of the vocabulary. Words are in order of
+frequency and classes grow, so that frequent words have the shortest lists. The most
+frequent words are in these lists; all others are one entry, "rare", which is
+spelled out by the smoothed frequency of the word among the rare ones.
+Probabilities of all possible next words therefore add up to one.
 
 Word counts and the network cover the whole training corpus. Spark tasks train
 copies of the network on their texts with truncated backpropagation; after each
@@ -29,33 +30,41 @@ from pyspark.sql import functions as F
 from disputelens.llm.text import Chunk, chunks
 from disputelens.session import Scratch, cut_lineage
 
-CLASSES, MEMBERS = 128, 128
+#: Class c has the 2 c + 1 entries from c * c on.
+CLASSES = 128
+ENTRIES = CLASSES * CLASSES
 END, RARE = 0, 1
 #: Rare words are read by their first letters, in so many groups.
 GROUP_BITS = 8
-HIDDEN = 24
+HIDDEN = 20
 #: Every text is in one round; the network's copies are averaged after each.
 ROUNDS = 4
 #: A copy learns from about so many tokens in a round, or from all there are.
 COPY_TOKENS = 2_000_000
+#: Tokens scored side by side, and of these the tokens whose output is computed at once.
+SCORED, WINDOW = 1_000_000, 1 << 16
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_chance(x: np.ndarray, target: np.ndarray, slope: bool) -> tuple[np.ndarray, np.ndarray | None]:
-    """Log-probability of each row's target under softmax, and the slope of its negative in ``x``."""
-    rows = np.arange(len(x))
-    found = x[rows, target]
-    x = np.exp(np.clip(x, -60, 60, out=x), out=x)
-    sums = x.sum(axis=1)
+def _log_chance(x: np.ndarray, first: np.ndarray, target: np.ndarray, slope: bool) -> np.ndarray:
+    """Log-probability of each list's target under softmax.
+
+    ``x`` has the lists one after another, from ``first`` on; ``target`` are
+    positions in it. With ``slope``, it then holds that of the negative
+    log-probability.
+    """
+    np.clip(x, -60, 60, out=x)
+    found = x[target]
+    np.exp(x, out=x)
+    sums = np.add.reduceat(x, first) if len(first) else x
     found -= np.log(sums)
-    if not slope:
-        return found, None
-    x /= sums[:, None]
-    x[rows, target] -= 1
-    return found, x
+    if slope:
+        x /= np.repeat(sums, np.diff(np.append(first, len(x))))
+        x[target] -= 1
+    return found
 
 
 class Network:
@@ -63,15 +72,16 @@ class Network:
 
     def __init__(self, frequencies: np.ndarray, seed: int = 3):
         random = np.random.default_rng(seed)
-        counts = np.maximum(frequencies, 0.5).reshape(CLASSES, MEMBERS)
-        n = CLASSES * MEMBERS + (1 << GROUP_BITS)
+        counts, first = np.maximum(frequencies, 0.5), np.arange(CLASSES) ** 2
+        of_class = np.add.reduceat(counts, first)
+        n = ENTRIES + (1 << GROUP_BITS)
         self.p = {
             "inputs": random.normal(0, 0.1, (n, 3 * HIDDEN)),
             "state": random.normal(0, 0.15, (HIDDEN, 3 * HIDDEN)),
             "classes": np.zeros((HIDDEN, CLASSES)),
-            "class_bias": np.log(counts.sum(axis=1) / counts.sum()),
-            "members": np.zeros((CLASSES, HIDDEN, MEMBERS)),
-            "member_bias": np.log(counts / counts.sum(axis=1, keepdims=True)),
+            "class_bias": np.log(of_class / counts.sum()),
+            "members": np.zeros((ENTRIES, HIDDEN)),
+            "member_bias": np.log(counts / np.repeat(of_class, 2 * np.arange(CLASSES) + 1)),
         }
         self.p = {k: v.astype(np.float32) for k, v in self.p.items()}
 
@@ -93,24 +103,38 @@ class Network:
 
     def output(self, h: np.ndarray, target: np.ndarray, grads: dict[str, np.ndarray] | None = None) -> tuple:
         """Log-probabilities of the targets, and with ``grads`` the slope of their negative sum in ``h``."""
-        p, group, member = self.p, target // MEMBERS, target % MEMBERS
-        score, d = _log_chance(h @ p["classes"] + p["class_bias"], group, grads is not None)
-        slope = None
-        if grads is not None:
-            grads["classes"] += h.T @ d
-            grads["class_bias"] += d.sum(axis=0)
-            slope = d @ p["classes"].T
+        p, slope = self.p, None
+        group = np.sqrt(target).astype(np.uint8)
         order = np.argsort(group, kind="stable")
-        for some in np.split(order, np.searchsorted(group[order], np.arange(1, CLASSES))):
-            if not len(some):
-                continue
-            c, x, m = group[some[0]], h[some], member[some]
-            found, d = _log_chance(x @ p["members"][c] + p["member_bias"][c], m, grads is not None)
-            score[some] += found
-            if grads is not None:
-                grads["members"][c] += x.T @ d
-                grads["member_bias"][c] += d.sum(axis=0)
-                slope[some] += d @ p["members"][c].T
+        # in order of class, the words of one class are next to each other
+        h, group, target = h[order], group[order].astype(np.int64), target[order]
+        x = h @ p["classes"] + p["class_bias"]
+        rows = np.arange(len(h)) * CLASSES
+        score = _log_chance(x.reshape(-1), rows, rows + group, grads is not None)
+        if grads is not None:
+            grads["classes"] += h.T @ x
+            grads["class_bias"] += x.sum(axis=0)
+            slope = x @ p["classes"].T
+        first = np.append(0, np.cumsum(2 * group + 1))
+        x = np.empty(first[-1], np.float32)
+        ends = np.cumsum(np.bincount(group, minlength=CLASSES)).tolist()
+        # rows, entries and lists of each class
+        parts = [
+            (slice(a, b), slice(c * c, (c + 1) ** 2), x[first[a] : first[b]].reshape(b - a, 2 * c + 1))
+            for c, (a, b) in enumerate(zip([0, *ends], ends, strict=False))
+            if a < b
+        ]
+        for some, own, lists in parts:
+            np.matmul(h[some], p["members"][own].T, out=lists)
+            lists += p["member_bias"][own]
+        score += _log_chance(x, first[:-1], first[:-1] + target - group * group, grads is not None)
+        if grads is not None:
+            for some, own, lists in parts:
+                grads["members"][own] += lists.T @ h[some]
+                grads["member_bias"][own] += lists.sum(axis=0)
+                slope[some] += lists @ p["members"][own]
+            slope[order] = slope.copy()
+        score[order] = score.copy()
         return score, slope
 
     def train(self, read: np.ndarray, write: np.ndarray, window: int = 24, rate: float = 0.01, last: float = 0.001) -> None:
@@ -125,7 +149,7 @@ class Network:
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
         h = np.zeros((streams, HIDDEN), np.float32)
         for n, first in enumerate(range(0, steps, window), 1):
-            grads, saved, states = {k: np.zeros_like(v) for k, v in self.p.items()}, [], []
+            grads, saved, states = {k: np.zeros_like(v) for k, v in self.p.items() if k != "inputs"}, [], []
             for x in read[first : first + window]:
                 before = h * (x != END)[:, None]  # a new text starts from nothing
                 h, *gates = self.step(before, x)
@@ -146,38 +170,49 @@ class Network:
                 d_states[t, :, 2 * HIDDEN :] *= reset[t]
                 back = (d * keep[t] + d_states[t] @ self.p["state"].T) * (read[first + t] != END)[:, None]
             grads["state"] += before.reshape(-1, HIDDEN).T @ d_states.reshape(-1, 3 * HIDDEN)
-            tokens = read[first : first + window].ravel()
-            order = np.argsort(tokens, kind="stable")
-            found, begins = np.unique(tokens[order], return_index=True)
-            grads["inputs"][found] = np.add.reduceat(d_inputs.reshape(-1, 3 * HIDDEN)[order], begins)
+            found, place = np.unique(read[first : first + window], return_inverse=True)
+            cells = place.reshape(-1, 1) * (3 * HIDDEN) + np.arange(3 * HIDDEN)
+            sums = np.bincount(cells.ravel(), d_inputs.ravel(), len(found) * 3 * HIDDEN)
+            grads["inputs"] = sums.reshape(-1, 3 * HIDDEN).astype(np.float32)
             for k, g in grads.items():
+                rows = found if k == "inputs" else slice(None)  # only words that were read learn to be read
                 g /= streams
-                mean[k] *= 0.9
-                mean[k] += 0.1 * g
-                square[k] *= 0.99
-                square[k] += 0.01 * np.square(g, out=g)
-                size = np.sqrt(square[k] / (1 - 0.99**n), out=g)
+                m = mean[k][rows]
+                m += 0.1 * (g - m)
+                s = square[k][rows]
+                s += 0.01 * (np.square(g, out=g) - s)
+                if k == "inputs":
+                    mean[k][rows], square[k][rows] = m, s
+                size = np.sqrt(s / (1 - 0.99**n), out=g)
                 size += 1e-6
-                change = np.divide(mean[k], size, out=size)
+                change = np.divide(m, size, out=size)
                 change *= (rate + (last - rate) * first / steps) / (1 - 0.9**n)
-                self.p[k] -= change
+                self.p[k][rows] -= change
+
+    def score(self, read: np.ndarray, write: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Natural log-probability of every text; text i is tokens first[i] to first[i + 1].
 
-    def score(self, read: np.ndarray, write: np.ndarray, first: np.ndarray, window: int = 16) -> np.ndarray:
-        """Natural log-probability of every text; text i is tokens first[i] to first[i + 1]."""
+        All texts are read side by side. Their states go on from one window to
+        the next, each of about ``WINDOW`` tokens.
+        """
         sizes = np.diff(first)
         order = np.argsort(-sizes, kind="stable")
         starts, sizes = first[:-1][order], sizes[order]
+        # texts longer than t, for every t
+        active = len(sizes) - np.cumsum(np.bincount(sizes, minlength=1))[:-1]
         total, h = np.zeros(len(order)), np.zeros((len(order), HIDDEN), np.float32)
-        for begin in range(0, int(sizes.max(initial=0)), window):
-            states, targets, texts = [], [], []
-            for t in range(begin, min(begin + window, int(sizes[0]))):
-                active = np.searchsorted(-sizes, -t)  # texts longer than t
-                h = self.step(h[:active], read[starts[:active] + t])[0]
+        cuts = np.flatnonzero(np.diff(np.cumsum(active) // WINDOW)) + 1
+        for steps in np.split(np.arange(len(active)), cuts):
+            states, tokens = [], []
+            for t in steps.tolist():
+                now = starts[: active[t]] + t
+                h = self.step(h[: active[t]], read[now])[0]
                 states.append(h)
-                targets.append(write[starts[:active] + t])
-                texts.append(np.arange(active))
-            found, _ = self.output(np.concatenate(states), np.concatenate(targets))
-            total += np.bincount(np.concatenate(texts), found, len(total))
+                tokens.append(now)
+            if states:
+                found, _ = self.output(np.concatenate(states), write[np.concatenate(tokens)])
+                texts = np.concatenate([np.arange(active[t]) for t in steps])
+                total += np.bincount(texts, found, len(total))
         out = np.zeros(len(order))
         out[order] = total
         return out
@@ -210,7 +245,7 @@ class WordModel:
         output = np.where(known, self.places[at], RARE) if len(self.hashes) else np.full(len(hashes), RARE)
         second = words.data[np.minimum(words.start + 1, words.end - 1)]
         groups = (words.data[words.start].astype(np.int64) * 37 + second) % (1 << GROUP_BITS)
-        read = np.where(output == RARE, CLASSES * MEMBERS + groups, output)
+        read = np.where(output == RARE, ENTRIES + groups, output)
         ends = words.first[1:]
         hashes, counts = np.insert(hashes, ends, 0), np.insert(counts, ends, self.texts)
         return hashes, counts, np.insert(read, ends, END), np.insert(output, ends, END), words.counts + 1
@@ -248,7 +283,7 @@ def _train_network(model: WordModel, train: DataFrame, text: str) -> None:
 
         def train_held() -> int:
             read = np.concatenate(held)
-            copy.train(_shifted(read), np.where(read < CLASSES * MEMBERS, read, RARE), rate=rates[0], last=rates[1])
+            copy.train(_shifted(read), np.where(read < ENTRIES, read, RARE), rate=rates[0], last=rates[1])
             held.clear()
             return len(read)
 
@@ -308,7 +343,7 @@ def fit(train: DataFrame, text: str = "text", most_frequent: int = 1 << 19) -> t
     frequent = counts.where(F.col("n") >= (least or 1 << 62)).toArrow().to_pandas()
     frequent = frequent.sort_values(["n", "word"], ascending=False)
     sums = counts.agg(F.sum("n"), F.count("*")).first()
-    in_network = frequent.head(CLASSES * MEMBERS - 2)
+    in_network = frequent.head(ENTRIES - 2)
     places = np.full(len(frequent), RARE)
     places[: len(in_network)] = np.arange(2, len(in_network) + 2)
     words = frequent["word"].to_numpy(np.int64).view(np.uint64)
@@ -325,7 +360,7 @@ def fit(train: DataFrame, text: str = "text", most_frequent: int = 1 << 19) -> t
         rare,
         sums[1] - len(in_network),
     )
-    frequencies = np.zeros(CLASSES * MEMBERS)
+    frequencies = np.zeros(ENTRIES)
     frequencies[: len(in_network) + 2] = [texts, rare, *in_network["n"]]
     model.network = Network(frequencies)
     _train_network(model, train, text)
@@ -365,7 +400,7 @@ def score_texts(docs: DataFrame, model: WordModel, counts: DataFrame, text: str
         for chunk in chunks(texts):
             held.append(model.look_up(chunk))
             # many texts at once keep the network's matrices large
-            if sum(len(x[0]) for x in held) > 400_000:
+            if sum(len(x[0]) for x in held) > SCORED:
                 parts.append(scored(model, held))
                 held = []
         if held or not parts:
