@@ -20,20 +20,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from disputelens.llm.samples import sample_rows
-from disputelens.llm.text import LOWER_CASE, NOT_ALPHANUMERIC, byte_table, chunks
+from disputelens.llm.text import LOWER_CASE, NOT_ALPHANUMERIC, Chunk, byte_table, chunks
 
 UNDETERMINED = "und"
 #: ASCII letters in lower case and all parts of non-ASCII characters; anything else is a space.
 LETTERS = np.where(NOT_ALPHANUMERIC[LOWER_CASE] | byte_table([(0x30, 0x39)]), 32, LOWER_CASE).astype(np.uint8)
 
 
+def _padded(texts: pa.Array) -> Iterator[Chunk]:
+    """Texts with a space before and after, a thousand at most at a time, so that many short ones take little memory."""
+    texts = pc.binary_join_element_wise("", pc.fill_null(texts, ""), "", " ")
+    for first in range(0, len(texts), 1000):
+        yield from chunks(texts.slice(first, 1000), 1 << 19)
+
+
 def _frequencies(texts: pa.Array, bins: int) -> Iterator[np.ndarray]:
     """Trigram counts of some texts at a time, one row a text."""
-    padded = pc.binary_join_element_wise("", pc.fill_null(texts, ""), "", " ")
-    for chunk in chunks(padded, 1 << 19):
+    for chunk in _padded(texts):
         data = LETTERS[chunk.data].astype(np.uint32)
         text = np.repeat(np.arange(len(chunk)), np.diff(chunk.offsets))
         kept = np.append(True, (data[1:] != 32) | (data[:-1] != 32))[: len(data)]
+        kept[chunk.offsets[:-1]] = True  # the space before a text stays, whatever text comes before
         data, text = data[kept], text[kept]
         grams = (data[:-2] << 16 | data[1:-1] << 8 | data[2:]) * np.uint32(0x9E3779B1)
         inside = text[:-2] == text[2:]

@@ -2,7 +2,7 @@
 
 Features are words, pairs of neighbouring words and runs of punctuation,
 hashed to a fixed number of weights. A word followed by itself counts as one
-common pair, whatever the word. Weights are learned by follow-the-regularised-
+common pair, whatever the word, and having no words and punctuation is a feature too. Weights are learned by follow-the-regularised-
 leader updates, which keep those of rare features at exactly zero.
 """
 
@@ -22,6 +22,7 @@ from disputelens.llm.text import Chunk, byte_table, chunks, mix
 NOT_WORD = byte_table([(0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F)])
 NOT_PUNCTUATION = ~byte_table([(0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E)])
 SAME_AGAIN = np.uint64(0x5851F42D4C957F2D)
+NOTHING = np.uint64(0x14057B7EF767814F)
 
 
 def _features(chunk: Chunk, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -29,8 +30,9 @@ def _features(chunk: Chunk, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     words, marks = chunk.words(NOT_WORD), chunk.words(NOT_PUNCTUATION)
     hashes, starts = words.hashes(), words.within(2)
     pairs = np.where(hashes[starts] == hashes[starts + 1], SAME_AGAIN, mix(hashes[starts] * np.uint64(3) + hashes[starts + 1]))
-    grams = np.concatenate([hashes, pairs, marks.hashes(2)]) >> np.uint64(64 - bits)
-    text = np.concatenate([words.text, words.text[starts], marks.text])
+    blank = np.flatnonzero(words.counts + marks.counts == 0)
+    grams = np.concatenate([hashes, pairs, marks.hashes(2), np.full(len(blank), NOTHING)]) >> np.uint64(64 - bits)
+    text = np.concatenate([words.text, words.text[starts], marks.text, blank])
     cells, counts = np.unique(text << bits | grams.astype(np.int64), return_counts=True)
     text, value = cells >> bits, np.sqrt(counts)
     norm = np.sqrt(np.bincount(text, counts, len(chunk)))
@@ -57,7 +59,10 @@ class QualityModel:
         l1: float = 0.02,
         l2: float = 0.01,
     ) -> QualityModel:
-        """Learn from about ``sample`` random rows with a label 0 or 1; n-grams are hashed to ``bits`` bits."""
+        """Learn from about ``sample`` random rows with a label 0 or 1; n-grams are hashed to ``bits`` bits.
+
+        Null texts count as empty.
+        """
 
         def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in batches:
@@ -72,8 +77,8 @@ class QualityModel:
                         }
                     )
 
-        labelled = train.where(F.col(text).isNotNull() & F.col(label).isin(0, 1))
-        rows = sample_rows(labelled.select(text, F.col(label).cast("int")), sample)
+        labelled = train.where(F.col(label).isin(0, 1))
+        rows = sample_rows(labelled.select(text, F.col(label).cast("int")), sample, text=text)
         rows = rows.mapInArrow(featurise, "label int, features binary, values binary").toArrow()
         labels = rows.column("label").to_numpy()
         features, values = rows.column("features"), rows.column("values")
@@ -100,7 +105,7 @@ class QualityModel:
         return cls(weights[:-1].astype(np.float32), float(weights[-1]), bits)
 
     def score(self, docs: DataFrame, text: str = "text") -> Column:
-        """The chance of label 1 for a text column; null and empty texts have no feature and score 0."""
+        """The chance of label 1 for a text column; null and empty texts score like those learned from."""
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf("double")
@@ -109,8 +114,7 @@ class QualityModel:
             for chunk in chunks(texts):
                 of, features, values = _features(chunk, model.bits)
                 sums = np.bincount(of, model.weights[features] * values, len(chunk))
-                some = np.bincount(of, minlength=len(chunk)) > 0
-                found.append(some / (1 + np.exp(-np.clip(model.bias + sums, -30, 30))))
+                found.append(1 / (1 + np.exp(-np.clip(model.bias + sums, -30, 30))))
             return pa.array(np.concatenate(found))
 
         return run(F.col(text))

@@ -69,7 +69,9 @@ def contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document and whether decoding them gives the text back."""
-    docs = read(spark, data_dir).select("doc_id", "text", pieces.encode(spark, piece_model()).alias("ids"))
+    # decoding has workers of its own beside those that encode, which therefore hold fewer words at once
+    ids = pieces.encode(spark, piece_model(), batch_words=200_000)
+    docs = read(spark, data_dir).select("doc_id", "text", ids.alias("ids"))
     same = F.col("text").eqNullSafe(pieces.decode(spark, piece_model()))
     return docs.select("doc_id", F.size("ids").alias("n_ids"), "ids", same.alias("round_trip"))
 

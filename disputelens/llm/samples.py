@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sample_rows(rows: DataFrame, size: int, by: str | None = None, seed: int = 7) -> DataFrame:
-    """About ``size`` random rows, or of each value of ``by``; all rows where there are fewer."""
+def sample_rows(
+    rows: DataFrame, size: int, by: str | None = None, seed: int = 7, text: str | None = None, most_bytes: int = 1 << 27
+) -> DataFrame:
+    """About ``size`` random rows, or of each value of ``by``; all rows where there are fewer.
+
+    With ``text``, fewer are taken where their texts would exceed about ``most_bytes`` together.
+    """
     if by is None:
-        share = F.lit(size / max(1, rows.count()))
+        length = F.sum(F.octet_length(text)) if text else F.lit(0)
+        total = rows.agg(F.count("*").alias("rows"), length.alias("bytes")).first()
+        share = F.lit(min(size / max(1, total["rows"]), most_bytes / max(1, total["bytes"] or 0)))
     else:
         shares = {r[by]: size / r["count"] for r in rows.groupBy(by).count().collect()}
         share = F.lit(0.0)

@@ -74,7 +74,7 @@ class ToxicityModel:
                     )
 
         labelled = train.where(F.col(text).isNotNull() & F.col(label).isin(0, 1))
-        rows = sample_rows(labelled.select(text, F.col(label).cast("int")), sample)
+        rows = sample_rows(labelled.select(text, F.col(label).cast("int")), sample, text=text)
         rows = rows.mapInArrow(featurise, "label int, words binary, sentence binary").toArrow()
         labels = rows.column("label").to_numpy().astype(float)
         words, places = ([np.frombuffer(x.as_py(), "<u4") for x in rows.column(c)] for c in ("words", "sentence"))

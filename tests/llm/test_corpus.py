@@ -186,7 +186,51 @@ def test_toxic_sentences_and_quality_are_learned_from_document_labels(spark):
     assert got[2].found.score == got[3].found.score == 0
     marked = docs.union(spark.createDataFrame([(4, prose(9003, 60).replace(" ", "&&& "))], docs.schema))
     got = by_id(marked.select("doc_id", QualityModel.fit(train).score(marked).alias("score")).collect())
-    assert got[1].score > 0.7 > 0.3 > got[4].score and got[2].score == 0
+    assert got[1].score > 0.7 > 0.3 > got[4].score
+
+
+def test_quality_of_null_and_empty_texts_is_learned(spark):
+    rows = [(prose(i, 50), 0) for i in range(200)] + [(None, 1), ("", 1), (" ", 1)] * 20
+    train = spark.createDataFrame(rows, "text string, quality int")
+    docs = spark.createDataFrame([(0, None), (1, "\n"), (2, prose(7000, 60))], "doc_id int, text string")
+    got = by_id(docs.select("doc_id", QualityModel.fit(train).score(docs).alias("score")).collect())
+    assert got[0].score == got[1].score > 0.7 > 0.3 > got[2].score
+
+
+def test_language_scores_do_not_depend_on_neighbours(spark):
+    words = {"aa": ["the", "thing", "and"], "bb": ["für", "und", "schön"]}
+    rows = [(prose(i, 30, w), k) for k, w in words.items() for i in range(60)]
+    model = LanguageModel.fit(spark.createDataFrame(rows, "text string, lang string"))
+    asked = ["hello", "a", "u", "thing", *[prose(i, 5, words["bb"]) for i in range(40)]]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(asked)], "doc_id int, text string")
+    found = [by_id(d.select("doc_id", model.predict(d).alias("x")).collect()) for d in (docs.repartition(9), docs.coalesce(1))]
+    assert found[0][1].x.score > 0
+    for i, row in found[0].items():
+        assert row.x.language == found[1][i].x.language and row.x.score == pytest.approx(found[1][i].x.score, abs=1e-5)
+
+
+def test_network_scores_equal_a_step_by_step_reading():
+    net = language_model.Network(np.random.default_rng(1).random(language_model.ENTRIES) * 50)
+    pick = np.random.default_rng(2)
+    for name, x in net.p.items():
+        net.p[name] = (x + pick.normal(0, 0.2, x.shape)).astype(np.float32)
+    texts = [[*pick.integers(1, language_model.ENTRIES, n), 0] for n in (3, 0, 40, 1, 7)]
+    write = np.concatenate(texts).astype(int)
+    first = np.append(0, np.cumsum([len(t) for t in texts]))
+    got = net.score(np.append(0, write[:-1]), write, first)
+    p, size = {k: x.astype(float) for k, x in net.p.items()}, language_model.HIDDEN
+    for text, score in zip(texts, got, strict=True):
+        h, total = np.zeros(size), 0.0
+        for before, word in zip([0, *text], text):
+            a, b = p["inputs"][before], h @ p["state"]
+            gates = 1 / (1 + np.exp(-(a + b)[: 2 * size]))
+            new = np.tanh(a[2 * size :] + gates[:size] * b[2 * size :])
+            h = gates[size:] * h + (1 - gates[size:]) * new
+            c = int(word**0.5)
+            classes, own = h @ p["classes"] + p["class_bias"], slice(c * c, (c + 1) ** 2)
+            members = p["members"][own] @ h + p["member_bias"][own]
+            total += classes[c] - np.log(np.exp(classes).sum()) + members[word - c * c] - np.log(np.exp(members).sum())
+        assert score == pytest.approx(total, rel=1e-4)
 
 
 def test_language_model_counts_and_beats_word_frequency(spark, docs, texts):
