@@ -36,11 +36,11 @@ ENTRIES = CLASSES * CLASSES
 END, RARE = 0, 1
 #: Rare words are read by their first letters, in so many groups.
 GROUP_BITS = 8
-HIDDEN = 20
+HIDDEN = 16
 #: Every text is in one round; the network's copies are averaged after each.
 ROUNDS = 4
 #: A copy learns from about so many tokens in a round, or from all there are.
-COPY_TOKENS = 2_000_000
+COPY_TOKENS = 3_000_000
 #: Tokens scored side by side, and of these the tokens whose output is computed at once.
 SCORED, WINDOW = 1_000_000, 1 << 16
 
@@ -142,7 +142,7 @@ class Network:
 
         The step size falls from ``rate`` to ``last``.
         """
-        streams = int(np.clip(np.sqrt(len(read)) / 3, 1, 512))
+        streams = int(np.clip(np.sqrt(len(read)) / 3, 1, 1024))
         steps = -(-len(read) // streams)
         # the last stream is filled up from the beginning
         read, write = (np.resize(x, steps * streams).reshape(streams, steps).T for x in (read, write))

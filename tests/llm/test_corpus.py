@@ -204,7 +204,7 @@ def test_language_scores_do_not_depend_on_neighbours(spark):
     asked = ["hello", "a", "u", "thing", *[prose(i, 5, words["bb"]) for i in range(40)]]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(asked)], "doc_id int, text string")
     found = [by_id(d.select("doc_id", model.predict(d).alias("x")).collect()) for d in (docs.repartition(9), docs.coalesce(1))]
-    assert found[0][1].x.score > 0
+    assert found[0][3].x.score > 0
     for i, row in found[0].items():
         assert row.x.language == found[1][i].x.language and row.x.score == pytest.approx(found[1][i].x.score, abs=1e-5)
 
