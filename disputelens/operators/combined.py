@@ -198,7 +198,8 @@ def prior_trade_points(conflicts: DataFrame, reconciled: DataFrame, codes: DataF
 
     duration = the pair's last End_Year - first Start_Year + 1 within the
     conflict; x = ln(1 + mutual trade in the year before its first
-    Start_Year). Points without a trade figure that year are left out.
+    Start_Year). Points without a trade figure that year are left out, as
+    are those whose figure is -1 or less and has no logarithm.
     """
     pairs = conflict_pairs(conflicts).groupBy("Conflict_ID", "state_lo", "state_hi").agg(
         F.min("Start_Year").alias("start"), F.max("End_Year").alias("end")
@@ -206,7 +207,7 @@ def prior_trade_points(conflicts: DataFrame, reconciled: DataFrame, codes: DataF
     trade = iso_pair_trade(reconciled, codes).where(F.col("trade").isNotNull()).select(
         F.col("iso_lo").alias("state_lo"), F.col("iso_hi").alias("state_hi"), (F.col("year") + 1).alias("start"), "trade"
     )
-    points = pairs.join(trade, ["state_lo", "state_hi", "start"])
+    points = pairs.join(trade.where("trade > -1"), ["state_lo", "state_hi", "start"])
     return points.select(
         "Conflict_ID",
         "state_lo",

@@ -15,9 +15,11 @@ count; correlations use the rows where both columns are present.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations, combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -259,10 +261,43 @@ def profile_duplicate_rows(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- exact quantiles
 
 
-def _positions(vc: DataFrame, group: Sequence[str], few_groups: bool) -> DataFrame:
-    """Present value counts with ``before``: rows of the group with a smaller value."""
-    present = vc.where(F.col("num").isNotNull()).select(*group, "num", "count")
-    return running_total(present, ["num"], "count", group=group, out="before", few_groups=few_groups)
+#: Values of a group that one task may sort.
+SORTED = 1_000_000
+#: The sketch misses a rank by at most one part in so many of the rows.
+ACCURACY = 10_000
+
+
+def _near_quantiles(values: DataFrame, group: Sequence[str], probs: Sequence[float], few_groups: bool) -> DataFrame:
+    """Value counts of each group in which values far from all wanted quantiles are merged.
+
+    A sketch brackets every quantile between two values. Inside a bracket
+    values stay as they are; those between brackets become one value, the
+    bracket's end before them, marked ``rest``. Ranks inside brackets don't change.
+    """
+    off = 2 / ACCURACY
+    ends = [F.percentile_approx("num", [min(1.0, max(0.0, p + d)) for p in probs], ACCURACY) for d in (-off, off)]
+    brackets = values.groupBy(*group).agg(ends[0].alias("_from"), ends[1].alias("_to"))
+    # stored first, so that Spark knows its size when it plans the join
+    brackets = cut_lineage(brackets, "brackets")
+    found = values.join(F.broadcast(brackets) if few_groups else brackets, list(group))
+    inside = F.exists(F.arrays_zip("_from", "_to"), lambda b: F.col("num").between(b["_from"], b["_to"]))
+    before = F.coalesce(F.array_max(F.filter("_to", lambda end: end < F.col("num"))), F.lit(float("-inf")))
+    kept = found.select(*group, F.when(inside, F.col("num")).otherwise(before).alias("num"), (~inside).alias("rest"))
+    return kept.groupBy(*group, "num", "rest").agg(F.count("*").alias("count"))
+
+
+def _positions(values: DataFrame, group: Sequence[str], probs: Sequence[float], few_groups: bool) -> DataFrame:
+    """Value counts with ``before``: rows of the group with a smaller value; enough of them to tell the quantiles."""
+    most = values.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    if most > SORTED:
+        counts = _near_quantiles(values, group, probs, few_groups)
+        most *= 4 * len(probs) / ACCURACY
+    else:
+        counts = values.groupBy(*group, "num").agg(F.count("*").alias("count")).withColumn("rest", F.lit(False))
+    if most > SORTED:
+        return running_total(counts, ["num", "rest"], "count", group=group, out="before", few_groups=few_groups)
+    earlier = Window.partitionBy(*group).orderBy("num", "rest").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
 
 
 def exact_quantiles(
@@ -272,13 +307,14 @@ def exact_quantiles(
 
     With present values sorted x(1) <= ... <= x(n), the p-quantile is
     x(j) + f (x(j+1) - x(j)), h = (n - 1) p + 1, j = floor(h), f = h - j.
-    Computed from distinct values with running totals: the values at
-    positions j and j + 1 are the ones whose position ranges contain them.
+    The values at positions j and j + 1 are the ones whose position ranges
+    contain them. In a large group a sketch narrows down where they can be, so
+    only a small part of the values is sorted.
     Pass ``few_groups=False`` when the groups come from the data.
     """
     group = list(group)
-    vc = df_long.groupBy(*group, "num").agg(F.count("*").alias("count"))
-    pos = _positions(vc, group, few_groups)
+    present = df_long.where(F.col("num").isNotNull()).select(*group, "num")
+    pos = _positions(present, group, list(probs.values()), few_groups)
     n = pos.groupBy(*group).agg(F.sum("count").alias("n"))
     targets = n.select(
         *group,
@@ -597,89 +633,113 @@ def _complete_pairs(df: DataFrame, cols: Sequence[str], result: DataFrame) -> Da
     return out.select("x", "y", F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"), "correlation")
 
 
-def _dense_ranks(cells: DataFrame, side: str) -> DataFrame:
-    """0-based dense rank of every distinct value on one side of each pair."""
-    distinct = cells.select("x", "y", F.col(side).alias("v")).distinct()
-    return running_total(distinct, ["v"], None, group=["x", "y"], out="r").select("x", "y", "v", "r")
+#: Cells that one task compares with each other, and the most parts that an axis is cut into.
+COMPARED, PARTS = 250_000, 1000
+
+
+def sign_sum(u: np.ndarray, v: np.ndarray, weight: np.ndarray) -> float:
+    """Sum of weight[i] weight[j] sign(u[i] - u[j]) sign(v[i] - v[j]) over all pairs i < j.
+
+    The distinct values of v are halved again and again. Two points are told
+    apart in v by one half that splits them; there, running totals in order of u
+    give the weight in the lower half before and after each point of the upper.
+    """
+    if len(np.unique(u)) < len(np.unique(v)):
+        u, v = v, u
+    order = np.argsort(u, kind="stable")
+    u, v, weight = u[order], np.unique(v, return_inverse=True)[1][order], weight[order].astype(float)
+    total = 0.0
+    for level in range(int(v.max(initial=0)).bit_length()):
+        node = v >> (level + 1)
+        by_node = np.argsort(node, kind="stable")
+        node, upper, w, x = node[by_node], v[by_node] >> level & 1 > 0, weight[by_node], u[by_node]
+        below = np.append(0.0, np.cumsum(np.where(upper, 0, w)))
+        new_node = np.append(True, node[1:] != node[:-1])
+        new = new_node | np.append(True, x[1:] != x[:-1])
+        # the totals at the first and behind the last point of each node, and of those equal in u
+        starts, equal = np.flatnonzero(new_node), np.flatnonzero(new)
+        of_node, of_equal = np.cumsum(new_node) - 1, np.cumsum(new) - 1
+        before = below[equal][of_equal] - below[starts][of_node]
+        after = below[np.append(starts[1:], len(w))][of_node] - below[np.append(equal[1:], len(w))][of_equal]
+        total += float((w * (before - after))[upper].sum())
+    return total
+
+
+def _place(cuts: dict[tuple[str, str], list[np.ndarray]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add the part of each axis that a cell lies in: 2 i between two cuts, 2 i + 1 on a cut."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = np.zeros((2, batch.num_rows), np.int64)
+            keys = np.array([f"{x}\0{y}" for x, y in zip(*(batch.column(i).to_pylist() for i in (0, 1)), strict=True)])
+            for key in np.unique(keys):
+                rows = np.flatnonzero(keys == key)
+                for axis, cut in enumerate(cuts[tuple(key.split("\0"))]):
+                    values = batch.column(2 + axis).to_numpy()[rows]
+                    parts[axis, rows] = np.searchsorted(cut, values, "left") + np.searchsorted(cut, values, "right")
+            yield pa.record_batch([*batch.columns, *map(pa.array, parts)], names=[*batch.schema.names, "px", "py"])
+
+    return run
+
+
+def _concordance(cells: DataFrame, compared: int) -> DataFrame:
+    """Per pair of columns, ``S``: concordant less discordant pairs of rows.
+
+    Both axes are cut into parts with about equally many cells; a value that
+    many cells share is a part of its own. Rows in different parts of both axes
+    are compared by part, from the counts per pair of parts. The others share a
+    part of x or of y, and each such part is compared by itself. So every
+    cell is copied twice, however many values there are.
+    """
+    most = cells.groupBy("x", "y").count().agg(F.max("count")).first()[0] or 0
+    parts = min(PARTS, -(-most // compared))
+
+    def compare(table: pa.Table) -> pa.Table:
+        total = sign_sum(*(table.column(c).to_numpy() for c in ("u", "v", "c")))
+        return pa.table({"x": table.column("x")[:1], "y": table.column("y")[:1], "S": pa.array([total])})
+
+    if parts <= 1:
+        points = cells.selectExpr("x", "y", "'all' as axis", "0L as part", "xv as u", "yv as v", "c")
+    else:
+        probs = [i / parts for i in range(1, parts)]
+        cuts = cells.groupBy("x", "y").agg(*[F.percentile_approx(v, probs).alias(v) for v in ("xv", "yv")])
+        # at most PARTS numbers for each axis of a pair of columns
+        found = {(r.x, r.y): [np.unique(r.xv), np.unique(r.yv)] for r in cuts.collect()}
+        placed = cells.select("x", "y", "xv", "yv", "c").mapInArrow(
+            _place(found), "x string, y string, xv double, yv double, c long, px long, py long"
+        )
+        # a part on a cut has one value, so there is nothing to tell apart on its axis
+        copies = F.expr(
+            """filter(array(
+                named_struct('axis', 'x', 'part', px, 'u', xv, 'v', yv, 'c', c),
+                named_struct('axis', 'y', 'part', py, 'u', cast(px as double), 'v', yv, 'c', c)
+            ), p -> p.part % 2 = 0)"""
+        )
+        blocks = placed.groupBy("x", "y", "px", "py").agg(F.sum("c").alias("c"))
+        points = placed.select("x", "y", F.explode(copies).alias("p")).select("x", "y", "p.*").unionByName(
+            blocks.selectExpr("x", "y", "'all' as axis", "0L as part", "cast(px as double) u", "cast(py as double) v", "c")
+        )
+    signs = points.groupBy("x", "y", "axis", "part").applyInArrow(compare, "x string, y string, S double")
+    return signs.groupBy("x", "y").agg(F.sum("S").alias("S"))
 
 
-def kendall_from_cells(cells: DataFrame) -> DataFrame:
+def kendall_from_cells(cells: DataFrame, compared: int = COMPARED) -> DataFrame:
     """Kendall tau-b per pair from (x, y, xv, yv, c) cells: counts of rows per value pair.
 
-    Concordant and discordant pairs are counted exactly without a self-join:
-    x values get dense ranks, and for every level of the binary tree over
-    those ranks, each node splits into a left and right half. A pair of rows
-    whose x values first separate at a node has its left row in the left
-    half. Within a node, a running total over y of the left half's counts
-    gives, for each right-half cell, the left rows with smaller y
-    (concordant) and larger y (discordant). Every level is one aggregate and
-    one distributed running total; rows expand only by the tree depth.
+    Exact. ``compared`` is about the number of cells that one task holds.
     """
-    # The side with fewer distinct values becomes the tree side (a shallower
-    # tree); tau-b is symmetric, so the orientation does not change it.
-    widths = cells.groupBy("x", "y").agg(
-        F.count_distinct("xv").alias("_dx"), F.count_distinct("yv").alias("_dy")
-    )
-    flip = F.col("_dx") > F.col("_dy")
-    oriented = cells.join(F.broadcast(widths), ["x", "y"]).select(
-        "x",
-        "y",
-        F.when(flip, F.col("yv")).otherwise(F.col("xv")).alias("xv"),
-        F.when(flip, F.col("xv")).otherwise(F.col("yv")).alias("yv"),
-        "c",
-    )
-    rx = _dense_ranks(oriented, "xv").select("x", "y", F.col("v").alias("xv"), F.col("r").alias("rx"))
-    ranked = oriented.join(rx, ["x", "y", "xv"])
-    depth = ranked.groupBy("x", "y").agg(F.max("rx").alias("_maxr")).select(
-        "x", "y", F.greatest(F.lit(1), F.ceil(F.log2(F.col("_maxr") + 1))).cast("int").alias("depth")
-    )
-    levels = ranked.join(F.broadcast(depth), ["x", "y"]).select(
-        "x", "y", "yv", "c", "rx", F.explode(F.sequence(F.lit(0), F.col("depth") - 1)).alias("lvl")
-    )
-    split = levels.select(
-        "x",
-        "y",
-        "lvl",
-        F.expr("shiftright(rx, lvl + 1)").alias("node"),
-        F.expr("shiftright(rx, lvl) & 1").alias("side"),
-        "yv",
-        "c",
-    )
-    by_y = split.groupBy("x", "y", "lvl", "node", "yv").agg(
-        F.sum(F.when(F.col("side") == 0, F.col("c")).otherwise(0)).alias("left"),
-        F.sum(F.when(F.col("side") == 1, F.col("c")).otherwise(0)).alias("right"),
-    )
-    group = ["x", "y", "lvl", "node"]
-    # One global running total of left-half counts, ordered so that every node
-    # is contiguous. Within a node, left rows below y = before(y) - S, where S
-    # is the total at the node's first row, so each node needs only sums:
-    # C = sum(right * before) - S * R and D = L * R - C - sum(right * left).
-    swept = running_total(by_y, [*group, "yv"], "left", out="before")
-    nodes = swept.groupBy(*group).agg(
-        F.sum(F.col("right").cast("double") * F.col("before")).alias("A"),
-        F.sum(F.col("right").cast("double") * F.col("left")).alias("Q"),
-        F.sum("right").cast("double").alias("R"),
-        F.sum("left").cast("double").alias("L"),
-        F.min("before").cast("double").alias("S"),
-    )
-    per_node = nodes.select("x", "y", (F.col("A") - F.col("S") * F.col("R")).alias("C"), "L", "R", "Q")
-    pairs = per_node.groupBy("x", "y").agg(
-        F.sum("C").alias("C"),
-        F.sum(F.col("L") * F.col("R") - F.col("C") - F.col("Q")).alias("D"),
-    )
-    n = cells.groupBy("x", "y").agg(F.sum("c").alias("n"))
-    tx = cells.groupBy("x", "y", "xv").agg(F.sum("c").alias("k")).groupBy("x", "y").agg(
-        F.sum(F.col("k").cast("double") * (F.col("k") - 1) / 2).alias("tx")
-    )
-    ty = cells.groupBy("x", "y", "yv").agg(F.sum("c").alias("k")).groupBy("x", "y").agg(
-        F.sum(F.col("k").cast("double") * (F.col("k") - 1) / 2).alias("ty")
-    )
-    out = n.join(tx, ["x", "y"]).join(ty, ["x", "y"]).join(pairs, ["x", "y"], "left")
+    sides = F.expr("array(named_struct('side', 'x', 'value', xv), named_struct('side', 'y', 'value', yv))")
+    values = cells.select("x", "y", "c", F.explode(sides).alias("s")).groupBy("x", "y", "s.side", "s.value")
+    tied = F.col("k").cast("double") * (F.col("k") - 1) / 2
+    ties = values.agg(F.sum("c").alias("k")).groupBy("x", "y").agg(
+        F.sum(F.when(F.col("side") == "x", F.col("k"))).alias("n"),
+        F.sum(F.when(F.col("side") == "x", tied)).alias("tx"),
+        F.sum(F.when(F.col("side") == "y", tied)).alias("ty"),
+    )
+    out = ties.join(_concordance(cells, compared), ["x", "y"])
     n0 = F.col("n").cast("double") * (F.col("n") - 1) / 2
-    denom = (n0 - F.col("tx")) * (n0 - F.col("ty"))
-    tau = F.when(
-        (F.col("n") >= 2) & (n0 - F.col("tx") > 0) & (n0 - F.col("ty") > 0), (F.col("C") - F.col("D")) / F.sqrt(denom)
-    )
+    loose_x, loose_y = n0 - F.col("tx"), n0 - F.col("ty")
+    tau = F.when((F.col("n") >= 2) & (loose_x > 0) & (loose_y > 0), F.col("S") / F.sqrt(loose_x * loose_y))
     return out.select("x", "y", F.col("n").cast("bigint").alias("n_pairs"), tau.alias("correlation"))
 
 

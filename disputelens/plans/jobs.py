@@ -14,11 +14,12 @@ import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from disputelens.operators import cleaning, conflicts, crosswalk
-from disputelens.schemas import CONFLICTS, COUNTRIES
+from disputelens.schemas import ALLIANCE_YEARS, CONFLICTS, COUNTRIES, DISPUTE_DYADS, TRADE_FLOWS
 from disputelens.session import stable_dir
-from disputelens.sources import csv_scan, csv_sink, parquet_sink, read_table
+from disputelens.sources import csv_scan, csv_sink, csv_to_parquet, parquet_sink, read_table
 
 
 def table_path(spark: SparkSession, name: str, source: str) -> str:
@@ -69,6 +70,32 @@ def clean_conflicts(spark: SparkSession, data_dir: str, out: str | None = None)
     return spark.read.schema(CONFLICTS).parquet(out)
 
 
+def import_source_files(spark: SparkSession, folder: str, sep: str = ",", out: str | None = None) -> DataFrame:
+    """Load the original text files, clean the disputes and store conflicts, trade and alliances as Parquet.
+
+    ``folder`` holds ``dispute_dyads.csv``, ``trade_flows.csv``,
+    ``alliance_years.csv`` and ``countries.csv`` (state codes with ``iso3``),
+    each a file or a folder of files, with a header row, fields in quotes where
+    needed, and ``NA`` or nothing for a missing value. Columns are found by
+    name. A missing column or a malformed row stops the job. Earlier
+    output is replaced, so a rerun after a stop leaves one complete copy.
+    Returns the conflicts as stored.
+    """
+    folder, out = folder.rstrip("/"), out or table_path(spark, "imported", folder)
+
+    def scan(name: str, schema: StructType) -> DataFrame:
+        path = f"{folder}/{name}.csv"
+        return csv_scan(spark, path, schema, sep, strict=True, multiline=True, blank_is_missing=True)
+
+    codes = scan("countries", COUNTRIES).select("CCode", "iso3").where("CCode is not null")
+    codes = crosswalk.dedupe_by_key(codes, ["CCode"])
+    disputes = scan("dispute_dyads", DISPUTE_DYADS)
+    parquet_sink(cleaning.clean_conflicts(disputes, codes, unique=True), f"{out}/conflicts")
+    for name, schema in (("trade_flows", TRADE_FLOWS), ("alliance_years", ALLIANCE_YEARS)):
+        csv_to_parquet(spark, f"{folder}/{name}.csv", f"{out}/{name}", schema, sep, multiline=True)
+    return spark.read.schema(CONFLICTS).parquet(f"{out}/conflicts")
+
+
 def refresh_dashboard_data(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store every table the dashboard loads and report rows, columns and years of each as stored.
 
@@ -297,10 +324,10 @@ def trade_latest_reports(spark: SparkSession, data_dir: str, store: str | None =
 
     store = store or table_path(spark, "trade_reconciled", data_dir)
     columns = [*TRADE_KEY, "imports_lo", "imports_hi", "reported_at"]
-    table = RevisionStore(
-        spark, store, TRADE_KEY, [F.col("reported_at"), F.col("imports_lo"), F.col("imports_hi")], columns
-    )
-    table.merge(oriented_reports(read_table(spark, data_dir, "trade_flows")))
+    reports = oriented_reports(read_table(spark, data_dir, "trade_flows")).select(*columns)
+    order = [F.col("reported_at"), F.col("imports_lo"), F.col("imports_hi")]
+    table = RevisionStore(spark, store, TRADE_KEY, order, reports.schema)
+    table.merge(reports)
     return table.read()
 
 

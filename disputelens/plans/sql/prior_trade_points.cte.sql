@@ -6,4 +6,4 @@ FROM (
   FROM conflict_pairs GROUP BY 1, 2, 3
 ) p
 JOIN iso_pair_trade t ON t.iso_lo = p.state_lo AND t.iso_hi = p.state_hi AND t.year = p.s - 1
-WHERE t.trade IS NOT NULL
+WHERE t.trade > -1

@@ -30,9 +30,16 @@ def parquet_sink(df: DataFrame, path: str, partition_by: Sequence[str] | None =
 
 
 def csv_to_parquet(
-    spark: SparkSession, src: str, dst: str, schema: T.StructType | None = None, sep: str = ","
+    spark: SparkSession,
+    src: str,
+    dst: str,
+    schema: T.StructType | None = None,
+    sep: str = ",",
+    multiline: bool = False,
 ) -> DataFrame:
-    """Convert a delimited table to Parquet with no change to its rows or columns."""
-    df = csv_scan(spark, src, schema=schema, sep=sep)
-    parquet_sink(df, dst)
+    """Convert a delimited table to Parquet with no change to its rows; a malformed row stops it.
+
+    Empty fields are missing values.
+    """
+    parquet_sink(csv_scan(spark, src, schema, sep, strict=True, multiline=multiline, blank_is_missing=True), dst)
     return spark.read.parquet(dst)

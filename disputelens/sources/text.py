@@ -6,10 +6,15 @@ inside a quoted field. Bare CR, LF and CRLF record ends all read correctly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Holds the text of a row that doesn't fit the header, while a strict read checks for one.
+MALFORMED = "_malformed_row"
+
+
 def csv_scan(
     spark: SparkSession,
     path: str,
@@ -17,43 +22,60 @@ def csv_scan(
     sep: str = ",",
     strict: bool = False,
     multiline: bool = False,
+    blank_is_missing: bool = False,
 ) -> DataFrame:
     """Read delimited text with a header row and ``NA`` as missing.
 
-    With ``schema`` the columns are still matched by header name: the file is
-    read as text, then each declared column is selected and cast, so a file
+    With ``schema`` the columns are matched by header name and cast, so a file
     whose columns come in another order, or with extra columns, reads right.
-    Without one, types are inferred. ``strict`` stops the read on a malformed
-    or ragged row instead of padding or truncating it. ``multiline`` allows
-    quoted fields that span lines (each file is then read by one task).
+    Without one, types are inferred in a read of their own. ``strict`` stops
+    whatever job reads a row with more or fewer fields than the header, or a
+    file whose header differs from the others', even if the job needs few of the columns.
+    ``multiline`` allows quoted fields that span lines (each file is then
+    read by one task). With ``blank_is_missing``, text fields that are empty
+    count as missing even in quotes; other types always take them so.
     """
     reader = (
         spark.read.option("header", True)
         .option("sep", sep)
         .option("nullValue", "NA")
         .option("escape", '"')
-        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .option("multiLine", multiline)
     )
+    found = (reader if schema else reader.option("inferSchema", True)).csv(path)
+    rows = found
+    if strict:
+        checked = T.StructType([*found.schema, T.StructField(MALFORMED, T.StringType())])
+        rows = (
+            reader.schema(checked)
+            .option("columnNameOfCorruptRecord", MALFORMED)
+            .option("columnPruning", False)
+            .option("enforceSchema", False)
+            .csv(path)
+        )
+        # the first column keeps Spark from reading the check alone, which it doesn't allow
+        first = F.coalesce(F.col(f"`{found.columns[0]}`").cast("string"), F.lit(""))
+        message = F.concat(F.lit(f"malformed row in {path}, with first field "), first, F.lit(": "), F.col(MALFORMED))
+        fits = F.when(F.col(MALFORMED).isNull(), True).otherwise(F.raise_error(message).cast("boolean"))
+        rows = rows.where(fits).drop(MALFORMED)
     if schema is None:
-        return reader.option("inferSchema", True).csv(path)
-    raw = reader.csv(path)
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+        return rows
+    missing = [f.name for f in schema.fields if f.name not in rows.columns]
     if missing:
         raise ValueError(f"columns missing from {path}: {missing}")
-    return raw.select(*[raw[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
+    def typed(field: T.StructField) -> Column:
+        text = rows[field.name]
+        if blank_is_missing or field.dataType != T.StringType():
+            text = F.nullif(text, F.lit(""))
+        return text.cast(field.dataType).alias(field.name)
 
-def csv_scan_delimited(spark: SparkSession, uri: str, sep: str = ",", multiline: bool = False) -> DataFrame:
-    """Read a delimited table from any filesystem URI Spark can list, failing on a bad row.
+    return rows.select(*map(typed, schema.fields))
 
-    Every row is checked at full width first: a pruned query would skip
-    the ragged-row check, so a full-width count runs before the table is
-    handed out.
-    """
-    df = csv_scan(spark, uri, sep=sep, strict=True, multiline=multiline)
-    df.select([df[c] for c in df.columns]).write.format("noop").mode("overwrite").save()
-    return df
+
+def csv_scan_delimited(spark: SparkSession, uri: str, sep: str = ",", multiline: bool = False) -> DataFrame:
+    """Read a delimited table from any filesystem URI Spark can list; a malformed row stops the job that reads it."""
+    return csv_scan(spark, uri, sep=sep, strict=True, multiline=multiline)
 
 
 def csv_sink(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:

@@ -23,7 +23,7 @@ from disputelens.streaming.store import RevisionStore
 def dispute_store(spark: SparkSession, path: str) -> RevisionStore:
     """The store of latest raw dispute revisions at ``path``."""
     return RevisionStore(
-        spark, path, DISPUTE_ROW_KEY, revision_order(), DISPUTE_DYADS.fieldNames()
+        spark, path, DISPUTE_ROW_KEY, revision_order(), DISPUTE_DYADS
     )
 
 

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 class RevisionStore:
@@ -33,14 +34,15 @@ class RevisionStore:
         path: str,
         key: Sequence[str],
         precedence: Sequence[Column],
-        columns: Sequence[str],
+        schema: T.StructType,
         bucket: str = "year",
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
         self.precedence = list(precedence)
-        self.columns = list(columns)
+        self.columns = schema.fieldNames()
+        self.schema = schema
         self.bucket = bucket
 
     @property
@@ -51,6 +53,15 @@ class RevisionStore:
     def current_path(self) -> str:
         return f"{self.path}/current"
 
+    def _rows(self, path: str, *parts: str) -> DataFrame:
+        """The stored rows of ``path``, none before the first delivery; ``parts`` are its partition columns."""
+        stored = T.StructType([*self.schema, *[T.StructField(p, T.LongType()) for p in parts]])
+        # nothing is written for an empty delivery, so the folder may not exist
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        if not folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(folder):
+            return self.spark.createDataFrame([], stored)
+        return self.spark.read.schema(stored).parquet(path)
+
     def _bucket(self) -> Column:
         return F.col(self.bucket).cast("int")
 
@@ -88,7 +99,7 @@ class RevisionStore:
         self._write_partitions(tagged, self.log_path, ["bucket", "batch"])
         touched = [
             r["bucket"]
-            for r in self.spark.read.parquet(self.log_path)
+            for r in self._rows(self.log_path, "bucket", "batch")
             .where(F.col("batch") == batch_id)
             .select("bucket")
             .distinct()
@@ -99,11 +110,11 @@ class RevisionStore:
 
     def refresh(self, buckets: Sequence[int] | None = None) -> None:
         """Recompute the latest rows of ``buckets`` (all by default) from the log."""
-        log = self.spark.read.parquet(self.log_path)
+        log = self._rows(self.log_path, "bucket", "batch")
         if buckets is not None:
             log = log.where(F.col("bucket").isin(list(buckets)))
         self._write_partitions(self._latest(log), self.current_path, ["bucket"])
 
     def read(self) -> DataFrame:
         """The latest row of every key merged so far."""
-        return self.spark.read.parquet(self.current_path).select(*self.columns)
+        return self._rows(self.current_path, "bucket").select(*self.columns)

@@ -165,3 +165,16 @@ def test_tables_of_two_folders_stay_apart(spark):
     assert jobs.table_path(spark, "conflicts", "/a") == jobs.table_path(spark, "conflicts", "/a/")
     assert jobs.table_path(spark, "conflicts", "/a") != jobs.table_path(spark, "conflicts", "/b")
     assert spark.sparkContext.getCheckpointDir() not in jobs.table_path(spark, "conflicts", "/a")
+
+
+def test_empty_tables_give_no_rows_and_later_deliveries_work(spark, data_root, scratch):
+    real, empty = _folder(data_root), os.path.join(scratch, "tables")
+    for name in ("dispute_dyads", "trade_flows"):
+        read_table(spark, real, name).where("false").write.parquet(f"{empty}/{name}.parquet")
+    for name in ("state_codes", "iso_mapping", "iso_overrides"):
+        read_table(spark, real, name).write.parquet(f"{empty}/{name}.parquet")
+    for n, job in enumerate([jobs.merge_dispute_release, jobs.stream_dispute_ingest, jobs.trade_latest_reports]):
+        store = os.path.join(scratch, f"store{n}")
+        assert job(spark, empty, store=store).collect() == []
+        if job is not jobs.stream_dispute_ingest:  # a stream goes on with its own source
+            assert_same_rows(job(spark, real, store=store).collect(), job(spark, real, store=f"{store}_new").collect())

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from disputelens.operators.combined import pearson
-
 import math
 import random
 
@@ -11,6 +9,7 @@ import numpy as np
 import pytest
 
 from disputelens.operators import profiling
+from disputelens.operators.combined import pearson
 
 
 def _kendall_brute(xs, ys):
@@ -64,6 +63,33 @@ def test_kendall_matches_pair_counting(table):
                 assert math.isclose(gtau, tau, rel_tol=1e-9, abs_tol=1e-12)
 
 
+@pytest.mark.parametrize("compared", [40, 400, 100_000])
+def test_kendall_in_parts_equals_pair_counting(spark, compared):
+    """A third of the rows share one value; small parts make every way of comparing rows count."""
+    pick = random.Random(3)
+    rows = [(7.0 if i % 3 == 0 else pick.gauss(7, 3), round(pick.gauss(0, 9)) / 2, pick.random()) for i in range(700)]
+    rows = [(a, b + a, c if i % 50 else 0.5) for i, (a, b, c) in enumerate(rows)]
+    cells = profiling.pair_cells(spark.createDataFrame(rows, "a double, b double, c double"), ["a", "b", "c"])
+    got = {(r.x, r.y): r.correlation for r in profiling.kendall_from_cells(cells, compared).collect()}
+    for x, y in [(0, 1), (0, 2), (1, 2)]:
+        n, tau = _kendall_brute([r[x] for r in rows], [r[y] for r in rows])
+        assert got["abc"[x], "abc"[y]] == pytest.approx(tau, abs=1e-12)
+
+
+def test_quantiles_of_large_groups_sort_only_near_values(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "SORTED", 1000)
+    pick = random.Random(4)
+    values = {"many": [pick.gauss(0, 1) for _ in range(60_000)], "one": [3.0] * 40_000 + [pick.random() * 9 for _ in range(20_000)]}
+    long = spark.createDataFrame([(k, v) for k, x in values.items() for v in x] + [("few", 1.0), ("few", 2.0)], "g string, num double")
+    probs = {"least": 0.0, "q1": 0.25, "median": 0.5, "p999": 0.999, "most": 1.0}
+    kept = profiling._near_quantiles(long, ["g"], list(probs.values()), True)
+    assert kept.count() < 2000
+    got = {r.g: r[1:] for r in profiling.exact_quantiles(long, ["g"], probs).collect()}
+    for name, x in values.items():
+        assert list(got[name]) == pytest.approx(np.quantile(x, list(probs.values())), abs=1e-12)
+    assert list(got["few"]) == pytest.approx([1, 1.25, 1.5, 1.999, 2])
+
+
 def test_quantiles_match_numpy(table):
     df, rows = table
     got = {r.column_name: r for r in profiling.profile_quantiles(df, ["a", "c", "z"]).collect()}

@@ -170,3 +170,18 @@ def test_whiskers_end_at_present_values(spark):
 def test_pair_density_counts_rows_per_cell(spark):
     table = spark.createDataFrame([(0.0, 0.0), (10.0, 10.0), (4.0, 9.0), (4.0, 9.0), (None, 1.0), (1.0, NAN)], "x double, y double")
     assert rows(profiling.profile_pair_density(table, "x", "y", 2)) == [(1, 1, 1), (1, 2, 2), (2, 2, 1)]
+
+
+def test_trade_of_minus_one_or_less_gives_no_point(spark):
+    """Made-up figures: one pair reports -9 the year before its conflict, which has no logarithm."""
+    from disputelens.operators import combined
+
+    conflicts = spark.createDataFrame(
+        [(1, "AAA", "BBB", 1950, 1950, 1952), (2, "AAA", "CCC", 1950, 1950, 1950), (3, "BBB", "CCC", 1950, 1950, 1955)],
+        "Conflict_ID long, Statecode_A string, Statecode_B string, Year int, Start_Year int, End_Year int",
+    )
+    trade = [(1, 2, 1949, 5.0, 2.0), (1, 3, 1949, -9.0, 0.0), (2, 3, 1949, 1.0, 0.0)]
+    reconciled = spark.createDataFrame(trade, "state_lo int, state_hi int, year int, imports_lo double, imports_hi double")
+    codes = spark.createDataFrame([(1, "AAA"), (2, "BBB"), (3, "CCC")], "CCode int, iso3 string")
+    assert combined.duration_trade_fit(conflicts, reconciled, codes).first().n_points == 2
+    assert combined.trade_dependence_vs_duration(conflicts, reconciled, codes).first().n_points == 2
