@@ -7,17 +7,54 @@ whatever the shape of the graph, so a chain of a million vertices takes about
 twenty rounds. The loop ends when no edge is left. The pointers are then
 followed from the last round back to the first; edges and pointers shrink
 together, so all rounds cost little more than the first.
+
+Where a table holds many separate graphs, such as one a year, and none is large,
+each is solved by one task instead.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from disputelens.session import Scratch
 
+#: Edges of a graph that one task may hold.
+HELD = 1_000_000
+
+
+def label_components(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """The smallest vertex of each vertex's component, for edges between vertices 0 to n - 1."""
+    root = np.arange(n)
+    while (root[a] != root[b]).any():
+        x, y = root[a], root[b]
+        np.minimum.at(root, np.maximum(x, y), np.minimum(x, y))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
+def _solve_groups(ends: DataFrame, group: list[str]) -> DataFrame:
+    """Components of each group's graph, every group in one task."""
+    names = [*group, "id", "component", "component_size"]
+
+    def solve(table: pa.Table) -> pa.Table:
+        a, b = (table.column(c).to_numpy() for c in ("a", "b"))
+        vertices, place = np.unique(np.concatenate([a, b]), return_inverse=True)
+        root = label_components(place[: len(a)], place[len(a) :], len(vertices))
+        rows = pa.array(np.zeros(len(vertices), np.int64))
+        kind = table.schema.field("a").type
+        columns = [table.column(g).take(rows) for g in group]
+        columns += [pa.array(vertices, kind), pa.array(vertices[root], kind), pa.array(np.bincount(root)[root])]
+        return pa.table(columns, names=names)
+
+    schema = ends.withColumns({"id": F.col("a"), "component": F.col("a"), "component_size": F.lit(0).cast("long")})
+    return ends.groupBy(*group).applyInArrow(solve, schema.select(*names).schema)
+
 
 def connected_components(
     edges: DataFrame,
@@ -39,6 +76,11 @@ def connected_components(
         ends = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull())
         ends = scratch.table(ends.select(*group, F.col(src).alias("a"), F.col(dst).alias("b")).distinct())
         ids = ends.select(*group, F.col("a").alias("id")).union(ends.select(*group, F.col("b").alias("id")))
+        if group and (ends.groupBy(*group).count().agg(F.max("count")).first()[0] or 0) <= HELD:
+            if vertices is not None:
+                alone = vertices.where(F.col("id").isNotNull()).select(*group, F.col("id").alias("a"), F.col("id").alias("b"))
+                ends = ends.union(alone.distinct())
+            return scratch.result(_solve_groups(ends, group))
         if vertices is not None:
             ids = ids.union(vertices.select(*group, "id"))
         links = ends.where("a <> b")

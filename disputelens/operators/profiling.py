@@ -569,26 +569,45 @@ def profile_cramers_v(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return _mirror(out)
 
 
-def _average_ranks(cells: DataFrame, side: str) -> DataFrame:
-    """Average 1-based rank of every distinct value on one side of each pair."""
-    vc = cells.groupBy("x", "y", F.col(side).alias("v")).agg(F.sum("c").alias("count"))
-    pos = running_total(vc, ["v"], "count", group=["x", "y"], out="before")
-    return pos.select("x", "y", "v", (F.col("before") + (F.col("count") + 1) / 2.0).alias("rank"))
+#: A value on over one part in so many of a pair's cells is frequent.
+FREQUENT = 1000
+
+
+def _with_ranks(cells: DataFrame, side: str, sizes: DataFrame, most: int) -> DataFrame:
+    """Add ``r`` and the side: the average 1-based rank of each value on one side of its pair.
+
+    ``sizes`` counts the cells of each pair, ``most`` those of the largest. In large
+    tables the ranks of frequent values, a bounded number, are broadcast, so that
+    no task gets all cells of one value; the others are shuffled.
+    """
+    if most <= SORTED:
+        by_value, here = Window.partitionBy("x", "y").orderBy(side), Window.currentRow
+        up_to = F.sum("c").over(by_value.rangeBetween(Window.unboundedPreceding, here))
+        return cells.withColumn(f"r{side}", up_to - (F.sum("c").over(by_value.rangeBetween(here, here)) - 1) / 2.0)
+    counts = cells.groupBy("x", "y", side).agg(F.sum("c").alias("rows"), F.count("*").alias("cells"))
+    placed = running_total(counts, [side], "rows", group=["x", "y"], out="before")
+    rank = (F.col("before") + (F.col("rows") + 1) / 2.0).alias(f"r{side}")
+    placed = placed.join(F.broadcast(sizes), ["x", "y"])
+    ranks = cut_lineage(placed.select("x", "y", side, rank, (F.col("cells") * FREQUENT > F.col("size")).alias("frequent")), "ranks")
+    frequent = F.broadcast(ranks.where("frequent").drop("frequent"))
+    rare = ranks.where("not frequent").drop("frequent")
+    apart = cells.join(frequent.select("x", "y", side), ["x", "y", side], "left_anti")
+    return cells.join(frequent, ["x", "y", side]).unionByName(apart.join(rare, ["x", "y", side]))
 
 
 def profile_spearman(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Spearman correlation (Pearson of average ranks) of every ordered pair of columns.
 
     Ranks are taken within the rows where both columns are present. Rows are
-    reduced to (pair, x value, y value) cells first; ranks come from
-    distributed running totals over distinct values; the correlation is a
-    weighted sum over cells, centred on the known mean rank (n + 1) / 2.
+    reduced to (pair, x value, y value) cells first; ranks come from running
+    totals over distinct values; the correlation is a weighted sum over
+    cells, centred on the known mean rank (n + 1) / 2.
     """
     cells = pair_cells(df, cols)
-    rx = _average_ranks(cells, "xv").select("x", "y", F.col("v").alias("xv"), F.col("rank").alias("rx"))
-    ry = _average_ranks(cells, "yv").select("x", "y", F.col("v").alias("yv"), F.col("rank").alias("ry"))
-    # a value on many cells makes a skewed partition, which adaptive execution splits
-    ranked = cells.join(rx, ["x", "y", "xv"]).join(ry, ["x", "y", "yv"])
+    sizes = cells.groupBy("x", "y").agg(F.count("*").alias("size"))
+    most = sizes.agg(F.max("size")).first()[0] or 0
+    ranked = _with_ranks(_with_ranks(cells, "xv", sizes, most), "yv", sizes, most)
+    ranked = ranked.withColumnsRenamed({"rxv": "rx", "ryv": "ry"})
     n = ranked.groupBy("x", "y").agg(F.sum("c").alias("n"))
     centred = ranked.join(F.broadcast(n), ["x", "y"]).select(
         "x", "y", "n", "c",

@@ -331,6 +331,18 @@ def trade_latest_reports(spark: SparkSession, data_dir: str, store: str | None =
     return table.read()
 
 
+def profile_deliveries(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Add the trade reports to a stored profile, one delivery per year of reporting, and return the profile."""
+    from pyspark.sql import functions as F
+
+    from disputelens.streaming.profiles import add_deliveries, current_profile
+
+    store = store or table_path(spark, "trade_profile", data_dir)
+    year = F.year(F.to_utc_timestamp("reported_at", F.current_timezone()))
+    add_deliveries(read_table(spark, data_dir, "trade_flows"), ["year", "flow1", "flow2"], year, store)
+    return current_profile(spark, store)
+
+
 def trade_state_year_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imports, exports and partner count per state and year."""
     from disputelens.operators.trade import trade_state_year_totals as totals

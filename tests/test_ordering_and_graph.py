@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from disputelens.operators import graph
 from disputelens.operators.graph import connected_components
-from disputelens.session import shared_dir
 from disputelens.operators.ordering import number_rows, running_total
+from disputelens.session import shared_dir
 
 
 def test_running_total_matches_python(spark):
@@ -65,11 +68,25 @@ def test_components_match_union_find(spark):
     assert got == _union_find(edges, vertices)
 
 
-def test_components_per_group(spark):
+def test_components_of_one_graph_in_memory():
+    rnd = random.Random(12)
+    for n in (1, 5, 200):
+        chain = [(i, i + 1) for i in range(n // 2)]
+        edges = [(rnd.randrange(n), rnd.randrange(n)) for _ in range(n // 3 + 1)] + chain
+        root = graph.label_components(np.array([a for a, _ in edges]), np.array([b for _, b in edges]), n)
+        assert {i: r for i, r in enumerate(root.tolist())} == {v: c for v, (c, _) in _union_find(edges, range(n)).items()}
+
+
+@pytest.mark.parametrize("held", [0, 1_000_000])
+def test_components_per_group(spark, monkeypatch, held):
+    monkeypatch.setattr(graph, "HELD", held)
     edges = [(1990, 1, 2), (1990, 2, 3), (1991, 1, 2), (1991, 4, 5), (1991, 5, 5)]
     df = spark.createDataFrame(edges, "year int, src int, dst int")
     got = sorted(tuple(r) for r in connected_components(df, group=["year"]).collect())
     assert got == [(1990, 1, 1, 3), (1990, 2, 1, 3), (1990, 3, 1, 3), (1991, 1, 1, 2), (1991, 2, 1, 2), (1991, 4, 4, 2), (1991, 5, 4, 2)]
+    alone = spark.createDataFrame([(1990, 9), (1990, 1), (1992, 7)], "year int, id int")
+    more = sorted(tuple(r) for r in connected_components(df, alone, ["year"]).collect())
+    assert more == sorted([*got, (1990, 9, 9, 1), (1992, 7, 7, 1)])
 
 
 def test_self_pairs_only_make_a_single_component(spark):

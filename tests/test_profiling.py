@@ -76,6 +76,20 @@ def test_kendall_in_parts_equals_pair_counting(spark, compared):
         assert got["abc"[x], "abc"[y]] == pytest.approx(tau, abs=1e-12)
 
 
+@pytest.mark.parametrize("sorted_at_once", [10, 100_000])
+def test_spearman_with_frequent_values(spark, monkeypatch, sorted_at_once):
+    """Half of one column is a single value; the same result comes from broadcast and from shuffled ranks."""
+    monkeypatch.setattr(profiling, "SORTED", sorted_at_once)
+    monkeypatch.setattr(profiling, "FREQUENT", 20)
+    pick = random.Random(9)
+    rows = [(0.0 if i % 2 else pick.gauss(0, 1), pick.gauss(i % 2, 1), float(pick.randint(0, 5))) for i in range(900)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    got = {(r.x, r.y): r.correlation for r in profiling.profile_spearman(df, ["a", "b", "c"]).collect()}
+    ranks = [(np.searchsorted(np.sort(v), v, "left") + np.searchsorted(np.sort(v), v, "right")) / 2 for v in np.array(rows).T]
+    for i, j in [(0, 1), (0, 2), (2, 1)]:
+        assert got["abc"[i], "abc"[j]] == pytest.approx(np.corrcoef(ranks[i], ranks[j])[0, 1], abs=1e-12)
+
+
 def test_quantiles_of_large_groups_sort_only_near_values(spark, monkeypatch):
     monkeypatch.setattr(profiling, "SORTED", 1000)
     pick = random.Random(4)
