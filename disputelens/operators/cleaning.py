@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from disputelens.functions.numeric import present
+from disputelens.functions.numeric import nan_to_null, present
 from disputelens.operators.crosswalk import country_lookup, recode_states
 from disputelens.schemas import (
     CONFLICT_COLUMNS,
@@ -165,14 +165,15 @@ def revision_order() -> list[F.Column]:
     return keys
 
 
-def latest_dispute_revisions(raw: DataFrame) -> DataFrame:
+def latest_dispute_revisions(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The latest revision of every raw dispute row; exact repeats collapse.
 
     A max over a struct of precedence keys followed by the row, so the
     winner is found with a map-side partial aggregate: a dispute with very
-    many rows never gathers in one task.
+    many rows never gathers in one task. With ``per``, one for each value of
+    these columns.
     """
-    cols = DISPUTE_DYADS.fieldNames()
+    cols, key = DISPUTE_DYADS.fieldNames(), [*DISPUTE_ROW_KEY, *per]
     keyed = raw.select(*cols).where(
         F.col("disno").isNotNull()
         & F.col("statea").isNotNull()
@@ -180,8 +181,36 @@ def latest_dispute_revisions(raw: DataFrame) -> DataFrame:
         & F.col("year").isNotNull()
     )
     order = [k.alias(f"_o{i}") for i, k in enumerate(revision_order())]
-    payload = [F.col(c) for c in cols if c not in DISPUTE_ROW_KEY]
-    best = keyed.groupBy(*DISPUTE_ROW_KEY).agg(F.max(F.struct(*order, *payload)).alias("_w"))
+    payload = [F.col(c) for c in cols if c not in key]
+    best = keyed.groupBy(*key).agg(F.max(F.struct(*order, *payload)).alias("_w"))
     return best.select(
-        *[F.col(c) if c in DISPUTE_ROW_KEY else F.col(f"_w.{c}").alias(c) for c in cols]
+        *[F.col(c) if c in key else F.col(f"_w.{c}").alias(c) for c in cols]
+    )
+
+
+#: Columns whose changes between releases are reported.
+TRACKED = ["strtyr", "endyear", "outcome", "fatlev", "hihost", "rolea", "roleb", "severity", "severitya", "severityb"]
+
+
+def dispute_release_changes(raw: DataFrame) -> DataFrame:
+    """Every value that a release changed against the release before it that has the row.
+
+    A row is known by its dispute, sides and year; within a release its latest
+    revision counts. NaN is a missing value, and a value that appears or
+    vanishes is a change. One row per changed column, with both values as double.
+    """
+    versions = latest_dispute_revisions(raw, per=["release"])
+    values = [nan_to_null(F.col(c).cast("double")).alias(c) for c in TRACKED]
+    versions = versions.select(*DISPUTE_ROW_KEY, "release", F.struct(*values).alias("new"))
+    by_release = Window.partitionBy(*DISPUTE_ROW_KEY).orderBy("release")
+    pairs = versions.withColumns(
+        {"old": F.lag("new").over(by_release), "previous_release": F.lag("release").over(by_release)}
+    ).where(F.col("previous_release").isNotNull())
+    columns = [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value"))
+        for c in TRACKED
+    ]
+    changed = F.filter(F.array(*columns), lambda v: ~v["old_value"].eqNullSafe(v["new_value"]))
+    return pairs.select(*DISPUTE_ROW_KEY, "release", "previous_release", F.explode(changed).alias("v")).select(
+        *DISPUTE_ROW_KEY, "release", "previous_release", "v.*"
     )

@@ -9,7 +9,7 @@ share of the rows never gathers in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TRADE_KEY = ["state_lo", "state_hi", "year"]
@@ -108,3 +108,40 @@ def country_trade_presence(reconciled: DataFrame, codes: DataFrame) -> DataFrame
     present = reconciled.where(F.col("imports_lo").isNotNull() | F.col("imports_hi").isNotNull())
     sides = present.select("year", F.explode(F.array("state_lo", "state_hi")).alias("CCode"))
     return sides.join(codes, "CCode").select("iso3", "year").distinct()
+
+
+def fill_trade_gaps(reconciled: DataFrame) -> DataFrame:
+    """Imports of every state from every other, year by year without holes.
+
+    Each reconciled pair gives two series, ``importer`` from ``exporter``. A
+    series runs from its first figure to its last. Years without one lie
+    on the straight line between the figures around them, and ``gap_years``
+    is the length of their gap; it is 0 for reported figures. A negative figure
+    is missing. Every figure is joined only to the next one, by a window over the
+    years of one series, so all series spread over the cluster.
+    """
+    series = F.array(
+        F.struct(F.col("state_lo").alias("importer"), F.col("state_hi").alias("exporter"), F.col("imports_lo").alias("value")),
+        F.struct(F.col("state_hi").alias("importer"), F.col("state_lo").alias("exporter"), F.col("imports_hi").alias("value")),
+    )
+    figures = reconciled.select("year", F.explode(series).alias("s")).select("s.*", "year")
+    figures = figures.where((F.col("value") >= 0) & ~F.isnan("value") & F.col("year").isNotNull())
+    by_year = Window.partitionBy("importer", "exporter").orderBy("year")
+    spans = figures.select(
+        "importer",
+        "exporter",
+        "value",
+        F.col("year").alias("start"),
+        F.lead("year").over(by_year).alias("next"),
+        F.lead("value").over(by_year).alias("next_value"),
+    )
+    years = F.sequence("start", F.coalesce(F.col("next") - 1, F.col("start")))
+    step = (F.col("year") - F.col("start")) / (F.col("next") - F.col("start"))
+    reported = F.col("year") == F.col("start")
+    return spans.withColumn("year", F.explode(years)).select(
+        "importer",
+        "exporter",
+        "year",
+        F.when(reported, F.col("value")).otherwise(F.col("value") + (F.col("next_value") - F.col("value")) * step).alias("imports"),
+        F.when(reported, 0).otherwise(F.col("next") - F.col("start") - 1).alias("gap_years"),
+    )

@@ -255,6 +255,11 @@ def latest_dispute_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.latest_dispute_revisions(read_table(spark, data_dir, "dispute_dyads"))
 
 
+def dispute_release_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a later data release changed, before and after."""
+    return cleaning.dispute_release_changes(read_table(spark, data_dir, "dispute_dyads"))
+
+
 # ---------------------------------------------------------------- incremental
 
 
@@ -331,6 +336,13 @@ def trade_latest_reports(spark: SparkSession, data_dir: str, store: str | None =
     return table.read()
 
 
+def fill_trade_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly imports between every two states, with missing years interpolated and marked."""
+    from disputelens.operators.trade import fill_trade_gaps as fill
+
+    return fill(load_reconciled_trade(spark, data_dir))
+
+
 def profile_deliveries(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Add the trade reports to a stored profile, one delivery per year of reporting, and return the profile."""
     from pyspark.sql import functions as F
