@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from copy import deepcopy
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ HIDDEN = 16
 #: Every text is in one round; the network's copies are averaged after each.
 ROUNDS = 4
 #: A copy learns from about so many tokens in a round, or from all there are.
-COPY_TOKENS = 3_000_000
+COPY_TOKENS = 6_000_000
 #: Tokens scored side by side, and of these the tokens whose output is computed at once.
 SCORED, WINDOW = 1_000_000, 1 << 16
 
@@ -218,6 +218,15 @@ class Network:
         return out
 
 
+def _find(sorted_hashes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the hashes are in a sorted list, and their places in it."""
+    if not len(sorted_hashes):
+        return np.zeros(0, int), np.zeros(0, int)
+    at = np.minimum(np.searchsorted(sorted_hashes, hashes), len(sorted_hashes) - 1)
+    known = np.flatnonzero(sorted_hashes[at] == hashes)
+    return known, at[known]
+
+
 @dataclass
 class WordModel:
     """Frequent words by hash with their counts and place in the network, totals, and the network."""
@@ -232,17 +241,27 @@ class WordModel:
     rare_distinct: int
     network: Network | None = None
 
-    def look_up(self, chunk: Chunk) -> tuple[np.ndarray, ...]:
+    @cached_property
+    def named(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hashes, counts and places of the words that the network tells apart: a short list, searched first."""
+        own = self.places != RARE
+        return self.hashes[own], self.counts[own], self.places[own]
+
+    def look_up(self, chunk: Chunk, count_rare: bool = True) -> tuple[np.ndarray, ...]:
         """Of all words of a chunk with an end after each text: hash, count (-1 unless frequent), input and output.
 
-        The last array has the tokens of each text.
+        The last array has the tokens of each text. Without ``count_rare``,
+        only words that the network tells apart have a count.
         """
         words = chunk.words(lower=True)
         hashes = words.hashes()
-        at = np.minimum(np.searchsorted(self.hashes, hashes), max(0, len(self.hashes) - 1))
-        known = self.hashes[at] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
-        counts = np.where(known, self.counts[at], -1) if len(self.hashes) else np.full(len(hashes), -1)
-        output = np.where(known, self.places[at], RARE) if len(self.hashes) else np.full(len(hashes), RARE)
+        counts, output = np.full(len(hashes), -1), np.full(len(hashes), RARE)
+        known, at = _find(self.named[0], hashes)
+        counts[known], output[known] = self.named[1][at], self.named[2][at]
+        if count_rare:
+            rare = np.flatnonzero(output == RARE)
+            known, at = _find(self.hashes, hashes[rare])
+            counts[rare[known]] = self.counts[at]
         second = words.data[np.minimum(words.start + 1, words.end - 1)]
         groups = (words.data[words.start].astype(np.int64) * 37 + second) % (1 << GROUP_BITS)
         read = np.where(output == RARE, ENTRIES + groups, output)
@@ -273,7 +292,7 @@ def _train_network(model: WordModel, train: DataFrame, text: str) -> None:
         turn = TaskContext.get().partitionId()
         for batch in batches:
             for chunk in chunks(batch.column(0)):
-                read = words.value.look_up(chunk)[2]
+                read = words.value.look_up(chunk, count_rare=False)[2]
                 yield pa.record_batch({"round": pa.array([turn % ROUNDS]), "read": pa.array([read.astype("<u2").tobytes()])})
                 turn += 1
 
