@@ -40,29 +40,35 @@ HIDDEN = 16
 #: Every text is in one round; the network's copies are averaged after each.
 ROUNDS = 4
 #: A copy learns from about so many tokens in a round, or from all there are.
-COPY_TOKENS = 6_000_000
+COPY_TOKENS = 4_000_000
 #: Tokens scored side by side, and of these the tokens whose output is computed at once.
-SCORED, WINDOW = 1_000_000, 1 << 16
+SCORED, WINDOW = 800_000, 1 << 16
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_chance(x: np.ndarray, first: np.ndarray, target: np.ndarray, slope: bool) -> np.ndarray:
+def _log_chance(x: np.ndarray, first: np.ndarray, target: np.ndarray, slope: bool, width: int = 0) -> np.ndarray:
     """Log-probability of each list's target under softmax.
 
     ``x`` has the lists one after another, from ``first`` on; ``target`` are
-    positions in it. With ``slope``, it then holds that of the negative
-    log-probability.
+    positions in it, and ``width`` the length of all lists if it is the same.
+    With ``slope``, ``x`` then holds that of the negative log-probability.
     """
     np.clip(x, -60, 60, out=x)
     found = x[target]
     np.exp(x, out=x)
-    sums = np.add.reduceat(x, first) if len(first) else x
+    if width:  # lists of one length add up faster as a matrix
+        sums = x.reshape(-1, width) @ np.ones(width, x.dtype)
+    else:
+        sums = np.add.reduceat(x, first) if len(first) else x
     found -= np.log(sums)
-    if slope:
+    if slope and width:
+        x.reshape(-1, width)[:] /= sums[:, None]
+    elif slope:
         x /= np.repeat(sums, np.diff(np.append(first, len(x))))
+    if slope:
         x[target] -= 1
     return found
 
@@ -110,7 +116,7 @@ class Network:
         h, group, target = h[order], group[order].astype(np.int64), target[order]
         x = h @ p["classes"] + p["class_bias"]
         rows = np.arange(len(h)) * CLASSES
-        score = _log_chance(x.reshape(-1), rows, rows + group, grads is not None)
+        score = _log_chance(x.reshape(-1), rows, rows + group, grads is not None, CLASSES)
         if grads is not None:
             grads["classes"] += h.T @ x
             grads["class_bias"] += x.sum(axis=0)
