@@ -322,6 +322,17 @@ def partners_and_enemies_by_decade(
     return ranked.select("iso3", "decade", "relation", F.col("rank").cast("int").alias("rank"), "other", "weight")
 
 
+def allied_pairs(alliances: DataFrame, codes: DataFrame) -> DataFrame:
+    """Two different countries (lo < hi) and the year of every alliance row between them."""
+    a = codes.select(F.col("CCode").alias("_ka"), F.col("iso3").alias("_ia"))
+    b = codes.select(F.col("CCode").alias("_kb"), F.col("iso3").alias("_ib"))
+    members = alliances.select("ccode1", "ccode2", "year")
+    mapped = members.join(a, F.col("ccode1") == a["_ka"]).join(b, F.col("ccode2") == b["_kb"])
+    return mapped.where(F.col("_ia") != F.col("_ib")).select(
+        F.least("_ia", "_ib").alias("state_lo"), F.greatest("_ia", "_ib").alias("state_hi"), "year"
+    )
+
+
 def relation_edges(
     conflicts: DataFrame, reconciled: DataFrame, alliances: DataFrame, codes: DataFrame
 ) -> DataFrame:
@@ -332,17 +343,7 @@ def relation_edges(
     war = conflict_pairs(conflicts).select(
         F.lit("conflict").alias("relation"), "state_lo", "state_hi", F.col("Year").alias("year")
     )
-    a = codes.select(F.col("CCode").alias("_ka"), F.col("iso3").alias("_ia"))
-    b = codes.select(F.col("CCode").alias("_kb"), F.col("iso3").alias("_ib"))
-    ally = alliances.select("ccode1", "ccode2", "year").join(a, F.col("ccode1") == a["_ka"]).join(
-        b, F.col("ccode2") == b["_kb"]
-    )
-    ally = ally.where(F.col("_ia") != F.col("_ib")).select(
-        F.lit("alliance").alias("relation"),
-        F.least("_ia", "_ib").alias("state_lo"),
-        F.greatest("_ia", "_ib").alias("state_hi"),
-        "year",
-    )
+    ally = allied_pairs(alliances, codes).withColumn("relation", F.lit("alliance"))
     return trade.unionByName(war).unionByName(ally).distinct()
 
 

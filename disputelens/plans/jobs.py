@@ -514,6 +514,33 @@ def trade_partner_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined.trade_partner_shares(load_reconciled_trade(spark, data_dir), load_iso_codes(spark, data_dir))
 
 
+def trade_network_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each country is in every year's trade network."""
+    from disputelens.operators import centrality
+
+    return centrality.trade_network_centrality(trade_partner_shares(spark, data_dir))
+
+
+def spending_precedents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier courses of spending most like each country's current one, and the conflicts that followed."""
+    from disputelens.operators import precedents
+
+    return precedents.spending_precedents(load_clean_spending(spark, data_dir), load_conflicts(spark, data_dir))
+
+
+def dyad_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trade, spending, alliance, conflicts and years of peace of every two countries by year."""
+    from disputelens.operators import panel
+
+    return panel.dyad_year_panel(
+        load_conflicts(spark, data_dir),
+        load_reconciled_trade(spark, data_dir),
+        read_table(spark, data_dir, "alliance_years"),
+        load_clean_spending(spark, data_dir),
+        load_iso_codes(spark, data_dir),
+    )
+
+
 def military_buildups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's runs of rising military spending, ranked by growth."""
     from disputelens.operators import spending

@@ -53,7 +53,7 @@ def reference_sql(job: str) -> str:
     blocks = [f"{name} AS (\n{_block(name)[1]}\n)" for name in _ordered(needs)]
     if not blocks:
         return body
-    prefix = "WITH " + ",\n".join(blocks)
+    prefix = "WITH RECURSIVE " + ",\n".join(blocks)
     if body[:4].upper() == "WITH":
         return f"{prefix},\n{body[4:].lstrip()}"
     return f"{prefix}\n{body}"
