@@ -43,34 +43,32 @@ ROUNDS = 4
 COPY_TOKENS = 4_000_000
 #: Tokens scored side by side, and of these the tokens whose output is computed at once.
 SCORED, WINDOW = 800_000, 1 << 16
+#: Tokens whose class is predicted at once, so that their scores stay in a core's cache.
+BLOCK = 1 << 10
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def _log_chance(x: np.ndarray, first: np.ndarray, target: np.ndarray, slope: bool, width: int = 0) -> np.ndarray:
-    """Log-probability of each list's target under softmax.
+def _predict(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, target: np.ndarray, slope: bool) -> tuple:
+    """Log-probability of each row's target among the same entries under softmax.
 
-    ``x`` has the lists one after another, from ``first`` on; ``target`` are
-    positions in it, and ``width`` the length of all lists if it is the same.
-    With ``slope``, ``x`` then holds that of the negative log-probability.
+    With ``slope``, the second value is that of the negative log-probability
+    in the scores of all entries.
     """
+    x = h @ weights.T
+    x += bias
     np.clip(x, -60, 60, out=x)
-    found = x[target]
+    places = np.arange(0, x.size, x.shape[1]) + target
+    found = x.reshape(-1)[places]
     np.exp(x, out=x)
-    if width:  # lists of one length add up faster as a matrix
-        sums = x.reshape(-1, width) @ np.ones(width, x.dtype)
-    else:
-        sums = np.add.reduceat(x, first) if len(first) else x
+    sums = x @ np.ones(x.shape[1], x.dtype)
     found -= np.log(sums)
-    if slope and width:
-        x.reshape(-1, width)[:] /= sums[:, None]
-    elif slope:
-        x /= np.repeat(sums, np.diff(np.append(first, len(x))))
     if slope:
-        x[target] -= 1
-    return found
+        x *= (1 / sums)[:, None]
+        x.reshape(-1)[places] -= 1
+    return found, x
 
 
 class Network:
@@ -109,36 +107,31 @@ class Network:
 
     def output(self, h: np.ndarray, target: np.ndarray, grads: dict[str, np.ndarray] | None = None) -> tuple:
         """Log-probabilities of the targets, and with ``grads`` the slope of their negative sum in ``h``."""
-        p, slope = self.p, None
+        p, learn = self.p, grads is not None
         group = np.sqrt(target).astype(np.uint8)
         order = np.argsort(group, kind="stable")
         # in order of class, the words of one class are next to each other
         h, group, target = h[order], group[order].astype(np.int64), target[order]
-        x = h @ p["classes"] + p["class_bias"]
-        rows = np.arange(len(h)) * CLASSES
-        score = _log_chance(x.reshape(-1), rows, rows + group, grads is not None, CLASSES)
-        if grads is not None:
-            grads["classes"] += h.T @ x
-            grads["class_bias"] += x.sum(axis=0)
-            slope = x @ p["classes"].T
-        first = np.append(0, np.cumsum(2 * group + 1))
-        x = np.empty(first[-1], np.float32)
+        score, slope = np.empty(len(h), np.float32), np.empty_like(h) if learn else None
+        for first in range(0, len(h), BLOCK):
+            some = slice(first, first + BLOCK)
+            score[some], x = _predict(h[some], p["classes"].T, p["class_bias"], group[some], learn)
+            if learn:
+                grads["classes"] += h[some].T @ x
+                grads["class_bias"] += x.sum(axis=0)
+                slope[some] = x @ p["classes"].T
         ends = np.cumsum(np.bincount(group, minlength=CLASSES)).tolist()
-        # rows, entries and lists of each class
-        parts = [
-            (slice(a, b), slice(c * c, (c + 1) ** 2), x[first[a] : first[b]].reshape(b - a, 2 * c + 1))
-            for c, (a, b) in enumerate(zip([0, *ends], ends, strict=False))
-            if a < b
-        ]
-        for some, own, lists in parts:
-            np.matmul(h[some], p["members"][own].T, out=lists)
-            lists += p["member_bias"][own]
-        score += _log_chance(x, first[:-1], first[:-1] + target - group * group, grads is not None)
-        if grads is not None:
-            for some, own, lists in parts:
-                grads["members"][own] += lists.T @ h[some]
-                grads["member_bias"][own] += lists.sum(axis=0)
-                slope[some] += lists @ p["members"][own]
+        for c, (first, end) in enumerate(zip([0, *ends], ends, strict=False)):
+            if first == end:
+                continue
+            some, own = slice(first, end), slice(c * c, (c + 1) ** 2)
+            found, x = _predict(h[some], p["members"][own], p["member_bias"][own], target[some] - c * c, learn)
+            score[some] += found
+            if learn:
+                grads["members"][own] += x.T @ h[some]
+                grads["member_bias"][own] += x.sum(axis=0)
+                slope[some] += x @ p["members"][own]
+        if learn:
             slope[order] = slope.copy()
         score[order] = score.copy()
         return score, slope
@@ -176,10 +169,11 @@ class Network:
                 d_states[t, :, 2 * HIDDEN :] *= reset[t]
                 back = (d * keep[t] + d_states[t] @ self.p["state"].T) * (read[first + t] != END)[:, None]
             grads["state"] += before.reshape(-1, HIDDEN).T @ d_states.reshape(-1, 3 * HIDDEN)
-            found, place = np.unique(read[first : first + window], return_inverse=True)
-            cells = place.reshape(-1, 1) * (3 * HIDDEN) + np.arange(3 * HIDDEN)
-            sums = np.bincount(cells.ravel(), d_inputs.ravel(), len(found) * 3 * HIDDEN)
-            grads["inputs"] = sums.reshape(-1, 3 * HIDDEN).astype(np.float32)
+            words = read[first : first + window].ravel()
+            order = np.argsort(words, kind="stable")
+            starts = np.flatnonzero(np.append(True, np.diff(words[order]) != 0))
+            found = words[order[starts]]
+            grads["inputs"] = np.add.reduceat(d_inputs.reshape(-1, 3 * HIDDEN)[order], starts, axis=0)
             for k, g in grads.items():
                 rows = found if k == "inputs" else slice(None)  # only words that were read learn to be read
                 g /= streams
