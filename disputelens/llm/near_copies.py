@@ -129,7 +129,8 @@ def link_fingerprints(prints: DataFrame, max_bits: int = 3, crowd: int = 500) ->
     # a part is the number of a byte and its value
     parts = F.expr("if(crowded, transform(sequence(0, 3), i -> 256L * i + (shiftright(other, 8 * i) & 255L)), array(-1L))")
     entries = entries.join(crowded, "key", "left").withColumn("part", F.explode(parts))
-    left = entries.where("not set").select("key", "part", F.col("fp").alias("src"))
+    # Spark takes the 66 entries of a fingerprint for one row, so it would broadcast far more than its limit
+    left = entries.where("not set").select("key", "part", F.col("fp").alias("src")).hint("merge")
     right = entries.where("set or whole").select("key", "part", F.col("fp").alias("dst"), "whole")
     close = F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits
     once = ~F.col("whole") | (F.col("src") < F.col("dst"))

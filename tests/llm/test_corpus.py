@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from disputelens.llm import decontaminate, host_rules, language_model, near_copies, packing, passages, pieces
 from disputelens.llm.language import LanguageModel
@@ -92,6 +93,13 @@ def test_links_are_all_pairs_within_three_bits(spark, crowd):
     assert {tuple(sorted(r)) for r in rows} == want
 
 
+def test_entries_of_fingerprints_are_never_broadcast(spark):
+    links = near_copies.link_fingerprints(spark.range(1000).select(F.col("id").alias("fp")))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    joins = re.findall(r"(\w+Join) \[(\w+)#\d+L?, (part)?", plan)
+    assert ("SortMergeJoin", "key", "part") in joins and ("BroadcastHashJoin", "key", "part") not in joins
+
+
 def test_quality_rules(spark):
     good, bad = prose(1, 80), "same word again " * 30
     rows = [(i, good, "fine") for i in range(20)] + [(20 + i, bad, "junk") for i in range(60)]
