@@ -47,19 +47,23 @@ SCORED, WINDOW = 800_000, 1 << 16
 BLOCK = 1 << 10
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _with_bias(weights: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, bool]:
+    """One row per entry, its bias last, and whether a state can give any entry a score beyond 59."""
+    rows = np.column_stack([weights, bias])
+    # no number of a state is beyond one
+    return rows, bool((np.abs(rows) @ np.ones(rows.shape[1], rows.dtype)).max() > 59)
 
 
-def _predict(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, target: np.ndarray, slope: bool) -> tuple:
+def _predict(h: np.ndarray, weights: np.ndarray, clip: bool, target: np.ndarray, slope: bool) -> tuple:
     """Log-probability of each row's target among the same entries under softmax.
 
-    With ``slope``, the second value is that of the negative log-probability
-    in the scores of all entries.
+    The last column of ``h`` is one and meets the bias. With ``slope``, the
+    second value is that of the negative log-probability in the scores of all
+    entries.
     """
     x = h @ weights.T
-    x += bias
-    np.clip(x, -60, 60, out=x)
+    if clip:
+        np.clip(x, -60, 60, out=x)
     places = np.arange(0, x.size, x.shape[1]) + target
     found = x.reshape(-1)[places]
     np.exp(x, out=x)
@@ -98,12 +102,26 @@ class Network:
         ends = np.cumsum([x.size for x in self.p.values()])
         self.p = {k: x.reshape(v.shape).copy() for (k, v), x in zip(self.p.items(), np.split(numbers, ends[:-1]), strict=True)}
 
-    def step(self, h: np.ndarray, read: np.ndarray) -> tuple[np.ndarray, ...]:
-        a, b = self.p["inputs"][read], h @ self.p["state"]
-        gates = _sigmoid(a[:, : 2 * HIDDEN] + b[:, : 2 * HIDDEN])
-        reset, keep = gates[:, :HIDDEN], gates[:, HIDDEN:]
-        new = np.tanh(a[:, 2 * HIDDEN :] + reset * b[:, 2 * HIDDEN :])
-        return new + keep * (h - new), reset, keep, new, b[:, 2 * HIDDEN :]
+    def cell(self) -> tuple[np.ndarray, np.ndarray]:
+        """What ``step`` reads: inputs and state weights, apart for reset, keep and new."""
+        return tuple(np.stack(np.split(self.p[k], 3, axis=1)) for k in ("inputs", "state"))
+
+    @staticmethod
+    def step(cell: tuple[np.ndarray, np.ndarray], h: np.ndarray, read: np.ndarray) -> tuple[np.ndarray, ...]:
+        a, b = cell[0].take(read, axis=1), h @ cell[1]
+        gates = a[:2]
+        gates += b[:2]
+        # the sigmoid, in place
+        np.exp(np.negative(gates, out=gates), out=gates)
+        gates += 1
+        reset, keep = np.divide(1, gates, out=gates)
+        new = a[2]
+        new += reset * b[2]
+        np.tanh(new, out=new)
+        h = h - new
+        h *= keep
+        h += new
+        return h, reset, keep, new, b[2]
 
     def output(self, h: np.ndarray, target: np.ndarray, grads: dict[str, np.ndarray] | None = None) -> tuple:
         """Log-probabilities of the targets, and with ``grads`` the slope of their negative sum in ``h``."""
@@ -111,21 +129,26 @@ class Network:
         group = np.sqrt(target).astype(np.uint8)
         order = np.argsort(group, kind="stable")
         # in order of class, the words of one class are next to each other
-        h, group, target = h[order], group[order].astype(np.int64), target[order]
+        group, target = group[order].astype(np.int64), target[order]
         score, slope = np.empty(len(h), np.float32), np.empty_like(h) if learn else None
+        biased = np.ones((len(h), HIDDEN + 1), np.float32)
+        biased[:, :HIDDEN] = h[order]
+        h = biased[:, :HIDDEN]
+        classes, clip = _with_bias(p["classes"].T, p["class_bias"])
         for first in range(0, len(h), BLOCK):
             some = slice(first, first + BLOCK)
-            score[some], x = _predict(h[some], p["classes"].T, p["class_bias"], group[some], learn)
+            score[some], x = _predict(biased[some], classes, clip, group[some], learn)
             if learn:
                 grads["classes"] += h[some].T @ x
                 grads["class_bias"] += x.sum(axis=0)
                 slope[some] = x @ p["classes"].T
+        members, clip = _with_bias(p["members"], p["member_bias"])
         ends = np.cumsum(np.bincount(group, minlength=CLASSES)).tolist()
         for c, (first, end) in enumerate(zip([0, *ends], ends, strict=False)):
             if first == end:
                 continue
             some, own = slice(first, end), slice(c * c, (c + 1) ** 2)
-            found, x = _predict(h[some], p["members"][own], p["member_bias"][own], target[some] - c * c, learn)
+            found, x = _predict(biased[some], members[own], clip, target[some] - c * c, learn)
             score[some] += found
             if learn:
                 grads["members"][own] += x.T @ h[some]
@@ -146,12 +169,12 @@ class Network:
         # the last stream is filled up from the beginning
         read, write = (np.resize(x, steps * streams).reshape(streams, steps).T for x in (read, write))
         mean, square = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
-        h = np.zeros((streams, HIDDEN), np.float32)
+        h, cell = np.zeros((streams, HIDDEN), np.float32), self.cell()
         for n, first in enumerate(range(0, steps, window), 1):
             grads, saved, states = {k: np.zeros_like(v) for k, v in self.p.items() if k != "inputs"}, [], []
             for x in read[first : first + window]:
                 before = h * (x != END)[:, None]  # a new text starts from nothing
-                h, *gates = self.step(before, x)
+                h, *gates = self.step(cell, before, x)
                 saved.append((before, *gates))
                 states.append(h)
             _, slopes = self.output(np.concatenate(states), write[first : first + window].ravel().astype(int), grads)
@@ -159,16 +182,16 @@ class Network:
             of_new, of_keep = (1 - keep) * (1 - new * new), (before - new) * keep * (1 - keep)
             of_reset = inner * reset * (1 - reset)
             slopes, back = slopes.reshape(new.shape), np.zeros_like(h)
-            d_inputs = np.empty((*new.shape[:2], 3 * HIDDEN), np.float32)
-            d_states = np.empty_like(d_inputs)
+            d_states, d_news = np.empty((*new.shape[:2], 3 * HIDDEN), np.float32), np.empty_like(new)
             for t in range(len(states) - 1, -1, -1):
                 d = slopes[t] + back
-                d_new = d * of_new[t]
-                d_inputs[t] = np.concatenate([d_new * of_reset[t], d * of_keep[t], d_new], axis=1)
-                d_states[t] = d_inputs[t]
-                d_states[t, :, 2 * HIDDEN :] *= reset[t]
+                d_new = np.multiply(d, of_new[t], out=d_news[t])
+                np.concatenate([d_new * of_reset[t], d * of_keep[t], d_new * reset[t]], axis=1, out=d_states[t])
                 back = (d * keep[t] + d_states[t] @ self.p["state"].T) * (read[first + t] != END)[:, None]
             grads["state"] += before.reshape(-1, HIDDEN).T @ d_states.reshape(-1, 3 * HIDDEN)
+            # inputs are added to the state's part, but for what the reset gate lets through
+            d_inputs = d_states
+            d_inputs[:, :, 2 * HIDDEN :] = d_news
             words = read[first : first + window].ravel()
             order = np.argsort(words, kind="stable")
             starts = np.flatnonzero(np.append(True, np.diff(words[order]) != 0))
@@ -188,6 +211,8 @@ class Network:
                 change = np.divide(m, size, out=size)
                 change *= (rate + (last - rate) * first / steps) / (1 - 0.9**n)
                 self.p[k][rows] -= change
+            cell[0][:, found] = np.stack(np.split(self.p["inputs"][found], 3, axis=1))
+            cell = cell[0], np.stack(np.split(self.p["state"], 3, axis=1))
 
     def score(self, read: np.ndarray, write: np.ndarray, first: np.ndarray) -> np.ndarray:
         """Natural log-probability of every text; text i is tokens first[i] to first[i + 1].
@@ -200,13 +225,13 @@ class Network:
         starts, sizes = first[:-1][order], sizes[order]
         # texts longer than t, for every t
         active = len(sizes) - np.cumsum(np.bincount(sizes, minlength=1))[:-1]
-        total, h = np.zeros(len(order)), np.zeros((len(order), HIDDEN), np.float32)
+        total, h, cell = np.zeros(len(order)), np.zeros((len(order), HIDDEN), np.float32), self.cell()
         cuts = np.flatnonzero(np.diff(np.cumsum(active) // WINDOW)) + 1
         for steps in np.split(np.arange(len(active)), cuts):
             states, tokens = [], []
             for t in steps.tolist():
                 now = starts[: active[t]] + t
-                h = self.step(h[: active[t]], read[now])[0]
+                h = self.step(cell, h[: active[t]], read[now])[0]
                 states.append(h)
                 tokens.append(now)
             if states:

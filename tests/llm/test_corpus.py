@@ -241,6 +241,16 @@ def test_network_scores_equal_a_step_by_step_reading():
         assert score == pytest.approx(total, rel=1e-4)
 
 
+def test_network_limits_only_scores_that_could_overflow():
+    net = language_model.Network(np.ones(language_model.ENTRIES))
+    h, target = np.full((3, language_model.HIDDEN), 0.5, np.float32), np.array([5, 5, 7])
+    for weight, limited in ((7.0, 56.0), (50.0, 60.0)):
+        # entry 5 is in a class of five, whose other entries score zero
+        net.p["members"][5], net.p["member_bias"][:] = weight, 0
+        found = net.output(h, target)[0] - np.log(5 / language_model.ENTRIES)
+        assert found == pytest.approx([0, 0, -limited], rel=1e-4, abs=1e-4)
+
+
 def test_language_model_counts_and_beats_word_frequency(spark, docs, texts):
     ordered = [" ".join(WORDS[(i + k) % len(WORDS)] for k in range(200)) for i in range(150)]
     train = spark.createDataFrame([(t,) for t in ordered], "text string")
