@@ -12,19 +12,20 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 
-from disputelens.llm.pieces import encode_by_word
-
-#: How the byte-level ranks files split text before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: The pattern never joins a character to white space after it, so these parts can be encoded by themselves.
-PART = re.compile(r"\s+\S*|\S+")
+#: How the byte-level ranks files split text before merging, given parts that ``CUT`` ends. A run of the control
+#: characters 1C to 1F begins a new token, together with a space before it.
+PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[\x1C-\x1F]*[^\s\p{L}\p{N}\x1C-\x1F]+| ?[\x1C-\x1F]+|\s+"
+#: The last of several white-space characters belongs to what follows. Cutting the text before it costs much less than
+#: looking ahead in the pattern, and has no limit on their number.
+CUT = re.compile(r"[^\S\x1C-\x1F](?=[^\S\x1C-\x1F][\S\x1C-\x1F])")
 
 SCHEMA = """ids binary, positions binary, n_rows int, row_length int, segment_ends array<int>,
             documents array<long>, document_offsets array<long>"""
@@ -35,6 +36,21 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def encoder(ranks: dict[bytes, int]) -> Callable[[str], array]:
+    """A function that gives the token ids of a text."""
+    encode = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    def run(text: str) -> array:
+        ids, start = array("I"), 0
+        for cut in CUT.finditer(text):
+            ids.extend(encode(text[start : cut.end()]))
+            start = cut.end()
+        ids.extend(encode(text[start:]))
+        return ids
+
+    return run
+
+
 class FreeSpace:
     """Open rows by free space; finds the least space of at least a given size."""
 
@@ -111,20 +127,18 @@ def pack_tokens(
     end = max(ranks.value.values()) + 1
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], list[int | None]]]:
-        encoder = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        encode = encoder(ranks.value)
         tokens, keys, held = [], [], 0
         for batch in batches:
-            names, texts = batch.column(0).to_pylist(), batch.column(1)
-            for at in range(0, len(names), 2000):
-                marked = [PART.findall(t) for t in texts[at : at + 2000].to_pylist()]
-                ids, offsets = encode_by_word(marked, lambda words: map(encoder.encode_ordinary, words))
-                for name, a, b in zip(names[at : at + 2000], offsets[:-1], offsets[1:], strict=True):
-                    tokens.append(np.append(ids[a:b], end).astype("<u4"))
-                    keys.append(name)
-                    held += b - a + 1
-                    if held >= block_tokens:
-                        yield tokens, keys
-                        tokens, keys, held = [], [], 0
+            for name, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                ids = encode(value.as_py())
+                ids.append(end)
+                tokens.append(np.array(ids, "<u4"))
+                keys.append(name)
+                held += len(ids)
+                if held >= block_tokens:
+                    yield tokens, keys
+                    tokens, keys, held = [], [], 0
         if tokens:
             yield tokens, keys
 

@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
@@ -165,6 +166,24 @@ def test_packed_tokens_give_back_every_document(docs, texts):
     }
 
 
+def test_tokens_end_where_the_published_pattern_ends_them():
+    ranks = packing.load_ranks(tokenizer("byte_bpe_50k.tiktoken"))
+    pattern = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    published = tiktoken.Encoding("published", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    encode = packing.encoder(ranks)
+    for signs in itertools.product([" ", "\n", "\u3000", "the", "é", "12", "'ll", "!"], repeat=5):
+        assert encode("".join(signs)).tolist() == published.encode_ordinary("".join(signs))
+
+
+def test_packed_tokens_of_very_long_white_space(spark):
+    ranks = tokenizer("byte_bpe_50k.tiktoken")
+    spelled = {i: t for t, i in packing.load_ranks(ranks).items()}
+    text = " " * 2_000_000 + "x"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    ids = np.concatenate([np.frombuffer(m.ids, "<u4") for m in packing.pack_tokens(docs, ranks, rows=2000).collect()])
+    assert b"".join(spelled.get(i, b"") for i in ids.tolist()).decode() == text
+
+
 def test_best_fit_takes_the_tightest_row():
     rows = packing.best_fit(np.array([6, 5, 4, 3, 2]), 10)
     assert sorted(map(sorted, rows)) == [[0, 2], [1, 3, 4]]
