@@ -94,7 +94,8 @@ class Scratch:
 
     def __init__(self, label: str):
         self.label = label
-        self.paths: dict[int, str] = {}
+        # each table is held with its path, so that no later one gets its id
+        self.tables: dict[int, tuple[DataFrame, str]] = {}
 
     def __enter__(self) -> Scratch:
         return self
@@ -102,17 +103,18 @@ class Scratch:
     def table(self, df: DataFrame) -> DataFrame:
         path = scratch_path(df.sparkSession, self.label)
         stored = _store(df, path)
-        self.spark, self.paths[id(stored)] = df.sparkSession, path
+        self.spark, self.tables[id(stored)] = df.sparkSession, (stored, path)
         return stored
 
     def drop(self, df: DataFrame) -> None:
         """Remove a table of this job that no later step reads."""
-        _delete(self.spark, self.paths.pop(id(df)))
+        _delete(self.spark, self.tables.pop(id(df))[1])
 
     def result(self, df: DataFrame) -> DataFrame:
         """Store ``df`` outside the job's own tables, which can then go."""
         return cut_lineage(df, f"{self.label}_result")
 
     def __exit__(self, *_: object) -> None:
-        while self.paths:
-            _delete(self.spark, self.paths.popitem()[1])
+        while self.tables:
+            _, path = self.tables.popitem()[1]
+            _delete(self.spark, path)

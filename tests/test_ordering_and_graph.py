@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import random
+import weakref
 
 import numpy as np
 import pytest
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from disputelens.operators import graph
 from disputelens.operators.graph import connected_components
 from disputelens.operators.ordering import number_rows, running_total
-from disputelens.session import shared_dir
+from disputelens.session import Scratch, shared_dir
 
 
 def test_running_total_matches_python(spark):
@@ -137,3 +139,13 @@ def test_components_leave_only_their_result(spark):
     connected_components(edges)
     left = [f.getPath().getName() for f in files.listStatus(folder)]
     assert not [x for x in left if x.startswith("components-")]
+
+
+def test_scratch_holds_its_tables_until_they_are_removed(spark):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(f"{shared_dir(spark)}/disputelens")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    with Scratch("unnamed") as scratch:
+        tables = [weakref.ref(scratch.table(spark.range(1))) for _ in range(3)]
+        gc.collect()
+        assert all(t() is not None for t in tables)  # or a later table could get the same id
+    assert not [f for f in files.listStatus(folder) if f.getPath().getName().startswith("unnamed-")]
