ally_support_in_conflicts: stop shuffling the joined result

Symptom: ally_support_in_conflicts shuffled 2 MB for 28,629 result rows and 48 MB for 2.1 million; the result grows faster than the tables, and the cost followed it.
Evidence: After the join with the alliances every result row was shuffled again (23 of 48 MB) to look up what the ally did. The disputes were read three times, and each pact was counted once per direction.
Fix: Each conflict gathers its targets, defenders and attackers in one aggregate, at most one entry per country, so the response is known where the pacts are joined. Pacts are counted once per pair of countries, then given to both.
Effect: at 1 GB of input CPU 709 -> 333 s, shuffle 1.29 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.07 GB, longest task 22 -> 11 s, peak JVM execution memory of a task 512 -> 75 MB; at 6 GB of input CPU 3316 -> 979 s, shuffle 11.59 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 0.44 GB, longest task 52 -> 56 s, peak JVM execution memory of a task 474 -> 235 MB; with hot keys, at 1 GB of input CPU 791 -> 415 s, shuffle 1.60 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.07 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 512 -> 80 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from disputelens.operators.conflicts import stack_roles
+from disputelens.operators.conflicts import stack_roles, unordered_pair
 from disputelens.schemas import DISPUTE_ROW_KEY
 
 OBLIGATIONS = ["defense", "neutrality", "nonaggression", "entente"]
@@ -66,34 +66,41 @@ def ally_support_in_conflicts(conflicts: DataFrame, alliances: DataFrame, codes:
     conflict; its allies are those of the year in which the conflict began.
     An ally that fought on both sides counts as a defender. ``codes`` maps
     ``CCode`` to a non-null ``iso3``.
+
+    Each conflict keeps the states of either side, at most all countries, so an
+    ally's response is known where the pacts are joined and the result, far
+    longer than the inputs, is never shuffled.
     """
-    roles = stack_roles(conflicts).groupBy("Conflict_ID", "Statecode").agg(
-        F.max(F.col("Role") == 3).alias("is_target"),
-        F.max(F.col("Role").isin(3, 4)).alias("defends"),
-        F.max(F.col("Role").isin(1, 2)).alias("attacks"),
-    )
-    starts = conflicts.groupBy("Conflict_ID").agg(F.min("Start_Year").alias("year"))
-    targets = roles.where("is_target").join(starts, "Conflict_ID").select(
-        "Conflict_ID", F.col("Statecode").alias("target"), "year"
+    state, role = F.col("Statecode"), F.col("Role")
+    sides = stack_roles(conflicts).groupBy("Conflict_ID").agg(
+        F.min("Start_Year").alias("year"),
+        F.collect_set(F.when(role == 3, state)).alias("targets"),
+        F.collect_set(F.when(role.isin(3, 4), state)).alias("defenders"),
+        F.collect_set(F.when(role.isin(1, 2), state)).alias("attackers"),
     )
+    targets = sides.where("Conflict_ID is not null").withColumn("target", F.explode("targets")).drop("targets")
 
     one = codes.select(F.col("CCode").alias("ccode1"), F.col("iso3").alias("iso1"))
     two = codes.select(F.col("CCode").alias("ccode2"), F.col("iso3").alias("iso2"))
     pacts = alliances.where("defense = 1").select("ccode1", "ccode2", "year", "pact_id")
     pacts = pacts.join(one, "ccode1").join(two, "ccode2").where("iso1 <> iso2")
-    directions = F.array(
-        F.struct(F.col("iso1").alias("target"), F.col("iso2").alias("ally")),
-        F.struct(F.col("iso2").alias("target"), F.col("iso1").alias("ally")),
-    )
-    allies = (
-        pacts.select("year", "pact_id", F.explode(directions).alias("pair"))
-        .select("pair.*", "year", "pact_id")
+    lo, hi = unordered_pair("iso1", "iso2")
+    pairs = (
+        pacts.select(lo.alias("lo"), hi.alias("hi"), "year", "pact_id")
         .distinct()
-        .groupBy("target", "ally", "year")
+        .groupBy("lo", "hi", "year")
         .agg(F.count("pact_id").alias("n_pacts"))
     )
+    directions = F.array(
+        F.struct(F.col("lo").alias("target"), F.col("hi").alias("ally")),
+        F.struct(F.col("hi").alias("target"), F.col("lo").alias("ally")),
+    )
+    allies = pairs.select("year", "n_pacts", F.explode(directions).alias("pair")).select("pair.*", "year", "n_pacts")
 
-    acted = roles.select("Conflict_ID", F.col("Statecode").alias("ally"), "defends", "attacks")
-    found = targets.join(allies, ["target", "year"]).join(acted, ["Conflict_ID", "ally"], "left")
-    response = F.when(F.col("defends"), "defended").when(F.col("attacks"), "opposed").otherwise("absent")
+    response = (
+        F.when(F.array_contains("defenders", F.col("ally")), "defended")
+        .when(F.array_contains("attackers", F.col("ally")), "opposed")
+        .otherwise("absent")
+    )
+    found = targets.join(allies, ["target", "year"])
     return found.select("Conflict_ID", "target", "ally", "n_pacts", response.alias("response"))

@@ -67,6 +67,20 @@ def test_allies_defend_oppose_or_stay_out(spark, fights, codes):
     ]
 
 
+def test_ally_support_with_missing_values(spark, codes):
+    fights = [
+        (None, "AAA", "BBB", 1950, 1950, 1950, 1, 3, 1.0, 1.0),  # without an id it is no conflict
+        (1, "AAA", "BBB", 1951, 1951, 1951, 1, 3, 1.0, 1.0),
+        (1, None, None, 1950, 1950, 1950, 3, 4, 1.0, 1.0),  # counts for the year in which the conflict began
+        (1, "CCC", "BBB", 1951, None, 1951, None, None, 1.0, 1.0),
+        (2, "AAA", "BBB", 1950, None, 1950, 1, 3, 1.0, 1.0),
+    ]
+    pacts = [(10, 2, 3, 1950, 1), (None, 3, 2, 1950, 1), (None, 2, 1, 1950, 1), (11, 2, 4, None, 1), (12, None, 2, 1950, 1)]
+    table = spark.createDataFrame(pacts, "pact_id long, ccode1 int, ccode2 int, year int, defense int")
+    found = alliances.ally_support_in_conflicts(spark.createDataFrame(fights, CONFLICT_ROW), table, codes)
+    assert rows(found, "ally") == [(1, "BBB", "AAA", 0, "opposed"), (1, "BBB", "CCC", 1, "absent")]
+
+
 @pytest.fixture(scope="module")
 def yearly_trade(spark):
     figures = [

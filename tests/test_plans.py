@@ -30,3 +30,9 @@ def test_no_python_functions_in_any_plan(spark, data_root):
     for name in ["conflict_involvement", "conflict_detail", "profile_quantiles", "trade_state_year_totals"]:
         plan = _plan(getattr(jobs, name)(spark, folder))
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_ally_responses_need_one_scan_and_no_shuffle_of_the_result(spark, data_root):
+    plan = _plan(jobs.ally_support_in_conflicts(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("FileScan parquet [disno") == 1
+    assert "Exchange" not in plan[: plan.index("Join [target")]
