merge_dispute_release: recompute touched years once for waiting releases

Symptom: merge_dispute_release shuffled 331 MB for a disputes table of 12 MB.
Evidence: After every release the stored table was recomputed for all years that release touched. A later release holds a hundredth of the rows but touches nearly every year, so each one shuffled the whole history twice more (97 MB a release).
Fix: Releases that are at hand together are still filed one by one in the log; the years that any of them touches are then recomputed once. A single delivery is merged as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 610 -> 401 s, shuffle 3.32 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.59 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1456 -> 988 s, shuffle 19.96 -> 7.53 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.34 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 632 -> 408 s, shuffle 3.31 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.59 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -27,9 +27,9 @@ def dispute_store(spark: SparkSession, path: str) -> RevisionStore:
     )
 
 
-def merge_dispute_batch(store: RevisionStore, batch: DataFrame) -> None:
-    """Merge one batch of raw dispute rows; a newer revision replaces an older one."""
-    store.merge(batch)
+def merge_dispute_batch(store: RevisionStore, *batches: DataFrame) -> None:
+    """Merge one or more batches of raw dispute rows; a newer revision replaces an older one."""
+    store.merge(*batches)
 
 
 def current_conflicts(store: RevisionStore, countries: DataFrame, unique: bool = False) -> DataFrame:
@@ -43,12 +43,12 @@ def merge_releases(
     """Merge raw rows release by release, as they would be delivered, and return the conflicts.
 
     The releases present in ``raw`` (a handful of numbers) are listed, and
-    each is merged as its own batch, oldest first.
+    each is filed as its own batch, oldest first. As all of them are at hand,
+    the years they touch are recomputed once, not after every release.
     """
     store = dispute_store(spark, store_path)
     releases = [r["release"] for r in raw.select("release").distinct().orderBy("release").collect()]
-    for release in releases:
-        merge_dispute_batch(store, raw.where(F.col("release") == release))
+    merge_dispute_batch(store, *[raw.where(F.col("release") == release) for release in releases])
     return current_conflicts(store, countries, unique)
 
 

@@ -6,7 +6,7 @@ Layout under ``path``:
   from its rows, so two deliveries never share one and no delivery removes
   rows of another, while a rerun after a stop writes the same files again.
 * ``current/bucket=B/`` holds the latest row of every key in the bucket,
-  recomputed after each delivery only for the buckets it touched,
+  recomputed after each merge only for the buckets it touched,
   again by dynamic partition overwrite. It is a pure function of the log,
   so a stop at any point is repaired by merging the same batch again.
 
@@ -88,8 +88,8 @@ class RevisionStore:
         found = batch.agg(F.count("*").alias("n"), F.bit_xor(row).alias("x"), F.sum(F.shiftright(row, 20)).alias("s"))
         return found.select(F.xxhash64("n", "x", "s")).first()[0]
 
-    def merge(self, batch: DataFrame) -> None:
-        """Merge one delivery of rows; merging it again changes nothing."""
+    def _file(self, batch: DataFrame) -> int:
+        """Write one delivery to the log and return its id."""
         batch_id = self.delivery_id(batch)
         complete = F.lit(True)
         for k in self.key:
@@ -97,10 +97,18 @@ class RevisionStore:
         keyed = batch.select(*self.columns).where(complete)
         tagged = keyed.withColumn("bucket", self._bucket()).withColumn("batch", F.lit(batch_id).cast("long"))
         self._write_partitions(tagged, self.log_path, ["bucket", "batch"])
+        return batch_id
+
+    def merge(self, *batches: DataFrame) -> None:
+        """Merge deliveries of rows; merging one again changes nothing.
+
+        Each is filed on its own; then the buckets that any of them touched are recomputed once.
+        """
+        filed = [self._file(batch) for batch in batches]
         touched = [
             r["bucket"]
             for r in self._rows(self.log_path, "bucket", "batch")
-            .where(F.col("batch") == batch_id)
+            .where(F.col("batch").isin(filed))
             .select("bucket")
             .distinct()
             .collect()

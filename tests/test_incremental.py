@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from disputelens.operators.cleaning import clean_conflicts, latest_dispute_revisions
 from disputelens.operators.conflicts import approx_conflict_involvement, conflict_involvement
 from disputelens.plans import jobs
+from disputelens.schemas import DISPUTE_ROW_KEY
 from disputelens.sources import read_table
 from disputelens.streaming.ingest import (
     current_conflicts,
@@ -17,6 +18,7 @@ from disputelens.streaming.ingest import (
     start_dispute_ingest,
     start_involvement_stream,
 )
+from disputelens.streaming.store import RevisionStore
 
 from compare import assert_same_rows
 
@@ -149,6 +151,20 @@ def test_merge_rerun_after_a_stop_before_refresh(spark, data_root, scratch):
     assert_same_rows(store.read().collect(), latest_dispute_revisions(raw).collect())
 
 
+def test_waiting_releases_are_filed_apart_and_merged_at_once(spark, data_root, scratch, monkeypatch):
+    refreshed, refresh = [], RevisionStore.refresh
+    monkeypatch.setattr(RevisionStore, "refresh", lambda store, years: refreshed.append(years) or refresh(store, years))
+    raw = read_table(spark, _folder(data_root), "dispute_dyads")
+    for _ in range(2):
+        got = jobs.merge_dispute_release(spark, _folder(data_root), store=f"{scratch}/store")
+    log = spark.read.parquet(f"{scratch}/store/log")
+    assert log.select("batch").distinct().count() == log.select("release").distinct().count() > 1
+    assert log.count() == raw.dropna(subset=DISPUTE_ROW_KEY).count()
+    assert len(refreshed) == 2
+    lookup = jobs.load_code_lookup(spark, _folder(data_root))
+    assert_same_rows(got.collect(), clean_conflicts(latest_dispute_revisions(raw), lookup, unique=True).collect())
+
+
 def test_trade_arrives_in_two_deliveries(spark, data_root, scratch):
     """Halves of a table, delivered one after the other and in either order, give what the whole gives."""
     flows = spark.read.parquet(f"{data_root}/sf0.001/trade_flows.parquet")
