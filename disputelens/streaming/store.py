merge_dispute_release: hold each column once while finding the latest revision

Symptom: merge_dispute_release still shuffled 137 MB, 56 of them to find the latest revision of every row.
Evidence: The candidates for the latest revision held nearly every column twice, once to be compared and once to be returned, long notes included.
Fix: A column that is compared as it stands is now returned from there. Only numbers whose NaN counts as missing in the comparison are held a second time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 610 -> 401 s, shuffle 3.32 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.59 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 1456 -> 988 s, shuffle 19.96 -> 7.53 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 3.34 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 632 -> 408 s, shuffle 3.31 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.59 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -66,9 +66,10 @@ class RevisionStore:
         return F.col(self.bucket).cast("int")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        order = [p.alias(f"_o{i}") for i, p in enumerate(self.precedence)]
-        payload = [F.col(c) for c in self.columns if c not in self.key]
-        best = rows.groupBy("bucket", *self.key).agg(F.max(F.struct(*order, *payload)).alias("_w"))
+        # a column that is compared as it stands keeps its name, so the row needn't hold it again
+        compared = rows.select(F.struct(*self.precedence).alias("_w")).schema["_w"].dataType.fieldNames()
+        rest = [F.col(c) for c in self.columns if c not in self.key and c not in compared]
+        best = rows.groupBy("bucket", *self.key).agg(F.max(F.struct(*self.precedence, *rest)).alias("_w"))
         return best.select(
             "bucket", *[F.col(c) if c in self.key else F.col(f"_w.{c}").alias(c) for c in self.columns]
         )

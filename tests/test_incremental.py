@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from disputelens.operators.cleaning import clean_conflicts, latest_dispute_revisions
 from disputelens.operators.conflicts import approx_conflict_involvement, conflict_involvement
 from disputelens.plans import jobs
-from disputelens.schemas import DISPUTE_ROW_KEY
+from disputelens.schemas import DISPUTE_DYADS, DISPUTE_ROW_KEY
 from disputelens.sources import read_table
 from disputelens.streaming.ingest import (
     current_conflicts,
@@ -165,6 +165,24 @@ def test_waiting_releases_are_filed_apart_and_merged_at_once(spark, data_root, s
     assert_same_rows(got.collect(), clean_conflicts(latest_dispute_revisions(raw), lookup, unique=True).collect())
 
 
+def test_latest_revision_is_found_with_each_text_held_once(spark, scratch):
+    nan = float("nan")
+    rows = [
+        (1, 2, 3, 1950, 1, nan, "a"), (1, 2, 3, 1950, 1, None, "b"), (1, 2, 3, 1950, 1, 0.5, None),  # any number beats none
+        (2, 2, 3, 1950, 1, None, None), (2, 2, 3, 1950, 1, nan, None),  # all else equal, NaN is kept before null
+        (3, 2, 3, 1950, 2, None, None), (3, 2, 3, 1950, 1, 9.0, "z"), (3, 2, 3, None, 9, 9.0, "z"),
+    ]
+    table = spark.createDataFrame(rows, "disno long, statea int, stateb int, year int, release int, severity double, notes string")
+    missing = {f.name: F.lit(None).cast(f.dataType) for f in DISPUTE_DYADS if f.name not in table.columns}
+    store = dispute_store(spark, os.path.join(scratch, "store"))
+    store.merge(table.withColumns(missing))
+    got = [(r.disno, r.release, str(r.severity), r.notes) for r in store.read().orderBy("disno").collect()]
+    assert got == [(1, 1, "0.5", None), (2, 1, "nan", None), (3, 2, "None", None)]
+    plan = store._latest(table.withColumns(missing).withColumn("bucket", F.col("year")))._jdf.queryExecution().analyzed()
+    winner = plan.children().apply(0).schema().apply("_w").dataType().simpleString(1000)
+    assert winner.count(": string") == 3
+
+
 def test_trade_arrives_in_two_deliveries(spark, data_root, scratch):
     """Halves of a table, delivered one after the other and in either order, give what the whole gives."""
     flows = spark.read.parquet(f"{data_root}/sf0.001/trade_flows.parquet")
